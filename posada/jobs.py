@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posada.plans import business
+from posada.plans import bookings, business
 from posada.session import use_utc
 from posada.sources.tables import Tables
 
@@ -84,3 +84,66 @@ def menu_availability_discrepancies(spark: SparkSession, data_dir: str) -> DataF
 def room_rates_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return business.room_rates_by_hotel(t.habitaciones, t.hoteles)
+
+
+# --- booking questions -------------------------------------------------------------
+
+def guest_stay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.guest_stay_summary(t.reservas)
+
+def top_guests_by_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.top_guests_by_bookings(t.reservas, t.clientes)
+
+def stay_length_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.stay_length_by_room_type(t.reservas)
+
+def monthly_bookings_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.monthly_bookings_by_hotel(t.reservas, t.hoteles)
+
+def occupancy_per_night(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.occupancy_per_night(t.reservas)
+
+def overbooked_room_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.overbooked_room_nights(t.reservas)
+
+def dietary_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.dietary_mismatch(t.reservas, t.clientes)
+
+def monthly_revenue_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.monthly_revenue_by_hotel(t.reservas, t.habitaciones, t.hoteles)
+
+def revenue_by_room_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.revenue_by_room_category(t.reservas, t.habitaciones)
+
+def restaurant_booking_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.restaurant_booking_ranking(t.reservas, t.restaurantes)
+
+def hotel_occupancy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.hotel_occupancy_by_month(t.reservas, t.habitaciones, t.hoteles)
+
+def bookings_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.bookings_by_weekday(t.reservas)
+
+def guest_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.guest_return_cohorts(t.reservas)
+
+def approx_distinct_guests_by_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.approx_distinct_guests_by_restaurant(t.reservas)
+
+def approx_stay_quantiles_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.approx_stay_quantiles_by_hotel(t.reservas, t.hoteles)

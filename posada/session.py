@@ -1,4 +1,4 @@
-"""Session settings and the shared working area of a run."""
+"""Session settings, the lake root and the checkpoint folder of a run."""
 
 from __future__ import annotations
 
@@ -32,29 +32,33 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Lake outputs of the jobs, stream checkpoints and lineage cuts live under
-    it, so every executor sees them and a lost executor loses nothing.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+def lake_root(spark: SparkSession) -> str:
+    """Root of the lake the jobs write to: ``posada.lake.dir`` or the SQL warehouse folder."""
+    root = spark.conf.get("posada.lake.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of the job ``name`` under the shared root."""
-    return f"{checkpoint_root(spark)}/posada/{name}/{uuid.uuid4().hex}"
+    """A fresh lake folder for one run of the job ``name``."""
+    return f"{lake_root(spark)}/posada/{name}/{uuid.uuid4().hex}"
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Lineage cuts live there so that a lost executor loses nothing. Where the
+    setting is absent, a folder under the lake root is named instead.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or f"{lake_root(spark)}/posada/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder and return it with a short lineage."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    """Materialise ``df`` as a reliable checkpoint and return it with a short lineage."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
