@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posada.plans import bookings, business
+from posada.plans import bookings, business, hotels, menus
 from posada.session import use_utc
 from posada.sources.tables import Tables
 
@@ -147,3 +147,71 @@ def approx_distinct_guests_by_restaurant(spark: SparkSession, data_dir: str) ->
 def approx_stay_quantiles_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return bookings.approx_stay_quantiles_by_hotel(t.reservas, t.hoteles)
+
+
+# --- menus ---------------------------------------------------------------------------
+
+def menu_dish_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return menus.menu_dish_edges(t.menus, t.platos, t.relaciones)
+
+def menu_dish_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return menus.menu_dish_pairs(t.menus, t.platos, t.relaciones)
+
+def dishes_per_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return menus.dishes_per_menu(t.menus, t.platos, t.relaciones)
+
+def menus_without_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return menus.menus_without_dishes(t.menus, t.platos, t.relaciones)
+
+def dish_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return menus.dish_cooccurrence(t.menus, t.platos, t.relaciones)
+
+def menu_dish_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return menus.menu_dish_components(t.menus, t.platos, t.relaciones)
+
+def restaurant_menu_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return menus.restaurant_menu_price_stats(t.menus, t.restaurantes)
+
+def restaurant_allergen_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return menus.restaurant_allergen_exposure(t.restaurantes, t.menus, t.relaciones, t.platos)
+
+def allergen_free_menus(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return menus.allergen_free_menus(t.menus, t.relaciones, t.platos)
+
+
+# --- hotels --------------------------------------------------------------------------
+
+def room_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return hotels.room_rate_outliers(t.habitaciones, t.hoteles)
+
+def room_category_rate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return hotels.room_category_rate_stats(t.habitaciones)
+
+def hotel_staff_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return hotels.hotel_staff_roster(t.hoteles, t.empleados)
+
+def staff_by_position_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return hotels.staff_by_position_per_hotel(t.hoteles, t.empleados)
+
+def staff_hiring_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return hotels.staff_hiring_by_year(t.empleados)
+
+
+def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    names = {child for child, _, _, _ in menus.REFERENCES} | {p for _, _, p, _ in menus.REFERENCES}
+    return menus.dangling_references({name: getattr(t, name) for name in names})
