@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posada.plans import bookings, business, hotels, menus
+from posada.plans import bookings, business, hotels, menus, messages, positions
 from posada.session import use_utc
 from posada.sources.tables import Tables
 
@@ -215,3 +215,49 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     names = {child for child, _, _, _ in menus.REFERENCES} | {p for _, _, p, _ in menus.REFERENCES}
     return menus.dangling_references({name: getattr(t, name) for name in names})
+
+
+# --- positions ---------------------------------------------------------------------------
+
+def invalid_position_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return positions.invalid_position_reports(t.posiciones)
+
+def position_reports_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return positions.position_reports_by_hour(t.posiciones)
+
+def vehicle_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return positions.vehicle_last_position(t.posiciones)
+
+
+# --- topic records -----------------------------------------------------------------------
+
+def message_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return messages.message_replays(t.mensajes)
+
+def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return messages.malformed_messages(t.mensajes)
+
+def late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return messages.late_sales(t.mensajes)
+
+def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return messages.sales_by_store(t.mensajes)
+
+def top_stores_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return messages.top_stores_by_revenue(t.mensajes)
+
+def approx_distinct_products_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return messages.approx_distinct_products_by_store(t.mensajes)
+
+def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return messages.topic_partition_summary(t.mensajes)
