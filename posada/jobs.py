@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posada.plans import bookings, business, hotels, menus, messages, positions
-from posada.session import use_utc
+from posada import schemas
+from posada.plans import (bookings, business, hotels, legacy, menus, messages, pipelines, positions,
+                          publishing)
+from posada.session import run_folder, use_utc
+from posada.sources import booking_text, topics
 from posada.sources.tables import Tables
 
 
@@ -261,3 +264,105 @@ def approx_distinct_products_by_store(spark: SparkSession, data_dir: str) -> Dat
 def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return messages.topic_partition_summary(t.mensajes)
+
+
+# --- pipelines ---------------------------------------------------------------------------
+
+def land_rooms_and_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land rooms (CSV) and restaurants (JSON Lines) under a fresh lake folder."""
+    t = _tables(spark, data_dir)
+    return pipelines.land_rooms_and_restaurants(t.habitaciones, t.restaurantes,
+                                                run_folder(spark, "landing"))
+
+
+def restage_csv_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the guest documents to a lake folder as headered CSV and read the copy back."""
+    t = _tables(spark, data_dir)
+    return pipelines.restage_csv(t.clientes, f"{run_folder(spark, 'restage')}/clientes")
+
+
+def land_bookings_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return pipelines.land_bookings_partitioned(t.reservas, f"{run_folder(spark, 'landing')}/reservas")
+
+
+def clean_position_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the cleaned position reports to a reports table and read it back."""
+    t = _tables(spark, data_dir)
+    return pipelines.append_position_reports(t.posiciones, f"{run_folder(spark, 'positions')}/informes")
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return pipelines.load_warehouse(t.clientes, t.platos, t.menus, t.reservas,
+                                    run_folder(spark, "warehouse"))
+
+
+def load_staff_and_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return pipelines.load_staff_and_hotels(t.empleados, t.hoteles, run_folder(spark, "warehouse"))
+
+
+def warehouse_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    names = ["clientes", "platos", "menus", "reservas", "empleados", "hoteles"]
+    return pipelines.warehouse_constraint_violations({n: getattr(t, n) for n in names})
+
+
+def distinct_guest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return pipelines.distinct_guest_documents(t.clientes)
+
+
+def business_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the thirteen business questions, store each answer and list them with row counts."""
+    t = _tables(spark, data_dir)
+    names = ["reservas", "clientes", "menus", "platos", "relaciones", "habitaciones", "restaurantes",
+             "hoteles"]
+    return pipelines.business_report({n: getattr(t, n) for n in names}, run_folder(spark, "report"))
+
+
+# --- publishing --------------------------------------------------------------------------
+
+def publish_booking_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the booking files, keep rejected blocks apart and publish the rest to a topic folder."""
+    t = _tables(spark, data_dir)
+    run = run_folder(spark, "publish_bookings")
+    messages, rejected = publishing.booking_messages(t.reserva_textos)
+    rejected.write.mode("overwrite").parquet(f"{run}/rechazadas")
+    messages.write.mode("overwrite").parquet(f"{run}/mensajes")
+    sent = spark.read.parquet(f"{run}/mensajes")
+    topics.publish(sent, schemas.TOPIC_BOOKINGS, folder=f"{run}/topic")
+    return sent
+
+
+def publish_guest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    run = run_folder(spark, "publish_guests")
+    publishing.guest_messages(t.clientes).write.mode("overwrite").parquet(f"{run}/mensajes")
+    sent = spark.read.parquet(f"{run}/mensajes")
+    topics.publish(sent, schemas.TOPIC_GUESTS, folder=f"{run}/topic")
+    return sent
+
+
+def publish_menu_dish_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    run = run_folder(spark, "publish_menus")
+    publishing.menu_dish_messages(t.menus, t.platos, t.relaciones).write.mode("overwrite").parquet(
+        f"{run}/mensajes")
+    sent = spark.read.parquet(f"{run}/mensajes")
+    topics.publish(sent, schemas.TOPIC_MENUS, folder=f"{run}/topic")
+    return sent
+
+
+def parse_booking_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return booking_text.parse_booking_blocks(t.reserva_textos)
+
+
+# --- text counts -------------------------------------------------------------------------
+
+def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts over every line of every document text."""
+    t = _tables(spark, data_dir)
+    return legacy.word_count(legacy.text_lines(t.documents))
