@@ -14,7 +14,12 @@ from posada.plans import (bookings, business, hotels, legacy, menus, messages, p
                           publishing)
 from posada.session import run_folder, use_utc
 from posada.sources import booking_text, topics
+from posada.sources.files import scan_csv_typed
+from posada.sources.lake import current_snapshot
 from posada.sources.tables import Tables
+from posada.streaming import ingest, state
+from posada.streaming import word_count as word_counts
+from posada.streaming.ingest import TopicSource
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -366,3 +371,107 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over every line of every document text."""
     t = _tables(spark, data_dir)
     return legacy.word_count(legacy.text_lines(t.documents))
+
+
+# --- streams -----------------------------------------------------------------------------
+
+def _topic_folder(data_dir: str) -> TopicSource:
+    """The landed topic records of a data folder, read as a stream of files."""
+    return TopicSource(folder=data_dir, file_glob="mensajes.parquet")
+
+
+def ingest_booking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the booking topic into a JSON Lines lake folder and read the folder back."""
+    use_utc(spark)
+    root = run_folder(spark, "ingest")
+    data, checkpoint = ingest.lake_paths(root, schemas.TOPIC_BOOKINGS, "json")
+    ingest.run_to_completion(ingest.ingest_topic(spark, _topic_folder(data_dir), schemas.TOPIC_BOOKINGS,
+                                                 [ingest.Sink("json", data, checkpoint)]))
+    return spark.read.schema(ingest.schema_of(schemas.TOPIC_BOOKINGS)).json(data)
+
+
+def ingest_guest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the guest topic into JSON Lines plus a headered CSV copy; read the JSON back."""
+    use_utc(spark)
+    root = run_folder(spark, "ingest")
+    topic = schemas.TOPIC_GUESTS
+    json_path, json_ck = ingest.lake_paths(root, topic, "json")
+    csv_path, csv_ck = ingest.lake_paths(root, topic, "csv")
+    ingest.run_to_completion(ingest.ingest_topic(
+        spark, _topic_folder(data_dir), topic,
+        [ingest.Sink("json", json_path, json_ck), ingest.Sink("csv", csv_path, csv_ck)]))
+    return spark.read.schema(ingest.schema_of(topic)).json(json_path)
+
+
+def ingest_menu_dish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the menu topic into two CSV folders (all fields, first six); read the full one back."""
+    use_utc(spark)
+    root = run_folder(spark, "ingest")
+    topic = schemas.TOPIC_MENUS
+    full_path, full_ck = ingest.lake_paths(root, topic, "csv")
+    narrow_path, narrow_ck = ingest.lake_paths(root, topic, "csv_seis")
+    ingest.run_to_completion(ingest.ingest_topic(
+        spark, _topic_folder(data_dir), topic,
+        [ingest.Sink("csv", full_path, full_ck),
+         ingest.Sink("csv", narrow_path, narrow_ck, columns=ingest.MENU_DISH_NARROW)]))
+    return scan_csv_typed(spark, full_path, ingest.schema_of(topic), header=True)
+
+
+def ingest_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sales topic into a headered CSV folder and the console; read the CSV back."""
+    use_utc(spark)
+    root = run_folder(spark, "ingest")
+    topic = schemas.TOPIC_SALES
+    csv_path, csv_ck = ingest.lake_paths(root, topic, "csv")
+    _, console_ck = ingest.lake_paths(root, topic, "console")
+    ingest.run_to_completion(ingest.ingest_topic(
+        spark, _topic_folder(data_dir), topic,
+        [ingest.Sink("csv", csv_path, csv_ck),
+         ingest.Sink("console", checkpoint=console_ck, options={"numRows": "20"})]))
+    return scan_csv_typed(spark, csv_path, ingest.schema_of(topic), header=True)
+
+
+def booking_stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running monthly counts of distinct streamed bookings, rewritten after each batch."""
+    use_utc(spark)
+    root = run_folder(spark, "booking_counts")
+    ingest.run_to_completion([state.booking_monthly_counts(
+        spark, _topic_folder(data_dir), f"{root}/reservas", f"{root}/por_mes", f"{root}/_checkpoint")])
+    return spark.read.schema(state.MONTH_COUNTS).parquet(f"{root}/por_mes")
+
+
+def guest_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guest table holding the latest profile received for each guest."""
+    use_utc(spark)
+    root = run_folder(spark, "guest_profiles")
+    ingest.run_to_completion([state.keep_latest(spark, _topic_folder(data_dir), schemas.TOPIC_GUESTS,
+                                                f"{root}/clientes", f"{root}/_checkpoint")])
+    return (current_snapshot(spark, f"{root}/clientes", state.GUEST_STATE)
+            .select("id_cliente", "nombre", "direccion", "preferencias_alimenticias", "actualizado"))
+
+
+def upsert_booking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings table holding the latest version of each booking received on the topic."""
+    use_utc(spark)
+    root = run_folder(spark, "booking_upserts")
+    ingest.run_to_completion([state.keep_latest(spark, _topic_folder(data_dir), schemas.TOPIC_BOOKINGS,
+                                                f"{root}/reservas", f"{root}/_checkpoint")])
+    return current_snapshot(spark, f"{root}/reservas", state.BOOKING_STATE).drop("partition", "offset")
+
+
+def sales_per_store_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly event-time sales per store, kept in a table that streaming updates replace."""
+    use_utc(spark)
+    root = run_folder(spark, "hourly_sales")
+    ingest.run_to_completion([state.hourly_sales(spark, _topic_folder(data_dir), f"{root}/ventas_hora",
+                                                 f"{root}/_checkpoint")])
+    return state.hourly_sales_table(spark, f"{root}/ventas_hora")
+
+
+def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts of each streamed document, labelled by document and never accumulated."""
+    root = run_folder(spark, "word_counts")
+    schema = spark.read.parquet(f"{data_dir}/documents.parquet").schema
+    ingest.run_to_completion([word_counts.stream_word_counts(
+        spark, data_dir, schema, f"{root}/conteos", f"{root}/_checkpoint", file_glob="documents.parquet")])
+    return spark.read.parquet(f"{root}/conteos").select("doc_id", "word", "count")

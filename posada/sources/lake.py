@@ -51,3 +51,26 @@ def upsert_by_key(spark: SparkSession, root: str, updates: DataFrame, key: str,
         merged = current.join(typed.select(key), key, "left_anti").unionByName(typed)
         next_version = (latest + F.lit(1)).cast("long")
     merged.withColumn(VERSION, next_version).write.mode("append").partitionBy(VERSION).parquet(root)
+
+
+def merge_latest(spark: SparkSession, root: str, updates: DataFrame, key: str, order: list[str],
+                 schema: T.StructType) -> DataFrame:
+    """Keep, per key, the row with the greatest ``order`` among the table and ``updates``.
+
+    Merging the same updates twice gives the same table, so a micro-batch
+    replayed after a failure changes nothing. Returns the new snapshot.
+    """
+    columns = schema.fieldNames()
+    typed = updates.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    versions = _read_versions(spark, root, schema)
+    if versions is None:
+        candidates, next_version = typed, 1
+    else:
+        latest = versions.agg(F.max(VERSION)).scalar()
+        candidates = versions.where(F.col(VERSION) == latest).drop(VERSION).unionByName(typed)
+        next_version = latest + 1
+    best = F.max_by(F.struct(*columns), F.struct(*order))
+    merged = candidates.groupBy(key).agg(best.alias("_row")).select("_row.*")
+    merged.withColumn(VERSION, F.lit(next_version).cast("long")).write.mode("append").partitionBy(
+        VERSION).parquet(root)
+    return spark.read.schema(schema).parquet(f"{root}/{VERSION}={next_version}")
