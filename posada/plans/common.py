@@ -10,12 +10,16 @@ from posada.operators import array_members
 
 
 def distinct_bookings(reservas: DataFrame, *columns: str) -> DataFrame:
-    """Each booking once: redelivered rows repeat the whole row, so one row per id suffices.
+    """Each booking once, with the id and ``columns``.
 
-    Only ``columns`` (plus the id) travel through the shuffle on ``id_reserva``.
+    Redelivered rows repeat the whole row, so distinct rows of the projection
+    are distinct bookings. ``distinct`` plans a hash aggregation with map-side
+    combining; deduplicating on the id alone would keep ``first()`` of every
+    text column, which Spark can only run as a sort-based aggregation.
+    Only the projected columns travel through the shuffle.
     """
     cols = ["id_reserva", *[c for c in columns if c != "id_reserva"]] if columns else reservas.columns
-    return reservas.select(*cols).dropDuplicates(["id_reserva"])
+    return reservas.select(*cols).distinct()
 
 
 def with_stay(bookings: DataFrame) -> DataFrame:
@@ -26,9 +30,9 @@ def with_stay(bookings: DataFrame) -> DataFrame:
 
 
 def distinct_guests(clientes: DataFrame, *columns: str) -> DataFrame:
-    """Each guest document once (appended copies are identical)."""
+    """Each guest document once (appended copies are identical, so distinct rows suffice)."""
     cols = ["id_cliente", *[c for c in columns if c != "id_cliente"]] if columns else clientes.columns
-    return clientes.select(*cols).dropDuplicates(["id_cliente"])
+    return clientes.select(*cols).distinct()
 
 
 def hotel_rooms(hoteles: DataFrame, habitaciones: DataFrame | None = None,

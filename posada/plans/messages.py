@@ -67,8 +67,8 @@ def decode_sales(records: DataFrame) -> DataFrame:
 
 
 def topic_records(mensajes: DataFrame, topic: str) -> DataFrame:
-    """Records of one topic, each (partition, offset) once."""
-    return mensajes.where(F.col("topic") == topic).dropDuplicates(["partition", "offset"])
+    """Records of one topic, each (partition, offset) once (redeliveries are identical rows)."""
+    return mensajes.where(F.col("topic") == topic).distinct()
 
 
 BOOKING_COLUMNS = ["partition", "offset", *BOOKING_FIELDS]
@@ -108,8 +108,7 @@ SELECT topic, "partition", "offset", count(*) AS entregas FROM mensajes GROUP BY
 
 def malformed_messages(mensajes: DataFrame) -> DataFrame:
     """Records whose value is NULL or not valid UTF-8 text holding one JSON object."""
-    records = mensajes.select("topic", "partition", "offset", "value").dropDuplicates(
-        ["topic", "partition", "offset"])
+    records = mensajes.select("topic", "partition", "offset", "value").distinct()
     raw = F.col("value").cast("string")
     motivo = (F.when(F.col("value").isNull(), F.lit(MOTIVO_NULL))
                .when(~is_json_object(value_text("value")), F.lit(MOTIVO_INVALID)))

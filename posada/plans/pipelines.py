@@ -67,7 +67,7 @@ def land_bookings_partitioned(reservas: DataFrame, target: str,
     writes its rows sorted by partition, so it keeps one file open at a time.
     """
     arrival = valid_date("fecha_llegada")
-    landed = (reservas.dropDuplicates(["id_reserva"])
+    landed = (reservas.distinct()
               .withColumns({"anio": F.year(arrival), "mes": F.month(arrival)})
               .sortWithinPartitions("anio", "mes"))
     (landed.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
@@ -136,7 +136,7 @@ def warehouse_constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def distinct_guest_documents(clientes: DataFrame) -> DataFrame:
     """One row per guest: appended copies of a document are identical, so any copy serves."""
-    return clientes.dropDuplicates(["id_cliente"]).select(*schemas.CLIENTES.fieldNames())
+    return clientes.select(*schemas.CLIENTES.fieldNames()).distinct()
 
 
 DISTINCT_GUEST_DOCUMENTS_SQL = "SELECT DISTINCT id_cliente, nombre, direccion, preferencias_alimenticias FROM clientes"
@@ -174,8 +174,8 @@ def business_report(tables: dict[str, DataFrame], output: str, show_rows: int =
     """
     spark = next(iter(tables.values())).sparkSession
     staged = dict(tables)
-    for name, key in (("reservas", "id_reserva"), ("clientes", "id_cliente")):
-        tables[name].dropDuplicates([key]).write.mode("overwrite").parquet(f"{output}/_staging/{name}")
+    for name in ("reservas", "clientes"):
+        tables[name].distinct().write.mode("overwrite").parquet(f"{output}/_staging/{name}")
         staged[name] = spark.read.parquet(f"{output}/_staging/{name}")
     listing = []
     for name, question in REPORT_QUESTIONS:

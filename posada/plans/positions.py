@@ -58,7 +58,7 @@ def invalid_position_reports(posiciones: DataFrame) -> DataFrame:
                .when(~in_range(), F.lit(OUT_OF_RANGE))
                .when(~not_origin(), F.lit(ORIGIN)))
     return (posiciones.select("report_id", "vehicle_id", "time_received", "latitude", "longitude")
-            .dropDuplicates(["report_id"])
+            .distinct()
             .withColumn("motivo", motivo)
             .where(F.col("motivo").isNotNull()))
 
