@@ -17,10 +17,11 @@ def valid_date(c) -> Column:
     """The date written in ``c`` if it is a real calendar date in ``yyyy-MM-dd``, else NULL.
 
     ``2023-02-30``, ``31/12/2024``, ``2024-5-01``, blanks and padded values give NULL
-    rather than an error, so dirty rows never stop a job.
+    rather than an error, so dirty rows never stop a job. The pattern fixes the
+    layout; the cast then rejects impossible calendar dates.
     """
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def nights(arrival, departure) -> Column:

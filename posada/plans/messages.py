@@ -27,43 +27,47 @@ MOTIVO_NULL = "nulo"
 MOTIVO_INVALID = "json_invalido"
 
 
-def _decoded(records: DataFrame, names: list[str]) -> DataFrame:
-    return records.select("partition", "offset", "timestamp", json_fields("value", names).alias("_v"))
+def _decoded(records: DataFrame, names: list[str], typed, record_time: str = "timestamp") -> DataFrame:
+    """Parse each value once, then expose the typed fields as columns.
+
+    The fields come out of a generator (``inline`` of a one-element array), so
+    a later filter on a decoded field stays above it: Catalyst cannot push
+    such a filter under the parse, which would otherwise inline ``from_json``
+    into the filter and parse every record twice.
+    """
+    parsed = records.select(F.col("partition"), F.col("offset"), F.col("timestamp").alias(record_time),
+                            json_fields("value", names).alias("_v"))
+    return parsed.select("partition", "offset", record_time,
+                         F.inline(F.array(F.struct(*typed(F.col("_v"))))))
 
 
 def decode_bookings(records: DataFrame) -> DataFrame:
     """Booking records as typed rows with their partition, offset and record time."""
-    d = _decoded(records, BOOKING_FIELDS)
-    return d.select("partition", "offset", "timestamp",
-                    *[(as_long(d["_v"][n]) if n in _BOOKING_LONGS else d["_v"][n]).alias(n)
-                      for n in BOOKING_FIELDS])
+    return _decoded(records, BOOKING_FIELDS, lambda v: [
+        (as_long(v[n]) if n in _BOOKING_LONGS else v[n]).alias(n) for n in BOOKING_FIELDS])
 
 
 def decode_guests(records: DataFrame) -> DataFrame:
-    d = _decoded(records, GUEST_FIELDS)
-    return d.select("partition", "offset", "timestamp", as_long(d["_v"]["id_cliente"]).alias("id_cliente"),
-                    *[d["_v"][n].alias(n) for n in GUEST_FIELDS[1:]])
+    return _decoded(records, GUEST_FIELDS, lambda v: [
+        as_long(v["id_cliente"]).alias("id_cliente"), *[v[n].alias(n) for n in GUEST_FIELDS[1:]]])
 
 
 def decode_menu_dishes(records: DataFrame) -> DataFrame:
-    d = _decoded(records, MENU_DISH_FIELDS)
-    v = d["_v"]
-    return d.select("partition", "offset", "timestamp",
-                    as_long(v["id_menu"]).alias("id_menu"), as_money_two_decimals(v["precio"]).alias("precio"),
-                    as_flag(v["disponibilidad"]).alias("disponibilidad"),
-                    as_long(v["id_restaurante"]).alias("id_restaurante"), as_long(v["id_plato"]).alias("id_plato"),
-                    v["nombre"].alias("nombre"), v["ingredientes"].alias("ingredientes"),
-                    v["alergenos"].alias("alergenos"))
+    return _decoded(records, MENU_DISH_FIELDS, lambda v: [
+        as_long(v["id_menu"]).alias("id_menu"), as_money_two_decimals(v["precio"]).alias("precio"),
+        as_flag(v["disponibilidad"]).alias("disponibilidad"),
+        as_long(v["id_restaurante"]).alias("id_restaurante"), as_long(v["id_plato"]).alias("id_plato"),
+        v["nombre"].alias("nombre"), v["ingredientes"].alias("ingredientes"), v["alergenos"].alias("alergenos")])
 
 
 def decode_sales(records: DataFrame) -> DataFrame:
-    d = _decoded(records, SALE_FIELDS)
-    v = d["_v"]
-    millis = as_long(v["timestamp"])
-    return d.select(F.col("partition"), F.col("offset"), F.col("timestamp").alias("recibido"),
-                    millis.alias("timestamp"), F.timestamp_millis(millis).alias("event_time"),
-                    as_long(v["store_id"]).alias("store_id"), v["product_id"].alias("product_id"),
-                    as_int(v["quantity_sold"]).alias("quantity_sold"), as_money(v["revenue"]).alias("revenue"))
+    """Sale records; the record time is kept as ``recibido``, ``timestamp`` is the sale's epoch ms."""
+    def typed(v):
+        millis = as_long(v["timestamp"])
+        return [millis.alias("timestamp"), F.timestamp_millis(millis).alias("event_time"),
+                as_long(v["store_id"]).alias("store_id"), v["product_id"].alias("product_id"),
+                as_int(v["quantity_sold"]).alias("quantity_sold"), as_money(v["revenue"]).alias("revenue")]
+    return _decoded(records, SALE_FIELDS, typed, record_time="recibido")
 
 
 def topic_records(mensajes: DataFrame, topic: str) -> DataFrame:
@@ -78,21 +82,31 @@ SALE_COLUMNS = ["partition", "offset", "timestamp", "event_time", "store_id", "p
                 "quantity_sold", "revenue"]
 
 
+def _from_topic(mensajes: DataFrame, topic: str, decoder) -> DataFrame:
+    """Decoded records of one topic, each (partition, offset) once.
+
+    Redelivered records are identical rows, so they decode to identical rows;
+    deduplicating after decoding shuffles the typed fields instead of the raw
+    record bytes.
+    """
+    return decoder(mensajes.where(F.col("topic") == topic)).distinct()
+
+
 def bookings_from_topic(mensajes: DataFrame) -> DataFrame:
-    return decode_bookings(topic_records(mensajes, TOPIC_BOOKINGS)).select(*BOOKING_COLUMNS)
+    return _from_topic(mensajes, TOPIC_BOOKINGS, decode_bookings).select(*BOOKING_COLUMNS)
 
 
 def guests_from_topic(mensajes: DataFrame) -> DataFrame:
-    return decode_guests(topic_records(mensajes, TOPIC_GUESTS)).select(*GUEST_COLUMNS)
+    return _from_topic(mensajes, TOPIC_GUESTS, decode_guests).select(*GUEST_COLUMNS)
 
 
 def menu_dishes_from_topic(mensajes: DataFrame) -> DataFrame:
-    return decode_menu_dishes(topic_records(mensajes, TOPIC_MENUS)).select(*MENU_DISH_COLUMNS)
+    return _from_topic(mensajes, TOPIC_MENUS, decode_menu_dishes).select(*MENU_DISH_COLUMNS)
 
 
 def sales_from_topic(mensajes: DataFrame) -> DataFrame:
     """Decoded sales with the record time kept as ``recibido``."""
-    return decode_sales(topic_records(mensajes, TOPIC_SALES))
+    return _from_topic(mensajes, TOPIC_SALES, decode_sales)
 
 
 def message_replays(mensajes: DataFrame) -> DataFrame:

@@ -10,8 +10,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one landed table; Catalyst prunes columns and pushes filters into the scan.
+
+    A large table scans as many splits as it has row groups, which keeps every
+    core busy. A table stored as a single small file scans as one split, so
+    all work before the first shuffle would run in one task; such a scan is
+    spread round-robin over the session's default parallelism (at most a
+    shuffle of a small table). Set ``posada.scan.minPartitions`` to change the
+    floor, or to 0 to turn this off.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    floor = int(spark.conf.get("posada.scan.minPartitions", "0") or 0) or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < floor:
+        df = df.repartition(floor)
+    return df
 
 
 class Tables:
