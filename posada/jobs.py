@@ -160,8 +160,9 @@ def approx_stay_quantiles_by_hotel(spark: SparkSession, data_dir: str) -> DataFr
 # --- menus ---------------------------------------------------------------------------
 
 def menu_dish_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the menu graph (vertex sets with properties, edges) and return its edges."""
     t = _tables(spark, data_dir)
-    return menus.menu_dish_edges(t.menus, t.platos, t.relaciones)
+    return menus.write_menu_graph(t.menus, t.platos, t.relaciones, run_folder(spark, "menu_graph"))
 
 def menu_dish_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
@@ -247,8 +248,11 @@ def message_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.message_replays(t.mensajes)
 
 def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine undecodable records in their own folder and return them."""
     t = _tables(spark, data_dir)
-    return messages.malformed_messages(t.mensajes)
+    quarantine = f"{run_folder(spark, 'quarantine')}/mensajes"
+    messages.malformed_messages(t.mensajes).write.mode("overwrite").parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 def late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
@@ -353,6 +357,7 @@ def publish_guest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_menu_dish_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     run = run_folder(spark, "publish_menus")
+    menus.write_menu_graph(t.menus, t.platos, t.relaciones, f"{run}/grafo")
     publishing.menu_dish_messages(t.menus, t.platos, t.relaciones).write.mode("overwrite").parquet(
         f"{run}/mensajes")
     sent = spark.read.parquet(f"{run}/mensajes")
@@ -361,8 +366,12 @@ def publish_menu_dish_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_booking_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the booking files; accepted and rejected blocks land in separate folders."""
     t = _tables(spark, data_dir)
-    return booking_text.parse_booking_blocks(t.reserva_textos)
+    run = run_folder(spark, "booking_blocks")
+    parsed = booking_text.parse_booking_blocks(t.reserva_textos)
+    parsed.write.mode("overwrite").partitionBy("rechazada").parquet(run)
+    return spark.read.schema(parsed.schema).parquet(run).select(*booking_text.OUTPUT_COLUMNS)
 
 
 # --- text counts -------------------------------------------------------------------------

@@ -26,23 +26,26 @@ def bipartite_components(left_ids: DataFrame, right_ids: DataFrame, edges: DataF
     ``edges`` holds ``(left, right)`` pairs whose endpoints both exist. A right
     vertex without edges gets a NULL label.
     """
-    links = edges.select(left, right).distinct()
-    links = cut_lineage(links)
+    links = cut_lineage(edges.select(left, right).distinct())
     labels = cut_lineage(left_ids.select(left, F.col(left).alias("label")))
+    rounds = 0
     while True:
+        rounds += 1
         right_labels = (links.join(labels, left).groupBy(right)
                              .agg(F.min("label").alias("label")))
         offered = (links.join(right_labels, right).groupBy(left)
                         .agg(F.min("label").alias("offered")))
         stepped = (labels.join(offered, left, "left")
-                         .select(left, F.least("label", F.coalesce("offered", "label")).alias("label")))
+                         .select(left, F.col("label").alias("_before"),
+                                 F.least("label", F.coalesce("offered", "label")).alias("label")))
         target = stepped.select(F.col(left).alias("_target"), F.col("label").alias("_jump"))
         jumped = (stepped.join(target, stepped["label"] == target["_target"], "left")
-                         .select(left, F.least("label", F.coalesce("_jump", "label")).alias("label")))
+                         .select(left, "_before",
+                                 F.least("label", F.coalesce("_jump", "label")).alias("label")))
+        # Labels never increase, so a round changed something iff some label dropped.
         jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), left)
-                         .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
+        changed = jumped.where(F.col("label") < F.col("_before")).limit(1).count()
+        labels = jumped.drop("_before")
         if changed == 0:
             break
     right_labels = (links.join(labels, left).groupBy(right).agg(F.min("label").alias("label")))

@@ -29,6 +29,19 @@ def graph_vertices(df: DataFrame, label: str, id_column: str) -> DataFrame:
     return df.select(F.lit(label).alias("label"), F.col(id_column).alias("id"), *df.columns)
 
 
+def write_menu_graph(menus: DataFrame, platos: DataFrame, relaciones: DataFrame, folder: str) -> DataFrame:
+    """Store the menu graph under ``folder``: labelled vertex sets and the edge list.
+
+    ``vertices/menus`` and ``vertices/platos`` keep every catalogue row with its
+    properties; ``edges`` holds one row per edge. Returns the edges read back.
+    """
+    spark = menus.sparkSession
+    graph_vertices(menus, MENU_LABEL, "id_menu").write.mode("overwrite").parquet(f"{folder}/vertices/menus")
+    graph_vertices(platos, DISH_LABEL, "id_plato").write.mode("overwrite").parquet(f"{folder}/vertices/platos")
+    menu_dish_edges(menus, platos, relaciones).write.mode("overwrite").parquet(f"{folder}/edges")
+    return spark.read.parquet(f"{folder}/edges")
+
+
 def menu_dish_edges(menus: DataFrame, platos: DataFrame, relaciones: DataFrame) -> DataFrame:
     """One directed ``ESTA`` edge per link whose menu and dish exist; repeated links repeat."""
     return (relaciones.join(menus.select("id_menu"), "id_menu", "left_semi")
