@@ -152,6 +152,16 @@ def approx_distinct_guests_by_restaurant(spark: SparkSession, data_dir: str) ->
     t = _tables(spark, data_dir)
     return bookings.approx_distinct_guests_by_restaurant(t.reservas)
 
+def room_type_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.room_type_mismatch(t.reservas, t.habitaciones)
+
+
+def bookings_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.bookings_by_city(t.reservas, t.restaurantes)
+
+
 def approx_stay_quantiles_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return bookings.approx_stay_quantiles_by_hotel(t.reservas, t.hoteles)

@@ -17,6 +17,7 @@ from posada.functions import iso_weekday, month_start, normalized
 from posada.operators import competition_rank
 from posada.plans.common import (BOOKINGS_CTE, HOTEL_ROOMS_SQL, distinct_bookings,
                                  distinct_guests, hotel_rooms, with_stay)
+from posada.session import cut_lineage
 
 
 def _stays(reservas: DataFrame, *columns: str) -> DataFrame:
@@ -205,7 +206,9 @@ def restaurant_booking_ranking(reservas: DataFrame, restaurantes: DataFrame) ->
     """Restaurants by bookings: count, share of all joined bookings and competition rank."""
     per_key = (distinct_bookings(reservas, "id_restaurante").where(F.col("id_restaurante").isNotNull())
                .groupBy("id_restaurante").agg(F.count(F.lit(1)).alias("reservas")))
-    joined = per_key.join(restaurantes.select("id_restaurante", "nombre"), "id_restaurante")
+    # One row per restaurant, read three times below (rows, total, rank levels):
+    # materialised once so the booking deduplication runs once.
+    joined = cut_lineage(per_key.join(restaurantes.select("id_restaurante", "nombre"), "id_restaurante"))
     total = joined.agg(F.sum("reservas")).scalar()
     ranked = competition_rank(joined, "reservas", "puesto")
     return ranked.select("id_restaurante", "nombre", "reservas",
@@ -323,3 +326,56 @@ def approx_stay_quantiles_by_hotel(reservas: DataFrame, hoteles: DataFrame,
     return (per_key.join(hoteles.select("id_hotel"), per_key["id_restaurante"] == F.col("id_hotel"))
             .select("id_hotel", "n", F.col("_q")[0].cast("int").alias("mediana"),
                     F.col("_q")[1].cast("int").alias("p90")))
+
+
+def room_type_mismatch(reservas: DataFrame, habitaciones: DataFrame) -> DataFrame:
+    """Bookings whose requested room type differs from the category of the room they got.
+
+    Both labels are compared without case and surrounding white space (accents
+    matter); bookings whose room is missing, or where either label is NULL or
+    empty, are not compared. One row per (requested type, room category).
+    """
+    requested = (distinct_bookings(reservas, "id_habitacion", "tipo_habitacion")
+                 .select("id_habitacion", normalized("tipo_habitacion").alias("tipo_reservado"))
+                 .where(F.col("id_habitacion").isNotNull() & (F.col("tipo_reservado") != ""))
+                 .groupBy("id_habitacion", "tipo_reservado").agg(F.count(F.lit(1)).alias("_n")))
+    rooms = (habitaciones.select(F.col("numero_habitacion").alias("id_habitacion"),
+                                 normalized("categoria").alias("categoria_asignada"))
+             .where(F.col("categoria_asignada") != ""))
+    return (requested.join(rooms, "id_habitacion")
+            .where(F.col("tipo_reservado") != F.col("categoria_asignada"))
+            .groupBy("tipo_reservado", "categoria_asignada").agg(F.sum("_n").alias("reservas")))
+
+
+ROOM_TYPE_MISMATCH_SQL = """
+WITH b AS (SELECT DISTINCT id_reserva, id_habitacion,
+                  lower(regexp_replace(tipo_habitacion, '^\\s+|\\s+$', '', 'g')) AS t FROM reservas),
+h AS (SELECT numero_habitacion, lower(regexp_replace(categoria, '^\\s+|\\s+$', '', 'g')) AS c FROM habitaciones)
+SELECT b.t AS tipo_reservado, h.c AS categoria_asignada, count(*) AS reservas
+FROM b JOIN h ON b.id_habitacion = h.numero_habitacion
+WHERE b.t <> '' AND h.c <> '' AND b.t <> h.c
+GROUP BY 1, 2
+"""
+
+
+def bookings_by_city(reservas: DataFrame, restaurantes: DataFrame) -> DataFrame:
+    """Bookings and distinct guests per city of the booked restaurant (NULL city is a group).
+
+    Bookings are reduced to (restaurant, guest) pairs with counts before the
+    join, and distinct guests are counted after a shuffle on (city, guest), so
+    a city holding most bookings is still spread over many tasks.
+    """
+    per_pair = (distinct_bookings(reservas, "id_restaurante", "id_cliente")
+                .where(F.col("id_restaurante").isNotNull())
+                .groupBy("id_restaurante", "id_cliente").agg(F.count(F.lit(1)).alias("_n")))
+    return (per_pair.join(restaurantes.select("id_restaurante", "ciudad"), "id_restaurante")
+            .groupBy("ciudad")
+            .agg(F.sum("_n").alias("reservas"), F.countDistinct("id_cliente").alias("huespedes")))
+
+
+BOOKINGS_BY_CITY_SQL = """
+SELECT r.ciudad, count(*) AS reservas, count(DISTINCT b.id_cliente) AS huespedes
+FROM (SELECT DISTINCT id_reserva, id_restaurante, id_cliente FROM reservas) b
+JOIN restaurantes r ON b.id_restaurante = r.id_restaurante
+GROUP BY r.ciudad
+"""

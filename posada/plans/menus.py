@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from posada.functions import normalized, normalized_tokens
 from posada.operators import bipartite_components, pairs_within_groups
 from posada.plans.common import exact_mean
+from posada.session import cut_lineage
 
 MENU_LABEL = "Menus"
 DISH_LABEL = "Platos"
@@ -120,7 +121,8 @@ def dish_cooccurrence(menus: DataFrame, platos: DataFrame, relaciones: DataFrame
     menus are split across tasks (see ``pairs_within_groups``); the per-pair
     counts then combine map-side before the shuffle on the pair.
     """
-    links = _existing_links(menus, platos, relaciones)
+    # Read three times by the pair generation (sizes, left side, right side).
+    links = cut_lineage(_existing_links(menus, platos, relaciones))
     return (pairs_within_groups(links, "id_menu", "id_plato", chunk)
             .groupBy("id_plato_a", "id_plato_b").agg(F.count(F.lit(1)).alias("menus")))
 

@@ -23,6 +23,8 @@ CASES = [
     (jobs.hotel_occupancy_by_month, bookings.HOTEL_OCCUPANCY_BY_MONTH_SQL),
     (jobs.bookings_by_weekday, bookings.BOOKINGS_BY_WEEKDAY_SQL),
     (jobs.guest_return_cohorts, bookings.GUEST_RETURN_COHORTS_SQL),
+    (jobs.room_type_mismatch, bookings.ROOM_TYPE_MISMATCH_SQL),
+    (jobs.bookings_by_city, bookings.BOOKINGS_BY_CITY_SQL),
 ]
 
 
