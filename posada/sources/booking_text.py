@@ -21,7 +21,7 @@ Rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HEADER = "* Reserva"
@@ -41,6 +41,7 @@ OUTPUT_COLUMNS = ["archivo", "bloque", "id_reserva", *[c for _, c, _ in LABELS],
 
 _INTEGER = r"^[+-]?\d+$"
 _BLOCK_START = r"\n[ \t]*(?=\* Reserva)"
+_STARTS_WITH_HEADER = r"^[ \t]*\* Reserva"
 
 
 def _strip_line(line: Column) -> Column:
@@ -64,14 +65,10 @@ def _as_long(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
-def parse_booking_blocks(textos: DataFrame) -> DataFrame:
-    """One typed row per booking block of each ``(archivo, contenido)`` file."""
-    starts_with_header = F.col("contenido").rlike(r"^[ \t]*\* Reserva")
-    blocks = (textos.select("archivo", starts_with_header.alias("_first"),
-                            F.posexplode(F.split("contenido", _BLOCK_START, -1)).alias("_pos", "_text"))
-              .where(F.col("_first") | (F.col("_pos") > 0))
-              .select("archivo", (F.col("_pos") + F.col("_first").cast("int")).cast("int").alias("bloque"),
-                      F.transform(F.split("_text", "\n", -1), _strip_line).alias("_lines")))
+def _parse_blocks(blocks: DataFrame) -> DataFrame:
+    """Typed rows from ``(archivo, bloque, _text)``, one block of text per row."""
+    lines = F.transform(F.split("_text", "\n", -1), _strip_line)
+    blocks = blocks.select("archivo", "bloque", lines.alias("_lines"))
     header = F.col("_lines")[0]
     after = F.substring_index(F.substr(header, F.instr(header, "Reserva") + F.lit(7)), "Reserva", 1)
     token = F.regexp_replace(F.regexp_extract(after, r"^\s*(\S+)", 1), r"^\*+|\*+$", "")
@@ -100,6 +97,59 @@ def parse_booking_blocks(textos: DataFrame) -> DataFrame:
             .select(*OUTPUT_COLUMNS))
 
 
+def parse_booking_blocks(textos: DataFrame) -> DataFrame:
+    """One typed row per booking block of each ``(archivo, contenido)`` file."""
+    starts_with_header = F.col("contenido").rlike(_STARTS_WITH_HEADER)
+    blocks = (textos.select("archivo", starts_with_header.alias("_first"),
+                            F.posexplode(F.split("contenido", _BLOCK_START, -1)).alias("_pos", "_text"))
+              .where(F.col("_first") | (F.col("_pos") > 0))
+              .select("archivo", (F.col("_pos") + F.col("_first").cast("int")).cast("int").alias("bloque"),
+                      "_text"))
+    return _parse_blocks(blocks)
+
+
+def parse_booking_files(spark: SparkSession, path: str) -> DataFrame:
+    """Parse booking text files read directly, letting Spark split large files.
+
+    Records are cut at ``\n* Reserva`` (Hadoop's line reader with a custom
+    separator), so a file larger than one split is read by several tasks; each
+    record except the first of its file lost the separator and gets its header
+    prefix back. Indented headers, which the separator does not match, are cut
+    inside each record as in ``parse_booking_blocks``. Blocks are numbered
+    without gathering a file in one task: each split counts its blocks, a
+    prefix sum over the (few) splits of a file gives each split's offset, and
+    a running count inside the split (ordered by read position) gives the rest.
+    Returns the same rows as ``parse_booking_blocks`` on the files' contents.
+    """
+    records = (spark.read.option("lineSep", "\n" + HEADER).text(path)
+               .select(F.input_file_name().alias("archivo"), F.input_file_block_start().alias("_split"),
+                       F.monotonically_increasing_id().alias("_row"), F.col("value").alias("_record")))
+    in_split = Window.partitionBy("archivo", "_split").orderBy("_row")
+    file_first = (F.col("_split") == 0) & (F.row_number().over(in_split) == 1)
+    text = F.when(file_first, F.col("_record")).otherwise(F.concat(F.lit(HEADER), F.col("_record")))
+    chunks = (records.select("archivo", "_split", "_row", file_first.alias("_file_first"), text.alias("_t"))
+              .select("archivo", "_split", "_row",
+                      (F.col("_file_first") & ~F.col("_t").rlike(_STARTS_WITH_HEADER)).alias("_preamble"),
+                      F.split("_t", _BLOCK_START, -1).alias("_chunks")))
+    counted = chunks.select(
+        "archivo", "_split", "_row", "_preamble", "_chunks",
+        (F.size("_chunks") - F.col("_preamble").cast("int")).alias("_n"))
+    before_in_split = F.coalesce(F.sum("_n").over(in_split.rowsBetween(Window.unboundedPreceding, -1)),
+                                 F.lit(0))
+    per_split = counted.groupBy("archivo", "_split").agg(F.sum("_n").alias("_split_blocks"))
+    earlier_splits = Window.partitionBy("archivo").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_split.select("archivo", "_split",
+                               F.coalesce(F.sum("_split_blocks").over(earlier_splits), F.lit(0)).alias("_offset"))
+    numbered = (counted.withColumn("_before", before_in_split).join(offsets, ["archivo", "_split"])
+                .select("archivo", (F.col("_offset") + F.col("_before")).alias("_base"), "_preamble",
+                        F.posexplode("_chunks").alias("_pos", "_text"))
+                .where(~(F.col("_preamble") & (F.col("_pos") == 0)))
+                .select("archivo",
+                        (F.col("_base") + F.col("_pos") + 1 - F.col("_preamble").cast("int")).cast("int")
+                        .alias("bloque"), "_text"))
+    return _parse_blocks(numbered)
+
+
 def scan_booking_files(spark: SparkSession, path: str) -> DataFrame:
     """``(archivo, contenido)`` for booking text files: each file whole, so block order is kept."""
     return (spark.read.option("wholetext", "true").text(path)

@@ -83,3 +83,43 @@ def test_sample_files(spark, data_root, folder):
     path = f"{data_root}/{folder}/reserva_textos.parquet"
     want = [row for r in pq.read_table(path).to_pylist() for row in _parse_file(r["archivo"], r["contenido"])]
     assert_same_rows(parse_booking_blocks(spark.read.parquet(path)).collect(), want, folder)
+
+
+def _write_files(folder, named_texts):
+    import os
+    names = {}
+    for i, (archivo, text) in enumerate(named_texts):
+        path = os.path.join(folder, f"f{i:05d}.txt")
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+        names[f"f{i:05d}.txt"] = archivo
+    return names
+
+
+@pytest.mark.parametrize("folder", ["hand-made", "sf0.01", "odd"])
+def test_split_files_give_the_same_rows(spark, data_root, folder, tmp_path):
+    from pyspark.sql import functions as F
+
+    from posada.sources.booking_text import parse_booking_files
+    if folder == "hand-made":
+        texts = HAND_MADE
+    else:
+        texts = [(r["archivo"], r["contenido"])
+                 for r in pq.read_table(f"{data_root}/{folder}/reserva_textos.parquet").to_pylist()]
+    names = _write_files(str(tmp_path), texts)
+    want = [row for archivo, text in texts for row in _parse_file(archivo, text)]
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes",
+                                               "spark.sql.files.openCostInBytes")}
+    try:
+        # Splits far smaller than one file, so every file is read by several tasks.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        parsed = parse_booking_files(spark, str(tmp_path))
+        raw_splits = spark.read.option("lineSep", "\n* Reserva").text(str(tmp_path)).rdd.getNumPartitions()
+        assert raw_splits > len(texts)
+        rows = parsed.withColumn("archivo", F.regexp_extract("archivo", r"([^/]+)$", 1)).collect()
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    got = [(names[r.archivo], *tuple(r)[1:]) for r in rows]
+    assert_same_rows(got, want, folder)
