@@ -34,13 +34,14 @@ def current_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> Da
     return versions.where(F.col(VERSION) == latest).drop(VERSION)
 
 
-def upsert_by_key(spark: SparkSession, root: str, updates: DataFrame, key: str,
+def upsert_by_key(spark: SparkSession, root: str, updates: DataFrame, key: str | list[str],
                   schema: T.StructType) -> None:
     """Write ``updates`` into the table at ``root``, replacing rows with the same key.
 
-    The table is created with ``schema`` if absent. ``updates`` must hold one
-    row per key.
+    ``key`` is a column name or a list of them. The table is created with
+    ``schema`` if absent. ``updates`` must hold one row per key.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     typed = updates.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     versions = _read_versions(spark, root, schema)
     if versions is None:
@@ -48,7 +49,7 @@ def upsert_by_key(spark: SparkSession, root: str, updates: DataFrame, key: str,
     else:
         latest = versions.agg(F.max(VERSION)).scalar()
         current = versions.where(F.col(VERSION) == latest).drop(VERSION)
-        merged = current.join(typed.select(key), key, "left_anti").unionByName(typed)
+        merged = current.join(typed.select(*keys), keys, "left_anti").unionByName(typed)
         next_version = (latest + F.lit(1)).cast("long")
     merged.withColumn(VERSION, next_version).write.mode("append").partitionBy(VERSION).parquet(root)
 

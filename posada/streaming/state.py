@@ -116,17 +116,15 @@ def hourly_sales(spark: SparkSession, source: TopicSource, table: str, checkpoin
                .select("store_id", F.col("_w.start").alias("hora"), "ventas", "unidades", "ingresos"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("_clave", F.concat_ws("|", "store_id", F.col("hora").cast("string")))
-        schema = T.StructType([*HOURLY_SALES.fields, T.StructField("_clave", T.StringType())])
-        upsert_by_key(spark, table, keyed, "_clave", schema)
+        upsert_by_key(spark, table, batch, ["store_id", "hora"], HOURLY_SALES)
 
     return (windows.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def hourly_sales_table(spark: SparkSession, table: str) -> DataFrame:
-    schema = T.StructType([*HOURLY_SALES.fields, T.StructField("_clave", T.StringType())])
-    return current_snapshot(spark, table, schema).drop("_clave")
+    """The current hourly sales per store."""
+    return current_snapshot(spark, table, HOURLY_SALES)
 
 
 __all__ = ["booking_monthly_counts", "deduplicated_records", "hourly_sales", "hourly_sales_table",
