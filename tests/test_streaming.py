@@ -114,3 +114,24 @@ def test_restart_adds_no_duplicates_and_picks_up_new_files(spark, data_root):
     after = run()
     assert after.count() == messages.bookings_from_topic(records).count()
     assert after.select("partition", "offset").distinct().count() == after.count()
+
+
+def test_fan_out_sinks_each_get_every_record(spark, data_root):
+    from posada.sources.files import scan_csv_typed
+    data_dir = f"{data_root}/odd"
+    source = ingest.TopicSource(folder=data_dir, file_glob="mensajes.parquet")
+    root = run_folder(spark, "test-fan-out")
+    topic = schemas.TOPIC_MENUS
+    full, full_ck = ingest.lake_paths(root, topic, "csv")
+    narrow, narrow_ck = ingest.lake_paths(root, topic, "csv_seis")
+    ingest.run_to_completion(ingest.ingest_topic(
+        spark, source, topic, [ingest.Sink("csv", full, full_ck),
+                               ingest.Sink("csv", narrow, narrow_ck, columns=ingest.MENU_DISH_NARROW)]))
+    batch = messages.menu_dishes_from_topic(_mensajes(spark, data_dir))
+    assert_same_rows(scan_csv_typed(spark, full, ingest.schema_of(topic), header=True).collect(),
+                     batch.collect(), "full")
+    narrow_schema = ingest.schema_of(topic)
+    narrow_schema = narrow_schema.__class__([f for f in narrow_schema.fields if f.name in ingest.MENU_DISH_NARROW])
+    assert_same_rows(scan_csv_typed(spark, narrow, narrow_schema, header=True).collect(),
+                     batch.select(*ingest.MENU_DISH_NARROW).collect(), "narrow")
+    assert full_ck != narrow_ck
