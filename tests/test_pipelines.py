@@ -179,3 +179,30 @@ def test_month_of_year_rules(spark):
              "6,2024-05-01,x", "7,2024-05-", "", "9,", "10,2024-05-01--", "11,2024--01"]
     df = spark.createDataFrame([(x,) for x in lines], "value string")
     assert dict(legacy.bookings_by_month_of_year(df).collect()) == {"05": 4, "5": 1, "b": 1, "": 1}
+
+
+def test_document_collection_round_trip(spark):
+    from posada.sources.files import scan_documents, sink_documents
+    # Made-up guest documents with an extra field and a repeat.
+    rows = [(1, "Ana", "Calle 1", "Vegano", "x"), (1, "Ana", "Calle 1", "Vegano", "x"), (2, "Eva", None, "", "y")]
+    df = spark.createDataFrame(rows, "id_cliente long, nombre string, direccion string, "
+                                     "preferencias_alimenticias string, extra string")
+    path = f"{run_folder(spark, 'test-docs')}/clientes"
+    sink_documents(df, path)
+    sink_documents(df.limit(1), path)
+    back = scan_documents(spark, path, schemas.CLIENTES)
+    assert back.columns == schemas.CLIENTES.fieldNames()
+    assert_same_rows(back.collect(), [r[:4] for r in rows] + [rows[0][:4]], "documents")
+
+
+def test_text_stream_counts_each_batch(spark):
+    from posada.sources.topics import read_text_stream
+    from posada.streaming.ingest import run_to_completion
+    folder = run_folder(spark, "test-text-stream")
+    spark.createDataFrame([("a b",), ("a",)], "value string").coalesce(1).write.text(f"{folder}/in")
+    out = []
+    query = (read_text_stream(spark, f"{folder}/in").writeStream
+             .foreachBatch(lambda batch, i: out.append(sorted(legacy.word_count(batch).collect())))
+             .option("checkpointLocation", f"{folder}/ck").trigger(availableNow=True).start())
+    run_to_completion([query])
+    assert [x for x in out if x] == [[("a", 2), ("b", 1)]]
