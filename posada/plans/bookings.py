@@ -99,10 +99,15 @@ FROM st JOIN hoteles h ON st.id_restaurante = h.id_hotel GROUP BY 1, 2, 3
 
 
 def occupancy_per_night(reservas: DataFrame) -> DataFrame:
-    """Per calendar night: bookings occupying it and distinct rooms among them."""
-    return (_occupied_nights(_stays(reservas, "id_habitacion")).groupBy("noche")
-            .agg(F.count(F.lit(1)).alias("reservas"),
-                 F.countDistinct("id_habitacion").alias("habitaciones")))
+    """Per calendar night: bookings occupying it and distinct rooms among them.
+
+    Counted in two levels, (night, room) then night, so the distinct count
+    needs no row expansion and a busy night is spread over its rooms.
+    """
+    per_room = (_occupied_nights(_stays(reservas, "id_habitacion"))
+                .groupBy("noche", "id_habitacion").agg(F.count(F.lit(1)).alias("_n")))
+    return (per_room.groupBy("noche")
+            .agg(F.sum("_n").alias("reservas"), F.count("id_habitacion").alias("habitaciones")))
 
 
 _NIGHTS_CTE = BOOKINGS_CTE + """
@@ -368,9 +373,10 @@ def bookings_by_city(reservas: DataFrame, restaurantes: DataFrame) -> DataFrame:
     per_pair = (distinct_bookings(reservas, "id_restaurante", "id_cliente")
                 .where(F.col("id_restaurante").isNotNull())
                 .groupBy("id_restaurante", "id_cliente").agg(F.count(F.lit(1)).alias("_n")))
-    return (per_pair.join(restaurantes.select("id_restaurante", "ciudad"), "id_restaurante")
-            .groupBy("ciudad")
-            .agg(F.sum("_n").alias("reservas"), F.countDistinct("id_cliente").alias("huespedes")))
+    per_guest = (per_pair.join(restaurantes.select("id_restaurante", "ciudad"), "id_restaurante")
+                 .groupBy("ciudad", "id_cliente").agg(F.sum("_n").alias("_n")))
+    return (per_guest.groupBy("ciudad")
+            .agg(F.sum("_n").alias("reservas"), F.count("id_cliente").alias("huespedes")))
 
 
 BOOKINGS_BY_CITY_SQL = """

@@ -73,10 +73,11 @@ FROM relaciones r JOIN menus m ON r.id_menu = m.id_menu JOIN platos p ON r.id_pl
 def dishes_per_menu(menus: DataFrame, platos: DataFrame, relaciones: DataFrame) -> DataFrame:
     """Per menu: link rows naming it and distinct existing dishes linked to it (0 when none)."""
     existing = platos.select("id_plato", F.lit(True).alias("_existe"))
-    per_menu = (relaciones.join(existing, "id_plato", "left")
-                .groupBy("id_menu")
-                .agg(F.count(F.lit(1)).alias("enlaces"),
-                     F.countDistinct(F.when(F.col("_existe"), F.col("id_plato"))).alias("platos_distintos")))
+    per_link = (relaciones.groupBy("id_menu", "id_plato").agg(F.count(F.lit(1)).alias("_n"))
+                .join(existing, "id_plato", "left"))
+    per_menu = (per_link.groupBy("id_menu")
+                .agg(F.sum("_n").alias("enlaces"),
+                     F.count(F.when(F.col("_existe"), True)).alias("platos_distintos")))
     return (menus.select("id_menu", "id_restaurante").join(per_menu, "id_menu", "left")
             .select("id_menu", "id_restaurante",
                     F.coalesce("enlaces", F.lit(0)).alias("enlaces"),

@@ -140,13 +140,22 @@ def late_sales(mensajes: DataFrame, max_delay_seconds: int = 600) -> DataFrame:
 
 
 def sales_by_store(mensajes: DataFrame) -> DataFrame:
-    """Per store: sales, units, exact revenue, distinct products and first and last sale time."""
-    return (sales_from_topic(mensajes).where(F.col("store_id").isNotNull())
-            .groupBy("store_id")
-            .agg(F.count(F.lit(1)).alias("ventas"), F.sum("quantity_sold").alias("unidades"),
-                 F.sum("revenue").cast("decimal(20,2)").alias("ingresos"),
-                 F.countDistinct("product_id").alias("productos"),
-                 F.min("event_time").alias("primera"), F.max("event_time").alias("ultima")))
+    """Per store: sales, units, exact revenue, distinct products and first and last sale time.
+
+    Aggregated per (store, product) first, then per store: the distinct
+    product count needs no row expansion, and a store with a large share of
+    the sales is spread over its products in the first shuffle.
+    """
+    per_product = (sales_from_topic(mensajes).where(F.col("store_id").isNotNull())
+                   .groupBy("store_id", "product_id")
+                   .agg(F.count(F.lit(1)).alias("_ventas"), F.sum("quantity_sold").alias("_unidades"),
+                        F.sum("revenue").alias("_ingresos"),
+                        F.min("event_time").alias("_primera"), F.max("event_time").alias("_ultima")))
+    return (per_product.groupBy("store_id")
+            .agg(F.sum("_ventas").alias("ventas"), F.sum("_unidades").alias("unidades"),
+                 F.sum("_ingresos").cast("decimal(20,2)").alias("ingresos"),
+                 F.count("product_id").alias("productos"),
+                 F.min("_primera").alias("primera"), F.max("_ultima").alias("ultima")))
 
 
 def top_stores_by_revenue(mensajes: DataFrame, k: int = 10) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from posada import schemas
 from posada.functions import valid_date
 from posada.operators import key_and_length_checks
+from posada.operators.quality import DUPLICATE_KEY, NULL_KEY, TOO_LONG
 from posada.plans import business
 from posada.plans.positions import clean_position_reports
 from posada.sources.files import scan_csv_header, scan_csv_typed, scan_json_lines, sink_csv, sink_json
@@ -128,9 +129,19 @@ def warehouse_constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         key = schemas.KEYS[name]
         if name == "hoteles":
             df = df.select(*HOTEL_COLUMNS)
-        checked = key_and_length_checks(df, key, limits[name]).where(F.col("motivo").isNotNull())
-        parts.append(checked.select(F.lit(name).alias("tabla"), F.col(key).alias("clave"), "motivo")
-                     .groupBy("tabla", "clave", "motivo").agg(F.count(F.lit(1)).alias("filas")))
+        too_long = F.lit(False)
+        for column, limit in limits[name].items():
+            too_long = too_long | F.coalesce(F.length(column) > limit, F.lit(False))
+        # One aggregation per key over the distinct rows: how many versions the
+        # key has and whether any of them is too long.
+        per_key = (df.distinct().groupBy(key)
+                   .agg(F.count(F.lit(1)).alias("_versions"), F.bool_or(too_long).alias("_too_long")))
+        motivo = (F.when(F.col(key).isNull(), F.lit(NULL_KEY))
+                   .when(F.col("_versions") > 1, F.lit(DUPLICATE_KEY))
+                   .when(F.col("_too_long"), F.lit(TOO_LONG)))
+        parts.append(per_key.select(F.lit(name).alias("tabla"), F.col(key).alias("clave"),
+                                    motivo.alias("motivo"), F.col("_versions").alias("filas"))
+                     .where(F.col("motivo").isNotNull()))
     return reduce(DataFrame.unionByName, parts)
 
 

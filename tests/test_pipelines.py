@@ -206,3 +206,20 @@ def test_text_stream_counts_each_batch(spark):
              .option("checkpointLocation", f"{folder}/ck").trigger(availableNow=True).start())
     run_to_completion([query])
     assert [x for x in out if x] == [[("a", 2), ("b", 1)]]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_constraint_report_agrees_with_row_checks(spark, data_root, folder):
+    from posada.operators import key_and_length_checks
+    data_dir = f"{data_root}/{folder}"
+    names = ["clientes", "platos", "menus", "reservas", "empleados", "hoteles"]
+    tables = {n: spark.read.parquet(f"{data_dir}/{n}.parquet") for n in names}
+    limits = {**pipelines.WAREHOUSE_LIMITS, **pipelines.STAFF_LIMITS}
+    want = []
+    for name, df in tables.items():
+        key = schemas.KEYS[name]
+        if name == "hoteles":
+            df = df.select(*pipelines.HOTEL_COLUMNS)
+        checked = key_and_length_checks(df, key, limits[name]).where(F.col("motivo").isNotNull())
+        want += [(name, *r) for r in checked.groupBy(key, "motivo").count().collect()]
+    assert_same_rows(pipelines.warehouse_constraint_violations(tables).collect(), want, "constraints")
