@@ -145,3 +145,20 @@ def test_malformed_messages_match_python(spark, data_root, folder):
         elif _obj(v) is None:
             want.append((topic, part, off, "json_invalido", bytes(v).decode("utf-8", "replace")))
     assert_same_rows(jobs.malformed_messages(spark, data_dir).collect(), want, "malformed")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_topic_partition_summary_matches_python(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    per_part = defaultdict(lambda: {"records": {}, "rows": 0})
+    for r in pq.read_table(f"{data_dir}/mensajes.parquet").to_pylist():
+        p = per_part[(r["topic"], r["partition"])]
+        p["rows"] += 1
+        p["records"][r["offset"]] = r
+    want = []
+    for (topic, part), p in per_part.items():
+        recs = p["records"]
+        times = [r["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None) for r in recs.values()]
+        bad = sum(1 for r in recs.values() if _obj(r["value"]) is None)
+        want.append((topic, part, len(recs), p["rows"], min(recs), max(recs), min(times), max(times), bad))
+    assert_same_rows(jobs.topic_partition_summary(spark, data_dir).collect(), want, "summary")

@@ -223,3 +223,17 @@ def test_constraint_report_agrees_with_row_checks(spark, data_root, folder):
         checked = key_and_length_checks(df, key, limits[name]).where(F.col("motivo").isNotNull())
         want += [(name, *r) for r in checked.groupBy(key, "motivo").count().collect()]
     assert_same_rows(pipelines.warehouse_constraint_violations(tables).collect(), want, "constraints")
+
+
+def test_business_report_stores_every_answer(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    names = ["reservas", "clientes", "menus", "platos", "relaciones", "habitaciones", "restaurantes", "hoteles"]
+    tables = {n: spark.read.parquet(f"{data_dir}/{n}.parquet") for n in names}
+    output = run_folder(spark, "test-report")
+    listing = dict(pipelines.business_report(tables, output).collect())
+    assert list(listing) == [name for name, _ in pipelines.REPORT_QUESTIONS]
+    for name, _ in pipelines.REPORT_QUESTIONS:
+        direct = getattr(jobs, name)(spark, data_dir)
+        stored = spark.read.parquet(f"{output}/{name}")
+        assert listing[name] == stored.count()
+        assert_same_rows(stored.collect(), direct.collect(), name)
