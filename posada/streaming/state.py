@@ -52,7 +52,8 @@ _DECODE = {TOPIC_BOOKINGS: (messages.decode_bookings, "id_reserva", BOOKING_STAT
 
 def _records(spark: SparkSession, source: TopicSource, topic: str) -> DataFrame:
     return read_topic_stream(spark, [topic], servers=source.servers, folder=source.folder,
-                             file_glob=source.file_glob, max_files_per_trigger=source.max_files_per_trigger)
+                             file_glob=source.file_glob, max_files_per_trigger=source.max_files_per_trigger,
+                             max_offsets_per_trigger=source.max_offsets_per_trigger)
 
 
 def monthly_counts(bookings: DataFrame) -> DataFrame:
