@@ -162,6 +162,16 @@ def bookings_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.bookings_by_city(t.reservas, t.restaurantes)
 
 
+def new_vs_returning_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.new_vs_returning_by_month(t.reservas)
+
+
+def restaurant_dish_variety(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return menus.restaurant_dish_variety(t.restaurantes, t.menus, t.relaciones, t.platos)
+
+
 def approx_stay_quantiles_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return bookings.approx_stay_quantiles_by_hotel(t.reservas, t.hoteles)

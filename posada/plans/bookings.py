@@ -385,3 +385,34 @@ FROM (SELECT DISTINCT id_reserva, id_restaurante, id_cliente FROM reservas) b
 JOIN restaurantes r ON b.id_restaurante = r.id_restaurante
 GROUP BY r.ciudad
 """
+
+
+def new_vs_returning_by_month(reservas: DataFrame) -> DataFrame:
+    """Per arrival month: bookings by guests arriving for the first time, and by returning guests.
+
+    A guest's first month is the month of their earliest valid arrival; a
+    booking in that month counts as ``nuevas`` (all of them, if the guest
+    books twice in their first month), later ones as ``recurrentes``. Only
+    bookings with a guest and a valid arrival count. The per-guest first
+    month is one row per guest, joined back on the guest id.
+    """
+    stays = (_stays(reservas, "id_cliente")
+             .where(F.col("id_cliente").isNotNull() & F.col("llegada").isNotNull())
+             .select("id_cliente", month_start("llegada").alias("mes")))
+    per_month = stays.groupBy("id_cliente", "mes").agg(F.count(F.lit(1)).alias("_n"))
+    first = per_month.groupBy("id_cliente").agg(F.min("mes").alias("_primera"))
+    is_first = F.col("mes") == F.col("_primera")
+    return (per_month.join(first, "id_cliente")
+            .groupBy("mes")
+            .agg(F.sum(F.when(is_first, F.col("_n")).otherwise(0)).alias("nuevas"),
+                 F.sum(F.when(~is_first, F.col("_n")).otherwise(0)).alias("recurrentes")))
+
+
+NEW_VS_RETURNING_BY_MONTH_SQL = BOOKINGS_CTE + """
+, g AS (SELECT id_cliente, CAST(date_trunc('month', llegada) AS DATE) AS mes FROM st
+        WHERE id_cliente IS NOT NULL AND llegada IS NOT NULL),
+f AS (SELECT id_cliente, min(mes) AS primera FROM g GROUP BY id_cliente)
+SELECT g.mes, sum(CASE WHEN g.mes = f.primera THEN 1 ELSE 0 END) AS nuevas,
+       sum(CASE WHEN g.mes = f.primera THEN 0 ELSE 1 END) AS recurrentes
+FROM g JOIN f ON g.id_cliente = f.id_cliente GROUP BY g.mes
+"""

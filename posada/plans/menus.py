@@ -258,3 +258,36 @@ DANGLING_REFERENCES_SQL = "\nUNION ALL\n".join(
     f"WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL) "
     f"GROUP BY {column}"
     for child, column, parent, key in REFERENCES)
+
+
+def restaurant_dish_variety(restaurantes: DataFrame, menus: DataFrame, relaciones: DataFrame,
+                            platos: DataFrame) -> DataFrame:
+    """Per existing restaurant with dishes: distinct dishes offered and distinct ingredients in them.
+
+    Ingredients are the comma-separated tokens of ``ingredientes`` without case
+    and surrounding white space; empty tokens do not count. Both counts are
+    taken in two levels (restaurant and item, then restaurant).
+    """
+    offered = (relaciones.join(menus.select("id_menu", "id_restaurante"), "id_menu")
+               .join(restaurantes.select("id_restaurante"), "id_restaurante", "left_semi")
+               .join(platos.select("id_plato"), "id_plato", "left_semi")
+               .select("id_restaurante", "id_plato").distinct())
+    tokens = platos.select("id_plato", F.explode(normalized_tokens("ingredientes")).alias("ingrediente"))
+    ingredients = (offered.join(tokens, "id_plato").select("id_restaurante", "ingrediente").distinct()
+                   .groupBy("id_restaurante").agg(F.count(F.lit(1)).alias("ingredientes")))
+    dishes = offered.groupBy("id_restaurante").agg(F.count(F.lit(1)).alias("platos"))
+    return (dishes.join(ingredients, "id_restaurante", "left")
+            .select("id_restaurante", "platos", F.coalesce("ingredientes", F.lit(0)).alias("ingredientes")))
+
+
+_DUCK_INGREDIENTS = _DUCK_TOKENS.replace("alergenos", "ingredientes")
+
+RESTAURANT_DISH_VARIETY_SQL = f"""
+WITH o AS (SELECT DISTINCT m.id_restaurante, r.id_plato FROM relaciones r
+           JOIN menus m ON r.id_menu = m.id_menu
+           JOIN restaurantes x ON m.id_restaurante = x.id_restaurante
+           JOIN platos p ON r.id_plato = p.id_plato),
+i AS (SELECT id_plato, unnest({_DUCK_INGREDIENTS}) AS ingrediente FROM platos)
+SELECT o.id_restaurante, count(DISTINCT o.id_plato) AS platos, count(DISTINCT i.ingrediente) AS ingredientes
+FROM o LEFT JOIN i ON o.id_plato = i.id_plato GROUP BY o.id_restaurante
+"""

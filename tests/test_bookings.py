@@ -25,6 +25,7 @@ CASES = [
     (jobs.guest_return_cohorts, bookings.GUEST_RETURN_COHORTS_SQL),
     (jobs.room_type_mismatch, bookings.ROOM_TYPE_MISMATCH_SQL),
     (jobs.bookings_by_city, bookings.BOOKINGS_BY_CITY_SQL),
+    (jobs.new_vs_returning_by_month, bookings.NEW_VS_RETURNING_BY_MONTH_SQL),
 ]
 
 
