@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from posada import jobs, schemas
-from posada.plans import legacy, pipelines, positions, publishing
+from posada.plans import legacy, pipelines, positions
 from posada.session import run_folder
-from posada.sources.files import scan_csv_header, scan_csv_typed, scan_json_lines
+from posada.sources.files import scan_csv_typed, scan_json_lines
 from tests.oracle import assert_same_rows, check_against_sql
 
 
