@@ -21,7 +21,7 @@ from posada.plans import messages
 from posada.schemas import TOPIC_BOOKINGS, TOPIC_GUESTS, TOPIC_SALES
 from posada.sources.lake import current_snapshot, merge_latest, upsert_by_key
 from posada.sources.topics import read_topic_stream
-from posada.streaming.ingest import TopicSource, deduplicated_records
+from posada.streaming.ingest import TopicSource
 
 RECORD_ORDER = ["actualizado", "partition", "offset"]
 
@@ -128,5 +128,4 @@ def hourly_sales_table(spark: SparkSession, table: str) -> DataFrame:
     return current_snapshot(spark, table, HOURLY_SALES)
 
 
-__all__ = ["booking_monthly_counts", "deduplicated_records", "hourly_sales", "hourly_sales_table",
-           "keep_latest", "monthly_counts"]
+__all__ = ["booking_monthly_counts", "hourly_sales", "hourly_sales_table", "keep_latest", "monthly_counts"]
