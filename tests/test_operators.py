@@ -103,3 +103,12 @@ def test_sql_over_views(spark):
     assert [tuple(r) for r in got.collect()] == [(1, "Ana", 30), (2, "Luis", 41)]
     assert left.join(right, "id").columns == ["id", "name", "age"]
     assert left.join(right, "id").where(F.col("age") > 35).count() == 1
+
+
+def test_command_line_lists_every_job(spark):
+    from posada import jobs
+    from posada.__main__ import available_jobs
+    names = available_jobs()
+    assert "peak_booking_months" in names and "business_report" in names
+    assert all(not n.startswith("_") for n in names)
+    assert set(names) <= set(dir(jobs))
