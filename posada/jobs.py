@@ -2,7 +2,8 @@
 
 ``data_dir`` is a folder holding one Parquet dataset per landed table
 (``reservas.parquet``, ``clientes.parquet``, ...). Jobs that write to the lake
-write under a fresh folder below the session's ``spark.checkpoint.dir``.
+write under a fresh folder below ``posada.lake.dir`` (or the SQL warehouse
+folder); lineage cuts go to the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations

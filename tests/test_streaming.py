@@ -142,3 +142,21 @@ def test_upsert_table_holds_latest_version_of_each_booking(spark, data_root):
         d.where(F.col("topic") == schemas.TOPIC_BOOKINGS))), "id_reserva")
     want = [(k, *[r[c] for c in messages.BOOKING_FIELDS[1:]], r["ts"]) for k, r in latest.items()]
     assert_same_rows(jobs.upsert_booking_stream(spark, data_dir).collect(), want, "upserts")
+
+
+def test_booking_text_to_topic_to_lake(spark, data_root):
+    from posada.plans import publishing
+    from posada.sources import topics
+    from posada.sources.tables import read_table
+    data_dir = f"{data_root}/odd"
+    sent, _ = publishing.booking_messages(read_table(spark, data_dir, "reserva_textos"))
+    folder = run_folder(spark, "test-topic")
+    topics.publish(sent, schemas.TOPIC_BOOKINGS, folder=folder)
+    root = run_folder(spark, "test-ingest")
+    data, checkpoint = ingest.lake_paths(root, schemas.TOPIC_BOOKINGS, "json")
+    ingest.run_to_completion(ingest.ingest_topic(spark, ingest.TopicSource(folder=folder), schemas.TOPIC_BOOKINGS,
+                                                 [ingest.Sink("json", data, checkpoint)]))
+    landed = spark.read.schema(ingest.schema_of(schemas.TOPIC_BOOKINGS)).json(data)
+    blocks = jobs.parse_booking_blocks(spark, data_dir).where(~F.col("rechazada"))
+    assert_same_rows(landed.select(*messages.BOOKING_FIELDS).collect(),
+                     blocks.select(*messages.BOOKING_FIELDS).collect(), "text to lake")
