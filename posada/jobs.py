@@ -15,7 +15,7 @@ from posada.plans import (bookings, business, hotels, legacy, menus, messages, p
                           publishing)
 from posada.session import run_folder, use_utc
 from posada.sources import booking_text, topics
-from posada.sources.files import scan_csv_typed
+from posada.sources.files import scan_csv_typed, sink_text_counts
 from posada.sources.lake import current_snapshot
 from posada.sources.tables import Tables
 from posada.streaming import ingest, state
@@ -335,7 +335,7 @@ def load_staff_and_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    names = ["clientes", "platos", "menus", "reservas", "empleados", "hoteles"]
+    names = ["clientes", "platos", "menus", "reservas"]
     return pipelines.warehouse_constraint_violations({n: getattr(t, n) for n in names})
 
 
@@ -398,9 +398,13 @@ def parse_booking_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- text counts -------------------------------------------------------------------------
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts over every line of every document text."""
+    """Word counts over every line of every document text, also written as ``('word', n)`` lines."""
     t = _tables(spark, data_dir)
-    return legacy.word_count(legacy.text_lines(t.documents))
+    run = run_folder(spark, "word_count")
+    legacy.word_count(legacy.text_lines(t.documents)).write.mode("overwrite").parquet(f"{run}/conteos")
+    counts = spark.read.parquet(f"{run}/conteos")
+    sink_text_counts(counts, f"{run}/lineas", "word", "count", style="tuple")
+    return counts
 
 
 # --- streams -----------------------------------------------------------------------------
@@ -486,7 +490,7 @@ def upsert_booking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "booking_upserts")
     ingest.run_to_completion([state.keep_latest(spark, _topic_folder(data_dir), schemas.TOPIC_BOOKINGS,
                                                 f"{root}/reservas", f"{root}/_checkpoint")])
-    return current_snapshot(spark, f"{root}/reservas", state.BOOKING_STATE).drop("partition", "offset")
+    return current_snapshot(spark, f"{root}/reservas", state.BOOKING_STATE).drop("actualizado")
 
 
 def sales_per_store_hour(spark: SparkSession, data_dir: str) -> DataFrame:

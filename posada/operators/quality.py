@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 #: Rejection reasons, in the order they are tested.
 NULL_KEY = "clave_nula"
-DUPLICATE_KEY = "clave_duplicada"
-TOO_LONG = "texto_demasiado_largo"
+DUPLICATE_KEY = "clave_repetida"
+TOO_LONG = "longitud"
 
 
 def key_and_length_checks(df: DataFrame, key: str, max_lengths: dict[str, int]) -> DataFrame:

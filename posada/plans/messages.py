@@ -177,12 +177,14 @@ def approx_distinct_products_by_store(mensajes: DataFrame, lg_config_k: int = 14
 
 
 def topic_partition_summary(mensajes: DataFrame) -> DataFrame:
-    """Per topic partition: distinct records, deliveries, offset and time range, malformed records."""
+    """Per topic partition: records, surplus deliveries, offset and time range, malformed records."""
     per_record = (mensajes.groupBy("topic", "partition", "offset")
-                  .agg(F.count(F.lit(1)).alias("_entregas"), F.min("timestamp").alias("_ts"),
+                  .agg(F.count(F.lit(1)).alias("_entregas"), F.min("timestamp").alias("_desde"),
+                       F.max("timestamp").alias("_hasta"),
                        F.max(F.when(~is_json_object(value_text("value")), 1).otherwise(0)).alias("_malo")))
     return (per_record.groupBy("topic", "partition")
-            .agg(F.count(F.lit(1)).alias("registros"), F.sum("_entregas").alias("entregas"),
-                 F.min("offset").alias("offset_min"), F.max("offset").alias("offset_max"),
-                 F.min("_ts").alias("primero"), F.max("_ts").alias("ultimo"),
-                 F.sum("_malo").alias("malformados")))
+            .agg(F.count(F.lit(1)).alias("registros"),
+                 (F.sum("_entregas") - F.count(F.lit(1))).alias("repetidos"),
+                 F.min("offset").alias("primer_offset"), F.max("offset").alias("ultimo_offset"),
+                 F.min("_desde").alias("desde"), F.max("_hasta").alias("hasta"),
+                 F.sum("_malo").cast("long").alias("malformados")))

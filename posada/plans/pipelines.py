@@ -122,26 +122,34 @@ def load_staff_and_hotels(empleados: DataFrame, hoteles: DataFrame, warehouse: s
 
 
 def warehouse_constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every distinct landed row that the warehouse load would reject, with table, key and reason."""
-    limits = {**WAREHOUSE_LIMITS, **STAFF_LIMITS}
+    """Rule violations in the landed tables, before loading: one row per (tabla, regla, columna, clave).
+
+    Rules, each checked on its own over the distinct rows: ``clave_nula`` (the
+    key is NULL; ``clave`` is NULL), ``clave_repetida`` (two or more different
+    rows share the key) and ``longitud`` (a text value longer than its column
+    allows; ``columna`` names the column). ``filas`` counts the distinct rows
+    concerned. Every rule is one aggregation over the distinct rows, so a key
+    holding many rows is combined map-side.
+    """
     parts = []
     for name, df in tables.items():
         key = schemas.KEYS[name]
-        if name == "hoteles":
-            df = df.select(*HOTEL_COLUMNS)
-        too_long = F.lit(False)
-        for column, limit in limits[name].items():
-            too_long = too_long | F.coalesce(F.length(column) > limit, F.lit(False))
-        # One aggregation per key over the distinct rows: how many versions the
-        # key has and whether any of them is too long.
-        per_key = (df.distinct().groupBy(key)
-                   .agg(F.count(F.lit(1)).alias("_versions"), F.bool_or(too_long).alias("_too_long")))
-        motivo = (F.when(F.col(key).isNull(), F.lit(NULL_KEY))
-                   .when(F.col("_versions") > 1, F.lit(DUPLICATE_KEY))
-                   .when(F.col("_too_long"), F.lit(TOO_LONG)))
-        parts.append(per_key.select(F.lit(name).alias("tabla"), F.col(key).alias("clave"),
-                                    motivo.alias("motivo"), F.col("_versions").alias("filas"))
-                     .where(F.col("motivo").isNotNull()))
+        rows = df.distinct()
+        per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("filas"))
+        parts.append(per_key.where(F.col(key).isNull())
+                     .select(F.lit(name).alias("tabla"), F.lit(NULL_KEY).alias("regla"),
+                             F.lit(None).cast("string").alias("columna"), F.col(key).alias("clave"), "filas"))
+        parts.append(per_key.where(F.col(key).isNotNull() & (F.col("filas") > 1))
+                     .select(F.lit(name).alias("tabla"), F.lit(DUPLICATE_KEY).alias("regla"),
+                             F.lit(None).cast("string").alias("columna"), F.col(key).alias("clave"), "filas"))
+        limits = WAREHOUSE_LIMITS.get(name) or STAFF_LIMITS.get(name) or {}
+        if limits:
+            long_columns = F.filter(F.array(*[F.when(F.length(c) > n, F.lit(c)) for c, n in limits.items()]),
+                                    lambda c: c.isNotNull())
+            parts.append(rows.select(F.col(key).alias("clave"), F.explode(long_columns).alias("columna"))
+                         .groupBy("columna", "clave").agg(F.count(F.lit(1)).alias("filas"))
+                         .select(F.lit(name).alias("tabla"), F.lit(TOO_LONG).alias("regla"),
+                                 "columna", "clave", "filas"))
     return reduce(DataFrame.unionByName, parts)
 
 

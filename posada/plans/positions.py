@@ -99,7 +99,7 @@ def vehicle_last_position(posiciones: DataFrame) -> DataFrame:
     candidate per vehicle, so a vehicle with a huge share of the reports is
     reduced map-side instead of being sorted in one task.
     """
-    latest = F.max_by(F.struct("report_id", "time_received", "latitude", "longitude", "speed_kmh"),
+    latest = F.max_by(F.struct("report_id", "time_received", "latitude", "longitude"),
                       F.struct("time_received", "report_id"))
     return (posiciones.where(valid_position() & F.col("time_received").isNotNull()
                              & F.col("vehicle_id").isNotNull())
@@ -108,7 +108,7 @@ def vehicle_last_position(posiciones: DataFrame) -> DataFrame:
 
 
 VEHICLE_LAST_POSITION_SQL = """
-SELECT vehicle_id, report_id, time_received, latitude, longitude, speed_kmh FROM (
+SELECT vehicle_id, report_id, time_received, latitude, longitude FROM (
   SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY time_received DESC, report_id DESC) AS rn
   FROM posiciones
   WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0)

@@ -160,5 +160,6 @@ def test_topic_partition_summary_matches_python(spark, data_root, folder):
         recs = p["records"]
         times = [r["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None) for r in recs.values()]
         bad = sum(1 for r in recs.values() if _obj(r["value"]) is None)
-        want.append((topic, part, len(recs), p["rows"], min(recs), max(recs), min(times), max(times), bad))
+        want.append((topic, part, len(recs), p["rows"] - len(recs), min(recs), max(recs), min(times), max(times),
+                     bad))
     assert_same_rows(jobs.topic_partition_summary(spark, data_dir).collect(), want, "summary")

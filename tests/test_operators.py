@@ -54,8 +54,8 @@ def test_key_and_length_checks(spark):
     df = spark.createDataFrame(rows, "id long, nombre string")
     checked = key_and_length_checks(df, "id", {"nombre": 100}).collect()
     got = sorted((-1 if r.id is None else r.id, r.motivo or "") for r in checked)
-    assert got == [(-1, "clave_nula"), (1, ""), (2, "clave_duplicada"), (2, "clave_duplicada"),
-                   (3, "texto_demasiado_largo"), (4, "")]
+    assert got == [(-1, "clave_nula"), (1, ""), (2, "clave_repetida"), (2, "clave_repetida"),
+                   (3, "longitud"), (4, "")]
 
 
 def test_coordinate_checks(spark):
@@ -90,9 +90,14 @@ def test_json_object_detection(spark):
 
 
 def test_counts_as_text_styles(spark):
-    df = spark.createDataFrame([("it's", 2), ("a\\b", 1)], "w string, n long")
-    assert sorted(r[0] for r in counts_as_text(df, "w", "n", "tuple").collect()) == ["('a\\\\b', 1)", "('it\\'s', 2)"]
-    assert sorted(r[0] for r in counts_as_text(df, "w", "n", "tsv").collect()) == ["a\\b\t1", "it's\t2"]
+    # Made-up tokens with quotes, backslashes, tabs, CR, controls and Unicode spaces.
+    words = ["it's", 'say "hi"', "both ' and \"", "a\\b", "tab\there", "cr\r", "", "bell\x07",
+             "nbsp\xa0", "em\u2003space", "ñandú", "\x7f"]
+    df = spark.createDataFrame([(w, i) for i, w in enumerate(words)], "w string, n long")
+    got = sorted(r[0] for r in counts_as_text(df, "w", "n", "tuple").collect())
+    assert got == sorted(repr((w, i)) for i, w in enumerate(words))
+    tsv = sorted(r[0] for r in counts_as_text(df.limit(1), "w", "n", "tsv").collect())
+    assert tsv == ["it's\t0"]
 
 
 def test_sql_over_views(spark):

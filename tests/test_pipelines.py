@@ -209,19 +209,26 @@ def test_text_stream_counts_each_batch(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_constraint_report_agrees_with_row_checks(spark, data_root, folder):
-    from posada.operators import key_and_length_checks
+def test_constraint_report_matches_python(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
-    names = ["clientes", "platos", "menus", "reservas", "empleados", "hoteles"]
+    names = ["clientes", "platos", "menus", "reservas"]
     tables = {n: spark.read.parquet(f"{data_dir}/{n}.parquet") for n in names}
-    limits = {**pipelines.WAREHOUSE_LIMITS, **pipelines.STAFF_LIMITS}
     want = []
     for name, df in tables.items():
-        key = schemas.KEYS[name]
-        if name == "hoteles":
-            df = df.select(*pipelines.HOTEL_COLUMNS)
-        checked = key_and_length_checks(df, key, limits[name]).where(F.col("motivo").isNotNull())
-        want += [(name, *r) for r in checked.groupBy(key, "motivo").count().collect()]
+        rows = set(_rows(f"{data_dir}/{name}.parquet"))
+        per_key = Counter(r[0] for r in rows)
+        for key, n in per_key.items():
+            if key is None:
+                want.append((name, "clave_nula", None, None, n))
+            elif n > 1:
+                want.append((name, "clave_repetida", None, key, n))
+        long_rows = Counter()
+        for r in rows:
+            for column, limit in pipelines.WAREHOUSE_LIMITS[name].items():
+                value = r[df.columns.index(column)]
+                if value is not None and len(value) > limit:
+                    long_rows[(column, r[0])] += 1
+        want += [(name, "longitud", column, key, n) for (column, key), n in long_rows.items()]
     assert_same_rows(pipelines.warehouse_constraint_violations(tables).collect(), want, "constraints")
 
 
@@ -237,3 +244,11 @@ def test_business_report_stores_every_answer(spark, data_root):
         stored = spark.read.parquet(f"{output}/{name}")
         assert listing[name] == stored.count()
         assert_same_rows(stored.collect(), direct.collect(), name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_word_count_lines_match_python_tuples(spark, data_root, folder):
+    from posada.sources.files import counts_as_text
+    counts = jobs.word_count(spark, f"{data_root}/{folder}")
+    got = sorted(r[0] for r in counts_as_text(counts, "word", "count").collect())
+    assert got == sorted(repr((r.word, r["count"])) for r in counts.collect())

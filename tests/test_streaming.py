@@ -140,7 +140,8 @@ def test_upsert_table_holds_latest_version_of_each_booking(spark, data_root):
     data_dir = f"{data_root}/odd"
     latest = _latest(_decoded_rows(spark, data_dir, lambda d: messages.decode_bookings(
         d.where(F.col("topic") == schemas.TOPIC_BOOKINGS))), "id_reserva")
-    want = [(k, *[r[c] for c in messages.BOOKING_FIELDS[1:]], r["ts"]) for k, r in latest.items()]
+    want = [(k, *[r[c] for c in messages.BOOKING_FIELDS[1:]], r["partition"], r["offset"])
+            for k, r in latest.items()]
     assert_same_rows(jobs.upsert_booking_stream(spark, data_dir).collect(), want, "upserts")
 
 
