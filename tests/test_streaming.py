@@ -161,3 +161,18 @@ def test_booking_text_to_topic_to_lake(spark, data_root):
     blocks = jobs.parse_booking_blocks(spark, data_dir).where(~F.col("rechazada"))
     assert_same_rows(landed.select(*messages.BOOKING_FIELDS).collect(),
                      blocks.select(*messages.BOOKING_FIELDS).collect(), "text to lake")
+
+
+def test_upsert_table_unchanged_by_restart(spark, data_root):
+    from posada.sources.lake import current_snapshot
+    source = ingest.TopicSource(folder=f"{data_root}/sf0.001", file_glob="mensajes.parquet")
+    root = run_folder(spark, "test-upsert")
+
+    def run():
+        ingest.run_to_completion([state.keep_latest(spark, source, schemas.TOPIC_BOOKINGS, f"{root}/reservas",
+                                                    f"{root}/_checkpoint")])
+        return current_snapshot(spark, f"{root}/reservas", state.BOOKING_STATE).collect()
+
+    first = run()
+    assert_same_rows(run(), first, "restart")
+    assert len({r.id_reserva for r in first}) == len(first)
