@@ -312,6 +312,7 @@ def restage_csv_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_bookings_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the distinct bookings in one lake folder per arrival year and month; read them back."""
     t = _tables(spark, data_dir)
     return pipelines.land_bookings_partitioned(t.reservas, f"{run_folder(spark, 'landing')}/reservas")
 
@@ -367,6 +368,7 @@ def publish_booking_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_guest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every guest document, repeats included, as a four-field message on the guest topic."""
     t = _tables(spark, data_dir)
     run = run_folder(spark, "publish_guests")
     publishing.guest_messages(t.clientes).write.mode("overwrite").parquet(f"{run}/mensajes")
@@ -376,6 +378,7 @@ def publish_guest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_menu_dish_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the menu graph, then publish one eight-field text message per menu-dish edge."""
     t = _tables(spark, data_dir)
     run = run_folder(spark, "publish_menus")
     menus.write_menu_graph(t.menus, t.platos, t.relaciones, f"{run}/grafo")
