@@ -176,3 +176,22 @@ def test_upsert_table_unchanged_by_restart(spark, data_root):
     first = run()
     assert_same_rows(run(), first, "restart")
     assert len({r.id_reserva for r in first}) == len(first)
+
+
+def test_hourly_sales_and_monthly_counts_survive_restart(spark, data_root):
+    source = ingest.TopicSource(folder=f"{data_root}/sf0.001", file_glob="mensajes.parquet")
+    root = run_folder(spark, "test-restart")
+
+    def hourly():
+        ingest.run_to_completion([state.hourly_sales(spark, source, f"{root}/ventas", f"{root}/ck_ventas")])
+        return state.hourly_sales_table(spark, f"{root}/ventas").collect()
+
+    def monthly():
+        ingest.run_to_completion([state.booking_monthly_counts(spark, source, f"{root}/reservas", f"{root}/meses",
+                                                               f"{root}/ck_meses")])
+        return spark.read.schema(state.MONTH_COUNTS).parquet(f"{root}/meses").collect()
+
+    first_hourly, first_monthly = hourly(), monthly()
+    assert first_hourly and first_monthly
+    assert_same_rows(hourly(), first_hourly, "hourly after restart")
+    assert_same_rows(monthly(), first_monthly, "monthly after restart")
