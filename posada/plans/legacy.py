@@ -67,3 +67,19 @@ def bookings_by_guest_month(export: DataFrame) -> DataFrame:
     return (export.where(arrival.isNotNull())
             .groupBy("id_cliente", F.month(arrival).alias("month"))
             .agg(F.count(F.lit(1)).alias("total_sales_amount")))
+
+
+#: DuckDB reading of ``word_count`` over the document texts.
+WORD_COUNT_SQL = r"""
+WITH l AS (SELECT unnest(string_split(regexp_replace(text, '\n$', ''), chr(10))) AS line
+           FROM documents WHERE text IS NOT NULL)
+SELECT w AS word, count(*) AS count FROM (SELECT unnest(string_split(line, ' ')) AS w FROM l) GROUP BY w
+"""
+
+#: DuckDB reading of the per-document counts of the word-count stream.
+STREAM_WORD_COUNT_SQL = r"""
+WITH l AS (SELECT doc_id, unnest(string_split(regexp_replace(text, '\n$', ''), chr(10))) AS line
+           FROM documents WHERE text IS NOT NULL)
+SELECT doc_id, w AS word, count(*) AS count
+FROM (SELECT doc_id, unnest(string_split(line, ' ')) AS w FROM l) GROUP BY doc_id, w
+"""

@@ -153,6 +153,23 @@ def warehouse_constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _constraint_sql(table: str, key: str, limits: dict[str, int]) -> str:
+    rows = f"(SELECT DISTINCT * FROM {table})"
+    parts = [f"SELECT '{table}' AS tabla, 'clave_nula' AS regla, NULL AS columna, NULL::BIGINT AS clave, "
+             f"count(*) AS filas FROM {rows} WHERE {key} IS NULL HAVING count(*) > 0",
+             f"SELECT '{table}', 'clave_repetida', NULL, {key}, count(*) FROM {rows} WHERE {key} IS NOT NULL "
+             f"GROUP BY {key} HAVING count(*) > 1"]
+    parts += [f"SELECT '{table}', 'longitud', '{column}', {key}, count(*) FROM {rows} "
+              f"WHERE length({column}) > {limit} GROUP BY {key}" for column, limit in limits.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+#: DuckDB reading of ``warehouse_constraint_violations`` over the four landed tables.
+WAREHOUSE_CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    _constraint_sql(name, schemas.KEYS[name], WAREHOUSE_LIMITS[name])
+    for name in ("clientes", "platos", "menus", "reservas"))
+
+
 def distinct_guest_documents(clientes: DataFrame) -> DataFrame:
     """One row per guest: appended copies of a document are identical, so any copy serves."""
     return clientes.select(*schemas.CLIENTES.fieldNames()).distinct()

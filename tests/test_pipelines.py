@@ -252,3 +252,12 @@ def test_word_count_lines_match_python_tuples(spark, data_root, folder):
     counts = jobs.word_count(spark, f"{data_root}/{folder}")
     got = sorted(r[0] for r in counts_as_text(counts, "word", "count").collect())
     assert got == sorted(repr((r.word, r["count"])) for r in counts.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_counts_and_constraints_match_reference_sql(spark, data_root, folder):
+    from tests.oracle import check_against_sql
+    data_dir = f"{data_root}/{folder}"
+    check_against_sql(jobs.word_count(spark, data_dir), legacy.WORD_COUNT_SQL, data_dir, "word_count")
+    check_against_sql(jobs.warehouse_constraint_violations(spark, data_dir),
+                      pipelines.WAREHOUSE_CONSTRAINT_VIOLATIONS_SQL, data_dir, "constraints")

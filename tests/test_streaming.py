@@ -195,3 +195,10 @@ def test_hourly_sales_and_monthly_counts_survive_restart(spark, data_root):
     assert first_hourly and first_monthly
     assert_same_rows(hourly(), first_hourly, "hourly after restart")
     assert_same_rows(monthly(), first_monthly, "monthly after restart")
+
+
+def test_stream_word_count_matches_reference_sql(spark, data_root):
+    from posada.plans import legacy
+    from tests.oracle import check_against_sql
+    data_dir = f"{data_root}/sf0.01"
+    check_against_sql(jobs.stream_word_count(spark, data_dir), legacy.STREAM_WORD_COUNT_SQL, data_dir, "stream")
