@@ -4,7 +4,8 @@
     spark-submit --py-files posada.zip -m posada ...
 
 Without ``--output`` the first ``--show`` rows (20 by default) are printed;
-with it the answer is written there as Parquet, replacing what was there.
+with it the answer is written there as Parquet. An existing output is only
+replaced when ``--replace`` is given.
 """
 
 from __future__ import annotations
@@ -29,11 +30,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding one Parquet dataset per table")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--output", help="write the answer here as Parquet instead of printing")
+    parser.add_argument("--replace", action="store_true", help="replace what --output already holds")
     args = parser.parse_args(argv)
     spark = build_session(f"posada-{args.job}")
     answer = known[args.job](spark, args.data_dir)
     if args.output:
-        answer.write.mode("overwrite").parquet(args.output)
+        answer.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.output)
     else:
         answer.show(args.show, truncate=False)
 

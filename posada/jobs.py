@@ -272,7 +272,7 @@ def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine undecodable records in their own folder and return them."""
     t = _tables(spark, data_dir)
     quarantine = f"{run_folder(spark, 'quarantine')}/mensajes"
-    messages.malformed_messages(t.mensajes).write.mode("overwrite").parquet(quarantine)
+    messages.malformed_messages(t.mensajes).write.parquet(quarantine)
     return spark.read.parquet(quarantine)
 
 def late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,8 +360,8 @@ def publish_booking_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     run = run_folder(spark, "publish_bookings")
     messages, rejected = publishing.booking_messages(t.reserva_textos)
-    rejected.write.mode("overwrite").parquet(f"{run}/rechazadas")
-    messages.write.mode("overwrite").parquet(f"{run}/mensajes")
+    rejected.write.parquet(f"{run}/rechazadas")
+    messages.write.parquet(f"{run}/mensajes")
     sent = spark.read.parquet(f"{run}/mensajes")
     topics.publish(sent, schemas.TOPIC_BOOKINGS, folder=f"{run}/topic")
     return sent
@@ -371,7 +371,7 @@ def publish_guest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every guest document, repeats included, as a four-field message on the guest topic."""
     t = _tables(spark, data_dir)
     run = run_folder(spark, "publish_guests")
-    publishing.guest_messages(t.clientes).write.mode("overwrite").parquet(f"{run}/mensajes")
+    publishing.guest_messages(t.clientes).write.parquet(f"{run}/mensajes")
     sent = spark.read.parquet(f"{run}/mensajes")
     topics.publish(sent, schemas.TOPIC_GUESTS, folder=f"{run}/topic")
     return sent
@@ -382,7 +382,7 @@ def publish_menu_dish_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     run = run_folder(spark, "publish_menus")
     menus.write_menu_graph(t.menus, t.platos, t.relaciones, f"{run}/grafo")
-    publishing.menu_dish_messages(t.menus, t.platos, t.relaciones).write.mode("overwrite").parquet(
+    publishing.menu_dish_messages(t.menus, t.platos, t.relaciones).write.parquet(
         f"{run}/mensajes")
     sent = spark.read.parquet(f"{run}/mensajes")
     topics.publish(sent, schemas.TOPIC_MENUS, folder=f"{run}/topic")
@@ -394,7 +394,7 @@ def parse_booking_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     run = run_folder(spark, "booking_blocks")
     parsed = booking_text.parse_booking_blocks(t.reserva_textos)
-    parsed.write.mode("overwrite").partitionBy("rechazada").parquet(run)
+    parsed.write.partitionBy("rechazada").parquet(run)
     return spark.read.schema(parsed.schema).parquet(run).select(*booking_text.OUTPUT_COLUMNS)
 
 
@@ -404,7 +404,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over every line of every document text, also written as ``('word', n)`` lines."""
     t = _tables(spark, data_dir)
     run = run_folder(spark, "word_count")
-    legacy.word_count(legacy.text_lines(t.documents)).write.mode("overwrite").parquet(f"{run}/conteos")
+    legacy.word_count(legacy.text_lines(t.documents)).write.parquet(f"{run}/conteos")
     counts = spark.read.parquet(f"{run}/conteos")
     sink_text_counts(counts, f"{run}/lineas", "word", "count", style="tuple")
     return counts

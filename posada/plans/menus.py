@@ -31,15 +31,16 @@ def graph_vertices(df: DataFrame, label: str, id_column: str) -> DataFrame:
 
 
 def write_menu_graph(menus: DataFrame, platos: DataFrame, relaciones: DataFrame, folder: str) -> DataFrame:
-    """Store the menu graph under ``folder``: labelled vertex sets and the edge list.
+    """Store the menu graph under ``folder`` (a new folder): labelled vertex sets and the edge list.
 
     ``vertices/menus`` and ``vertices/platos`` keep every catalogue row with its
     properties; ``edges`` holds one row per edge. Returns the edges read back.
+    Existing data is never replaced: writing into a used folder fails.
     """
     spark = menus.sparkSession
-    graph_vertices(menus, MENU_LABEL, "id_menu").write.mode("overwrite").parquet(f"{folder}/vertices/menus")
-    graph_vertices(platos, DISH_LABEL, "id_plato").write.mode("overwrite").parquet(f"{folder}/vertices/platos")
-    menu_dish_edges(menus, platos, relaciones).write.mode("overwrite").parquet(f"{folder}/edges")
+    graph_vertices(menus, MENU_LABEL, "id_menu").write.parquet(f"{folder}/vertices/menus")
+    graph_vertices(platos, DISH_LABEL, "id_plato").write.parquet(f"{folder}/vertices/platos")
+    menu_dish_edges(menus, platos, relaciones).write.parquet(f"{folder}/edges")
     return spark.read.parquet(f"{folder}/edges")
 
 

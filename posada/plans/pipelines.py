@@ -8,6 +8,7 @@ the validation twice.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,18 +86,19 @@ def append_position_reports(posiciones: DataFrame, table: str) -> DataFrame:
 
 
 def _stage_checks(df: DataFrame, key: str, limits: dict[str, int], staging: str) -> DataFrame:
-    key_and_length_checks(df, key, limits).write.mode("overwrite").parquet(staging)
+    key_and_length_checks(df, key, limits).write.parquet(staging)
     return df.sparkSession.read.parquet(staging)
 
 
 def _load_tables(spark: SparkSession, inputs: dict[str, DataFrame], limits: dict[str, dict[str, int]],
                  table_schemas: dict[str, T.StructType], warehouse: str) -> DataFrame:
     counts = []
+    load = uuid.uuid4().hex  # every load stages and rejects into folders of its own
     for name, df in inputs.items():
         key = schemas.KEYS[name]
-        checked = _stage_checks(df, key, limits[name], f"{warehouse}/_staging/{name}")
+        checked = _stage_checks(df, key, limits[name], f"{warehouse}/_staging/{name}/carga={load}")
         (checked.where(F.col("motivo").isNotNull())
-         .write.mode("overwrite").parquet(f"{warehouse}/_rechazadas/{name}"))
+         .write.parquet(f"{warehouse}/_rechazadas/{name}/carga={load}"))
         upsert_by_key(spark, f"{warehouse}/{name}", checked.where(F.col("motivo").isNull()),
                       key, table_schemas[name])
         counts.append(checked.agg(F.lit(name).alias("tabla"),
@@ -203,6 +205,8 @@ REPORT_QUESTIONS = [
 def business_report(tables: dict[str, DataFrame], output: str, show_rows: int = 0) -> DataFrame:
     """Answer the thirteen questions, store each under ``output/<question>`` and list them.
 
+    ``output`` must be a new folder; existing answers are never replaced.
+
     The distinct bookings and guests are staged once under ``output/_staging``
     and shared by every question, so the large tables are deduplicated once
     instead of thirteen times. With ``show_rows`` each answer is also printed.
@@ -211,12 +215,12 @@ def business_report(tables: dict[str, DataFrame], output: str, show_rows: int =
     spark = next(iter(tables.values())).sparkSession
     staged = dict(tables)
     for name in ("reservas", "clientes"):
-        tables[name].distinct().write.mode("overwrite").parquet(f"{output}/_staging/{name}")
+        tables[name].distinct().write.parquet(f"{output}/_staging/{name}")
         staged[name] = spark.read.parquet(f"{output}/_staging/{name}")
     listing = []
     for name, question in REPORT_QUESTIONS:
         answer = question(staged)
-        answer.write.mode("overwrite").parquet(f"{output}/{name}")
+        answer.write.parquet(f"{output}/{name}")
         stored = spark.read.parquet(f"{output}/{name}")
         if show_rows:
             stored.show(show_rows, truncate=False)
