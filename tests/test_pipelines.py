@@ -261,3 +261,17 @@ def test_counts_and_constraints_match_reference_sql(spark, data_root, folder):
     check_against_sql(jobs.word_count(spark, data_dir), legacy.WORD_COUNT_SQL, data_dir, "word_count")
     check_against_sql(jobs.warehouse_constraint_violations(spark, data_dir),
                       pipelines.WAREHOUSE_CONSTRAINT_VIOLATIONS_SQL, data_dir, "constraints")
+
+
+def test_object_store_reader_passes_endpoint_settings(spark):
+    from posada.sources.files import scan_object_store, sink_csv
+    # Made-up rows; a local folder stands in for the bucket.
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id long, s string")
+    path = f"{run_folder(spark, 'test-store')}/datos"
+    sink_csv(df, path)
+    back = scan_object_store(spark, path, "csv", endpoint="http://store.invalid:4566",
+                             options={"inferSchema": "false"})
+    assert sorted((r.id, r.s) for r in back.collect()) == [("1", "a"), ("2", None)]
+    parquet_path = f"{run_folder(spark, 'test-store')}/p"
+    df.write.parquet(parquet_path)
+    assert scan_object_store(spark, parquet_path, "parquet", endpoint="http://store.invalid:4566").count() == 2
