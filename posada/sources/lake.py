@@ -58,20 +58,26 @@ def merge_latest(spark: SparkSession, root: str, updates: DataFrame, key: str, o
                  schema: T.StructType) -> DataFrame:
     """Keep, per key, the row with the greatest ``order`` among the table and ``updates``.
 
-    Merging the same updates twice gives the same table, so a micro-batch
-    replayed after a failure changes nothing. Returns the new snapshot.
+    Only keys present in ``updates`` can change: the table's other rows pass
+    through an anti-join on the update keys, and only the touched keys are
+    aggregated, so the table itself is never shuffled. Merging the same
+    updates twice gives the same table, so a micro-batch replayed after a
+    failure changes nothing. Returns the new snapshot.
     """
     columns = schema.fieldNames()
     typed = updates.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    best = F.max_by(F.struct(*columns), F.struct(*order))
     versions = _read_versions(spark, root, schema)
     if versions is None:
-        candidates, next_version = typed, 1
+        merged, next_version = typed.groupBy(key).agg(best.alias("_row")).select("_row.*"), 1
     else:
         latest = versions.agg(F.max(VERSION)).scalar()
-        candidates = versions.where(F.col(VERSION) == latest).drop(VERSION).unionByName(typed)
+        current = versions.where(F.col(VERSION) == latest).drop(VERSION)
+        keys = typed.select(key).distinct()
+        touched = (current.join(keys, key, "left_semi").unionByName(typed)
+                   .groupBy(key).agg(best.alias("_row")).select("_row.*"))
+        merged = current.join(keys, key, "left_anti").unionByName(touched)
         next_version = latest + 1
-    best = F.max_by(F.struct(*columns), F.struct(*order))
-    merged = candidates.groupBy(key).agg(best.alias("_row")).select("_row.*")
     merged.withColumn(VERSION, F.lit(next_version).cast("long")).write.mode("append").partitionBy(
         VERSION).parquet(root)
     return spark.read.schema(schema).parquet(f"{root}/{VERSION}={next_version}")

@@ -202,3 +202,24 @@ def test_stream_word_count_matches_reference_sql(spark, data_root):
     from tests.oracle import check_against_sql
     data_dir = f"{data_root}/sf0.01"
     check_against_sql(jobs.stream_word_count(spark, data_dir), legacy.STREAM_WORD_COUNT_SQL, data_dir, "stream")
+
+
+def test_merge_latest_ignores_arrival_order(spark):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    from posada.sources.lake import merge_latest
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType()),
+                           T.StructField("actualizado", T.TimestampType()), T.StructField("partition", T.IntegerType()),
+                           T.StructField("offset", T.LongType())])
+    t = dt.datetime(2024, 1, 1)
+    # Made-up versions of three keys, delivered newest first, then older, then a replay.
+    newer = [(1, "b", t + dt.timedelta(hours=2), 0, 5), (2, "x", t, 1, 9)]
+    older = [(1, "a", t, 0, 1), (2, "y", t, 1, 3), (3, "z", t, 0, 2)]
+    root = f"{run_folder(spark, 'test-merge')}/tabla"
+    order = ["actualizado", "partition", "offset"]
+    merge_latest(spark, root, spark.createDataFrame(newer, schema), "k", order, schema)
+    merge_latest(spark, root, spark.createDataFrame(older, schema), "k", order, schema)
+    final = merge_latest(spark, root, spark.createDataFrame(newer, schema), "k", order, schema)
+    assert sorted((r.k, r.v) for r in final.collect()) == [(1, "b"), (2, "x"), (3, "z")]
