@@ -25,13 +25,17 @@ def _read_versions(spark: SparkSession, root: str, schema: T.StructType) -> Data
         return None
 
 
+def _newest(versions: DataFrame) -> int:
+    """Number of the newest version (one value, read from the partition column)."""
+    return versions.agg(F.max(VERSION)).first()[0]
+
+
 def current_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
     """Rows of the newest version, or ``None`` if the table does not exist yet."""
     versions = _read_versions(spark, root, schema)
     if versions is None:
         return None
-    latest = versions.agg(F.max(VERSION)).scalar()
-    return versions.where(F.col(VERSION) == latest).drop(VERSION)
+    return versions.where(F.col(VERSION) == _newest(versions)).drop(VERSION)
 
 
 def upsert_by_key(spark: SparkSession, root: str, updates: DataFrame, key: str | list[str],
@@ -47,10 +51,10 @@ def upsert_by_key(spark: SparkSession, root: str, updates: DataFrame, key: str |
     if versions is None:
         merged, next_version = typed, F.lit(1).cast("long")
     else:
-        latest = versions.agg(F.max(VERSION)).scalar()
+        latest = _newest(versions)
         current = versions.where(F.col(VERSION) == latest).drop(VERSION)
         merged = current.join(typed.select(*keys), keys, "left_anti").unionByName(typed)
-        next_version = (latest + F.lit(1)).cast("long")
+        next_version = F.lit(latest + 1).cast("long")
     merged.withColumn(VERSION, next_version).write.mode("append").partitionBy(VERSION).parquet(root)
 
 
@@ -71,7 +75,7 @@ def merge_latest(spark: SparkSession, root: str, updates: DataFrame, key: str, o
     if versions is None:
         merged, next_version = typed.groupBy(key).agg(best.alias("_row")).select("_row.*"), 1
     else:
-        latest = versions.agg(F.max(VERSION)).scalar()
+        latest = _newest(versions)
         current = versions.where(F.col(VERSION) == latest).drop(VERSION)
         keys = typed.select(key).distinct()
         touched = (current.join(keys, key, "left_semi").unionByName(typed)

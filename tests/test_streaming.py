@@ -223,3 +223,46 @@ def test_merge_latest_ignores_arrival_order(spark):
     merge_latest(spark, root, spark.createDataFrame(older, schema), "k", order, schema)
     final = merge_latest(spark, root, spark.createDataFrame(newer, schema), "k", order, schema)
     assert sorted((r.k, r.v) for r in final.collect()) == [(1, "b"), (2, "x"), (3, "z")]
+
+
+def test_guest_table_with_late_second_batch_equals_batch_result(spark, data_root):
+    from posada.sources.lake import current_snapshot
+    data_dir = f"{data_root}/odd"
+    records = _mensajes(spark, data_dir)
+    cut = records.approxQuantile("offset", [0.5], 0.0)[0]
+    source_dir = run_folder(spark, "test-topic")
+    # The newer half arrives first, the older half in a later micro-batch.
+    records.where(F.col("offset") > cut).coalesce(1).write.mode("append").parquet(source_dir)
+    source = ingest.TopicSource(folder=source_dir)
+    root = run_folder(spark, "test-guests")
+
+    def run():
+        ingest.run_to_completion([state.keep_latest(spark, source, schemas.TOPIC_GUESTS, f"{root}/clientes",
+                                                    f"{root}/_checkpoint")])
+
+    run()
+    records.where(F.col("offset") <= cut).coalesce(1).write.mode("append").parquet(source_dir)
+    run()
+    got = current_snapshot(spark, f"{root}/clientes", state.GUEST_STATE).select(
+        "id_cliente", "nombre", "direccion", "preferencias_alimenticias", "actualizado")
+    assert_same_rows(got.collect(), jobs.guest_latest_profile(spark, data_dir).collect(), "two batches")
+
+
+def test_hourly_sales_updated_across_batches_equal_batch_result(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    records = _mensajes(spark, data_dir)
+    middle = records.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    source_dir = run_folder(spark, "test-topic")
+    # Records arrive in two deliveries, in time order; windows spanning both must update.
+    records.where(F.col("timestamp") < middle).coalesce(1).write.mode("append").parquet(source_dir)
+    source = ingest.TopicSource(folder=source_dir)
+    root = run_folder(spark, "test-hourly")
+
+    def run():
+        ingest.run_to_completion([state.hourly_sales(spark, source, f"{root}/ventas", f"{root}/ck")])
+
+    run()
+    records.where(F.col("timestamp") >= middle).coalesce(1).write.mode("append").parquet(source_dir)
+    run()
+    assert_same_rows(state.hourly_sales_table(spark, f"{root}/ventas").collect(),
+                     jobs.sales_per_store_hour(spark, data_dir).collect(), "two deliveries")
