@@ -173,6 +173,11 @@ def restaurant_dish_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     return menus.restaurant_dish_variety(t.restaurantes, t.menus, t.relaciones, t.platos)
 
 
+def revpar_by_hotel_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return bookings.revpar_by_hotel_month(t.reservas, t.habitaciones, t.hoteles)
+
+
 def approx_stay_quantiles_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return bookings.approx_stay_quantiles_by_hotel(t.reservas, t.hoteles)

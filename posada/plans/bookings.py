@@ -416,3 +416,52 @@ SELECT g.mes, sum(CASE WHEN g.mes = f.primera THEN 1 ELSE 0 END) AS nuevas,
        sum(CASE WHEN g.mes = f.primera THEN 0 ELSE 1 END) AS recurrentes
 FROM g JOIN f ON g.id_cliente = f.id_cliente GROUP BY g.mes
 """
+
+
+def revpar_by_hotel_month(reservas: DataFrame, habitaciones: DataFrame, hoteles: DataFrame) -> DataFrame:
+    """Room revenue per available room-night (RevPAR) and per sold room-night (ADR), per hotel and month.
+
+    Each occupied night (arrival <= night < departure, both dates valid) earns
+    its room's nightly rate in the night's calendar month. Stays are cut into
+    months and nights are summed per (room, month) before the join with the
+    hotels' room lists, as in ``hotel_occupancy_by_month``. ``ingresos`` is the
+    exact sum of rate times nights (rooms without a rate earn nothing but stay
+    occupied); ``revpar`` divides it by rooms times days in the month, ``adr``
+    by the occupied nights of rated rooms. One row per (hotel, month) with
+    occupied nights.
+    """
+    stays = (_stays(reservas, "id_habitacion")
+             .where(F.col("id_habitacion").isNotNull() & (F.col("salida") > F.col("llegada"))))
+    months = stays.withColumn(
+        "mes", F.explode(F.sequence(month_start("llegada"), month_start(F.date_sub("salida", 1)),
+                                    F.expr("INTERVAL 1 MONTH"))))
+    in_month = F.datediff(F.least("salida", F.add_months("mes", 1)), F.greatest("llegada", "mes"))
+    per_room = months.groupBy("id_habitacion", "mes").agg(F.sum(in_month).alias("_noches"))
+    rooms = hotel_rooms(hoteles, habitaciones, extra=())
+    room_counts = rooms.groupBy("id_hotel").agg(F.count(F.lit(1)).alias("_rooms"))
+    rated = F.col("tarifa_por_noche").isNotNull()
+    per_hotel = (per_room.join(rooms, per_room["id_habitacion"] == rooms["numero_habitacion"])
+                 .groupBy("id_hotel", "mes")
+                 .agg(F.sum("_noches").alias("noches_ocupadas"),
+                      F.sum(F.when(rated, F.col("_noches"))).alias("_noches_tarifa"),
+                      F.sum(F.col("tarifa_por_noche") * F.col("_noches")).alias("_ingresos")))
+    capacity = (F.col("_rooms") * F.dayofmonth(F.last_day("mes"))).cast("long")
+    return (per_hotel.join(room_counts, "id_hotel")
+            .select("id_hotel", "mes", "noches_ocupadas", capacity.alias("capacidad"),
+                    F.col("_ingresos").cast("double").alias("ingresos"),
+                    (F.col("_ingresos").cast("double") / capacity).alias("revpar"),
+                    F.try_divide(F.col("_ingresos").cast("double"), F.col("_noches_tarifa")).alias("adr")))
+
+
+REVPAR_BY_HOTEL_MONTH_SQL = _NIGHTS_CTE + f"""
+, hr AS (SELECT DISTINCT x.id_hotel, x.numero_habitacion, h.tarifa_por_noche FROM ({HOTEL_ROOMS_SQL}) x
+         JOIN habitaciones h ON x.numero_habitacion = h.numero_habitacion),
+rc AS (SELECT id_hotel, count(*) AS rooms FROM hr GROUP BY id_hotel),
+o AS (SELECT hr.id_hotel, CAST(date_trunc('month', n.noche) AS DATE) AS mes, count(*) AS noches_ocupadas,
+             count(hr.tarifa_por_noche) AS noches_tarifa, sum(hr.tarifa_por_noche) AS ingresos
+      FROM n JOIN hr ON n.id_habitacion = hr.numero_habitacion GROUP BY 1, 2)
+SELECT o.id_hotel, o.mes, o.noches_ocupadas, rc.rooms * day(last_day(o.mes)) AS capacidad,
+       o.ingresos::DOUBLE AS ingresos, o.ingresos::DOUBLE / (rc.rooms * day(last_day(o.mes))) AS revpar,
+       CASE WHEN o.noches_tarifa > 0 THEN o.ingresos::DOUBLE / o.noches_tarifa END AS adr
+FROM o JOIN rc ON o.id_hotel = rc.id_hotel
+"""

@@ -25,6 +25,7 @@ CASES = [
     (jobs.room_type_mismatch, bookings.ROOM_TYPE_MISMATCH_SQL),
     (jobs.bookings_by_city, bookings.BOOKINGS_BY_CITY_SQL),
     (jobs.new_vs_returning_by_month, bookings.NEW_VS_RETURNING_BY_MONTH_SQL),
+    (jobs.revpar_by_hotel_month, bookings.REVPAR_BY_HOTEL_MONTH_SQL),
 ]
 
 
