@@ -210,6 +210,11 @@ def menu_dish_components(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return menus.menu_dish_components(t.menus, t.platos, t.relaciones)
 
+def menu_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return menus.menu_price_outliers(t.menus, t.restaurantes)
+
+
 def restaurant_menu_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return menus.restaurant_menu_price_stats(t.menus, t.restaurantes)

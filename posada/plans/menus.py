@@ -292,3 +292,32 @@ i AS (SELECT id_plato, unnest({_DUCK_INGREDIENTS}) AS ingrediente FROM platos)
 SELECT o.id_restaurante, count(DISTINCT o.id_plato) AS platos, count(DISTINCT i.ingrediente) AS ingredientes
 FROM o LEFT JOIN i ON o.id_plato = i.id_plato GROUP BY o.id_restaurante
 """
+
+
+def menu_price_outliers(menus: DataFrame, restaurantes: DataFrame) -> DataFrame:
+    """Menus priced outside [q1 - 1.5 IQR, q3 + 1.5 IQR] of their restaurant's menu prices.
+
+    Quartiles are exact with linear interpolation between order statistics
+    (``percentile`` keeps a value-to-count map per restaurant and merges it
+    map-side, so its memory is bounded by the distinct prices of a restaurant).
+    Only menus of existing restaurants with a price count.
+    """
+    priced = (menus.where(F.col("precio").isNotNull())
+              .join(restaurantes.select("id_restaurante"), "id_restaurante", "left_semi"))
+    price = F.col("precio").cast("double")
+    bounds = (priced.groupBy("id_restaurante")
+              .agg(F.percentile(price, F.lit(0.25)).alias("q1"), F.percentile(price, F.lit(0.75)).alias("q3")))
+    spread = F.col("q3") - F.col("q1")
+    return (priced.join(bounds, "id_restaurante")
+            .where((price < F.col("q1") - 1.5 * spread) | (price > F.col("q3") + 1.5 * spread))
+            .select("id_restaurante", "id_menu", "precio", "q1", "q3"))
+
+
+MENU_PRICE_OUTLIERS_SQL = """
+WITH p AS (SELECT m.* FROM menus m JOIN restaurantes r ON m.id_restaurante = r.id_restaurante
+           WHERE m.precio IS NOT NULL),
+q AS (SELECT id_restaurante, quantile_cont(precio::DOUBLE, 0.25) AS q1, quantile_cont(precio::DOUBLE, 0.75) AS q3
+      FROM p GROUP BY id_restaurante)
+SELECT p.id_restaurante, p.id_menu, p.precio, q.q1, q.q3 FROM p JOIN q ON p.id_restaurante = q.id_restaurante
+WHERE p.precio::DOUBLE < q.q1 - 1.5 * (q.q3 - q.q1) OR p.precio::DOUBLE > q.q3 + 1.5 * (q.q3 - q.q1)
+"""

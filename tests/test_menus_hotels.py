@@ -19,6 +19,7 @@ CASES = [
     (jobs.restaurant_allergen_exposure, menus.RESTAURANT_ALLERGEN_EXPOSURE_SQL),
     (jobs.allergen_free_menus, menus.ALLERGEN_FREE_MENUS_SQL),
     (jobs.restaurant_dish_variety, menus.RESTAURANT_DISH_VARIETY_SQL),
+    (jobs.menu_price_outliers, menus.MENU_PRICE_OUTLIERS_SQL),
     (jobs.dangling_references, menus.DANGLING_REFERENCES_SQL),
     (jobs.room_rate_outliers, hotels.ROOM_RATE_OUTLIERS_SQL),
     (jobs.room_category_rate_stats, hotels.ROOM_CATEGORY_RATE_STATS_SQL),
