@@ -301,6 +301,11 @@ def approx_distinct_products_by_store(spark: SparkSession, data_dir: str) -> Dat
     t = _tables(spark, data_dir)
     return messages.approx_distinct_products_by_store(t.mensajes)
 
+def guest_preference_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return messages.guest_preference_changes(t.mensajes)
+
+
 def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return messages.topic_partition_summary(t.mensajes)

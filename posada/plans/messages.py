@@ -188,3 +188,25 @@ def topic_partition_summary(mensajes: DataFrame) -> DataFrame:
                  F.min("offset").alias("primer_offset"), F.max("offset").alias("ultimo_offset"),
                  F.min("_desde").alias("desde"), F.max("_hasta").alias("hasta"),
                  F.sum("_malo").cast("long").alias("malformados")))
+
+
+def guest_preference_changes(mensajes: DataFrame) -> DataFrame:
+    """Changes of dietary preference between consecutive profile records of the same guest.
+
+    Records of the guest topic are decoded, taken once per (partition, offset),
+    and ordered per guest by record time, partition and offset. Every record
+    whose preference differs from the previous record's (compared exactly, NULL
+    included as a value) is a change. One row per (anterior, nueva) with
+    ``cambios``, the number of changes, and ``huespedes``, the guests concerned.
+    The window runs per guest and only looks one record back.
+    """
+    profiles = (_from_topic(mensajes, TOPIC_GUESTS, decode_guests)
+                .where(F.col("id_cliente").isNotNull()))
+    order = Window.partitionBy("id_cliente").orderBy("timestamp", "partition", "offset")
+    steps = profiles.select("id_cliente", F.lag("preferencias_alimenticias").over(order).alias("anterior"),
+                         F.col("preferencias_alimenticias").alias("nueva"),
+                         (F.row_number().over(order) > 1).alias("_tiene_anterior"))
+    changes = steps.where(F.col("_tiene_anterior") & ~F.col("anterior").eqNullSafe(F.col("nueva")))
+    return (changes.groupBy("anterior", "nueva", "id_cliente").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("anterior", "nueva")
+            .agg(F.sum("_n").alias("cambios"), F.count(F.lit(1)).alias("huespedes")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
@@ -163,3 +163,23 @@ def test_topic_partition_summary_matches_python(spark, data_root, folder):
         want.append((topic, part, len(recs), p["rows"] - len(recs), min(recs), max(recs), min(times), max(times),
                      bad))
     assert_same_rows(jobs.topic_partition_summary(spark, data_dir).collect(), want, "summary")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_guest_preference_changes_match_python(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    per_guest = defaultdict(list)
+    for (part, off), r in _records(data_dir, "clientes_stream").items():
+        o = _obj(r["value"]) or {}
+        guest = _long(o.get("id_cliente"))
+        if guest is not None:
+            per_guest[guest].append((r["timestamp"], part, off, _text(o.get("preferencias_alimenticias"))))
+    changes, guests = Counter(), defaultdict(set)
+    for guest, recs in per_guest.items():
+        recs.sort(key=lambda x: x[:3])
+        for before, after in zip(recs, recs[1:]):
+            if before[3] != after[3]:
+                changes[(before[3], after[3])] += 1
+                guests[(before[3], after[3])].add(guest)
+    want = [(a, b, n, len(guests[(a, b)])) for (a, b), n in changes.items()]
+    assert_same_rows(jobs.guest_preference_changes(spark, data_dir).collect(), want, "changes")
