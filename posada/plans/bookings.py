@@ -318,13 +318,16 @@ def approx_distinct_guests_by_restaurant(reservas: DataFrame, lg_config_k: int =
 
 
 def approx_stay_quantiles_by_hotel(reservas: DataFrame, hoteles: DataFrame,
-                                   accuracy: int = 10000) -> DataFrame:
+                                   accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of nights per hotel; ``n`` is exact.
 
     ``percentile_approx`` keeps a mergeable sketch per group whose rank error is
-    at most ``1/accuracy`` of the group size.
+    at most ``1/accuracy`` of the group size (0.1% by default). Bookings are
+    restricted to hotel ids first, so sketches are built for hotels only.
     """
-    stays = _stays(reservas, "id_restaurante").where(F.col("noches").isNotNull())
+    hotel_ids = hoteles.select(F.col("id_hotel").alias("id_restaurante"))
+    stays = (_stays(reservas, "id_restaurante").where(F.col("noches").isNotNull())
+             .join(hotel_ids, "id_restaurante", "left_semi"))
     per_key = (stays.groupBy("id_restaurante")
                .agg(F.count(F.lit(1)).alias("n"),
                     F.percentile_approx("noches", [0.5, 0.9], accuracy).alias("_q")))
