@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(data_dir, name))
     floor = int(spark.conf.get("posada.scan.minPartitions", "0") or 0)
     if not floor and name in WHOLE_TEXT_TABLES:
-        floor = spark.sparkContext.defaultParallelism
+        floor = int(spark.conf.get("spark.default.parallelism", "0") or 0) or spark.sparkContext.defaultParallelism
     if floor and df.rdd.getNumPartitions() < floor:
         df = df.repartition(floor)
     return df
