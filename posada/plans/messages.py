@@ -210,3 +210,17 @@ def guest_preference_changes(mensajes: DataFrame) -> DataFrame:
     return (changes.groupBy("anterior", "nueva", "id_cliente").agg(F.count(F.lit(1)).alias("_n"))
             .groupBy("anterior", "nueva")
             .agg(F.sum("_n").alias("cambios"), F.count(F.lit(1)).alias("huespedes")))
+
+
+#: DuckDB reading of ``topic_partition_summary``.
+TOPIC_PARTITION_SUMMARY_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", count(*) AS entregas, min("timestamp") AS desde,
+                  max("timestamp") AS hasta,
+                  max(CASE WHEN json_valid(try(decode(value)))
+                                AND json_type(try(decode(value))) = 'OBJECT' THEN 0 ELSE 1 END) AS malo
+           FROM mensajes GROUP BY 1, 2, 3)
+SELECT topic, "partition", count(*) AS registros, sum(entregas) - count(*) AS repetidos,
+       min("offset") AS primer_offset, max("offset") AS ultimo_offset, min(desde) AS desde, max(hasta) AS hasta,
+       sum(malo) AS malformados
+FROM r GROUP BY 1, 2
+"""
