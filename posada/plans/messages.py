@@ -217,10 +217,74 @@ TOPIC_PARTITION_SUMMARY_SQL = """
 WITH r AS (SELECT topic, "partition", "offset", count(*) AS entregas, min("timestamp") AS desde,
                   max("timestamp") AS hasta,
                   max(CASE WHEN json_valid(try(decode(value)))
-                                AND json_type(try(decode(value))) = 'OBJECT' THEN 0 ELSE 1 END) AS malo
+                           THEN CASE WHEN json_type(try(decode(value))) = 'OBJECT' THEN 0 ELSE 1 END
+                           ELSE 1 END) AS malo
            FROM mensajes GROUP BY 1, 2, 3)
 SELECT topic, "partition", count(*) AS registros, sum(entregas) - count(*) AS repetidos,
        min("offset") AS primer_offset, max("offset") AS ultimo_offset, min(desde) AS desde, max(hasta) AS hasta,
        sum(malo) AS malformados
 FROM r GROUP BY 1, 2
 """
+
+
+def _duck_field(name: str, kind: str) -> str:
+    text = f"json_extract_string(_j, '$.{name}')"
+    if kind == "text":
+        return f"{text} AS {name}"
+    if kind in ("long", "int"):
+        target = "BIGINT" if kind == "long" else "INTEGER"
+        return (f"(CASE WHEN regexp_full_match({text}, '\\s*[+-]?\\d+\\s*') "
+                f"THEN TRY_CAST(trim({text}) AS {target}) END) AS {name}")
+    if kind == "money":
+        return f"TRY_CAST(trim({text}) AS DECIMAL(10,2)) AS {name}"
+    if kind == "money2":
+        return (f"(CASE WHEN regexp_full_match({text}, '\\s*[+-]?\\d+(\\.\\d{{1,2}})?\\s*') "
+                f"THEN TRY_CAST(trim({text}) AS DECIMAL(10,2)) END) AS {name}")
+    if kind == "flag":
+        return f"(CASE {text} WHEN 'True' THEN true WHEN 'False' THEN false END) AS {name}"
+    raise ValueError(kind)
+
+
+def _duck_topic(topic: str, fields: list[tuple[str, str]]) -> str:
+    """DuckDB relation of the decoded records of ``topic``, each (partition, offset) once."""
+    decoded = ", ".join(_duck_field(n, k) for n, k in fields)
+    return f"""(SELECT DISTINCT "partition", "offset", "timestamp" AS recibido, {decoded} FROM (
+      SELECT *, CASE WHEN json_valid(_raw) THEN CASE WHEN json_type(_raw) = 'OBJECT' THEN _raw END END AS _j FROM (
+        SELECT *, try(decode(value)) AS _raw FROM mensajes WHERE topic = '{topic}')))"""
+
+
+_DUCK_BOOKINGS = _duck_topic(TOPIC_BOOKINGS, [(n, "long" if n in _BOOKING_LONGS else "text")
+                                              for n in BOOKING_FIELDS])
+_DUCK_GUESTS = _duck_topic(TOPIC_GUESTS, [("id_cliente", "long")] + [(n, "text") for n in GUEST_FIELDS[1:]])
+_DUCK_MENUS = _duck_topic(TOPIC_MENUS, [("id_menu", "long"), ("precio", "money2"), ("disponibilidad", "flag"),
+                                        ("id_restaurante", "long"), ("id_plato", "long"), ("nombre", "text"),
+                                        ("ingredientes", "text"), ("alergenos", "text")])
+_DUCK_SALES = f"""(SELECT *, make_timestamp("timestamp" * 1000) AS event_time FROM {_duck_topic(
+    TOPIC_SALES, [("timestamp", "long"), ("store_id", "long"), ("product_id", "text"), ("quantity_sold", "int"),
+                  ("revenue", "money")])})"""
+
+#: DuckDB readings of the topic questions (records decoded as the ingest jobs decode them).
+INGEST_BOOKING_STREAM_SQL = f'SELECT "partition", "offset", {", ".join(BOOKING_FIELDS)} FROM {_DUCK_BOOKINGS}'
+INGEST_GUEST_STREAM_SQL = f'SELECT "partition", "offset", {", ".join(GUEST_FIELDS)} FROM {_DUCK_GUESTS}'
+INGEST_MENU_DISH_STREAM_SQL = f'SELECT "partition", "offset", {", ".join(MENU_DISH_FIELDS)} FROM {_DUCK_MENUS}'
+INGEST_SALES_STREAM_SQL = f"""SELECT "partition", "offset", "timestamp", event_time, store_id, product_id,
+quantity_sold, revenue FROM {_DUCK_SALES}"""
+SALES_BY_STORE_SQL = f"""SELECT store_id, count(*) AS ventas, sum(quantity_sold) AS unidades,
+sum(revenue)::DECIMAL(20,2) AS ingresos, count(DISTINCT product_id) AS productos, min(event_time) AS primera,
+max(event_time) AS ultima FROM {_DUCK_SALES} WHERE store_id IS NOT NULL GROUP BY store_id"""
+TOP_STORES_BY_REVENUE_SQL = f"""SELECT CAST(puesto AS INTEGER) AS puesto, store_id, ingresos FROM (
+  SELECT store_id, ingresos, row_number() OVER (ORDER BY ingresos DESC NULLS LAST, store_id) AS puesto FROM (
+    SELECT store_id, sum(revenue)::DECIMAL(20,2) AS ingresos FROM {_DUCK_SALES}
+    WHERE store_id IS NOT NULL GROUP BY store_id)) WHERE puesto <= 10"""
+LATE_SALES_SQL = f"""SELECT "partition", "offset", store_id, event_time, recibido,
+  (epoch_us(recibido) - "timestamp" * 1000) // 1000000 AS retraso_segundos
+FROM {_DUCK_SALES} WHERE event_time IS NOT NULL AND (epoch_us(recibido) - "timestamp" * 1000) // 1000000 > 600"""
+SALES_PER_STORE_HOUR_SQL = f"""SELECT store_id, date_trunc('hour', event_time) AS hora, count(*) AS ventas,
+  sum(quantity_sold) AS unidades, sum(revenue)::DECIMAL(20,2) AS ingresos
+FROM {_DUCK_SALES} WHERE event_time IS NOT NULL AND store_id IS NOT NULL GROUP BY 1, 2"""
+GUEST_LATEST_PROFILE_SQL = f"""SELECT id_cliente, nombre, direccion, preferencias_alimenticias, recibido AS actualizado
+FROM (SELECT *, row_number() OVER (PARTITION BY id_cliente ORDER BY recibido DESC, "partition" DESC, "offset" DESC) AS rn
+      FROM {_DUCK_GUESTS} WHERE id_cliente IS NOT NULL) WHERE rn = 1"""
+UPSERT_BOOKING_STREAM_SQL = f"""SELECT {", ".join(BOOKING_FIELDS)}, "partition", "offset"
+FROM (SELECT *, row_number() OVER (PARTITION BY id_reserva ORDER BY recibido DESC, "partition" DESC, "offset" DESC) AS rn
+      FROM {_DUCK_BOOKINGS} WHERE id_reserva IS NOT NULL) WHERE rn = 1"""

@@ -18,6 +18,9 @@ from tests.oracle import assert_same_rows, check_against_sql
 SQL_CASES = [
     (jobs.message_replays, messages.MESSAGE_REPLAYS_SQL),
     (jobs.topic_partition_summary, messages.TOPIC_PARTITION_SUMMARY_SQL),
+    (jobs.sales_by_store, messages.SALES_BY_STORE_SQL),
+    (jobs.top_stores_by_revenue, messages.TOP_STORES_BY_REVENUE_SQL),
+    (jobs.late_sales, messages.LATE_SALES_SQL),
     (jobs.invalid_position_reports, positions.INVALID_POSITION_REPORTS_SQL),
     (jobs.position_reports_by_hour, positions.POSITION_REPORTS_BY_HOUR_SQL),
     (jobs.vehicle_last_position, positions.VEHICLE_LAST_POSITION_SQL),

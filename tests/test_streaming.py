@@ -266,3 +266,21 @@ def test_hourly_sales_updated_across_batches_equal_batch_result(spark, data_root
     run()
     assert_same_rows(state.hourly_sales_table(spark, f"{root}/ventas").collect(),
                      jobs.sales_per_store_hour(spark, data_dir).collect(), "two deliveries")
+
+
+STREAM_SQL_CASES = [
+    (jobs.ingest_booking_stream, messages.INGEST_BOOKING_STREAM_SQL),
+    (jobs.ingest_guest_stream, messages.INGEST_GUEST_STREAM_SQL),
+    (jobs.ingest_menu_dish_stream, messages.INGEST_MENU_DISH_STREAM_SQL),
+    (jobs.ingest_sales_stream, messages.INGEST_SALES_STREAM_SQL),
+    (jobs.sales_per_store_hour, messages.SALES_PER_STORE_HOUR_SQL),
+    (jobs.guest_latest_profile, messages.GUEST_LATEST_PROFILE_SQL),
+    (jobs.upsert_booking_stream, messages.UPSERT_BOOKING_STREAM_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_SQL_CASES, ids=[c[0].__name__ for c in STREAM_SQL_CASES])
+def test_streams_match_reference_sql(spark, data_root, job, sql):
+    from tests.oracle import check_against_sql
+    data_dir = f"{data_root}/odd"
+    check_against_sql(job(spark, data_dir), sql, data_dir, job.__name__)
