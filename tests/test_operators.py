@@ -117,3 +117,18 @@ def test_command_line_lists_every_job(spark):
     assert "peak_booking_months" in names and "business_report" in names
     assert all(not n.startswith("_") for n in names)
     assert set(names) <= set(dir(jobs))
+
+
+def test_components_of_a_shuffled_chain_take_few_rounds(spark, monkeypatch):
+    import random
+
+    from posada.operators import graph
+
+    rounds = []
+    monkeypatch.setattr(graph, "_checksum", lambda edges, f=graph._checksum: rounds.append(f(edges)) or rounds[-1])
+    names = list(range(1, 1001))
+    random.Random(3).shuffle(names)
+    edges = spark.createDataFrame([*zip(names, names[1:]), (2000, 2001), (2001, 2000), (2002, 2002)], "a long, b long")
+    found = {r["vertex"]: r["component"] for r in graph.connected_components(edges, "a", "b").collect()}
+    assert found == {**dict.fromkeys(range(2, 1001), 1), 2001: 2000}
+    assert len(rounds) <= 16
