@@ -1,10 +1,10 @@
-"""Exact Jaccard self-join of the documents' word n-gram sets.
+"""Jaccard self-join of the documents' word n-gram sets.
 
-Candidates come from an index of set blocks: the hash range is cut into more blocks than two
-similar sets can differ in, so such sets agree on a whole block, and all other blocks are
-skipped. Texts that only share a passage hardly ever agree on one. Candidates that hang together
-are then compared by exact intersection size. There, the answers of a set are derived from those
-of the set before it, touching only the n-grams in which the two differ.
+Candidates come from an index of bands of minimum hashes: two sets of the least similarity miss
+each other in all bands with a chance under 10^-7, and texts that only share a passage hardly
+ever meet. Candidates that hang together are then compared by exact intersection size. There,
+the answers of a set are derived from those of the set before it, touching only the n-grams in
+which the two differ, and sets that can only be reached through known links are skipped.
 
 Sets and n-grams are known by 64-bit hashes; two different ones are mixed up with a chance of
 2^-64 a pair.
@@ -12,6 +12,7 @@ Sets and n-grams are known by 64-bit hashes; two different ones are mixed up wit
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,8 @@ from posada.sources.staging import staged
 
 #: Sets compared in one task at a time; larger groups are cut into parts and every two parts meet.
 GROUP_SETS = 512
+#: Minimum hashes in a band, and the greatest chance that two sets of the least similarity share no band.
+ROWS, MISSED = 5, 1e-7
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -47,47 +50,24 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield np.empty(0, np.uint64)
 
 
-class BlockIndex:
-    """Block signatures of sets for a least similarity of ``percent``.
-
-    Sizes fall into ranges that double. Two sets meet in their common range, or in the one
-    around the border between theirs. If they are similar, at most ``differ`` of its blocks
-    differ, so with ``differ + 1 + spare`` blocks they agree on more than ``spare``. A set with
-    more empty blocks than ``spare`` also signs its empty blocks; so one common signature is certain.
-    """
+class BandIndex:
+    """Signatures of sets: one hash for every band of ROWS minimum hashes."""
 
     def __init__(self, percent: int):
-        self.percent = percent
-        self.smallest = -(-percent // (100 - percent))  # smaller sets are similar to equal ones only
-
-    def ranges(self, size: int) -> Iterator[tuple[int, int, int]]:
-        """(number, blocks, spare) of every range for sets of this size."""
-        if size < self.smallest:
-            return
-        k = (size // self.smallest).bit_length() - 1
-        low, high = self.smallest << k, self.smallest << (k + 1)
-        yield 2 * k, *self.blocks(2 * (high - 1))
-        for number, border in ((2 * k - 1, low), (2 * k + 1, high)):
-            largest = (border - 1) * 100 // self.percent
-            if border > self.smallest and border * self.percent <= size * 100 and size <= largest:
-                yield number, *self.blocks(border - 1 + largest)
-
-    def blocks(self, sizes: int) -> tuple[int, int]:
-        """Blocks and spare for two sets of these sizes together."""
-        differ = (100 - self.percent) * sizes // (100 + self.percent)
-        spare = 1 + differ // 50
-        return differ + 1 + spare, spare
+        self.bands = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** ROWS))
+        draw = np.random.default_rng(17)
+        self.flips = draw.integers(0, 2**32, self.bands * ROWS, dtype=np.uint32)
+        self.factors = draw.integers(0, 2**32, self.bands * ROWS, dtype=np.uint32) | np.uint32(1)
 
     def signatures(self, shingles: np.ndarray) -> np.ndarray:
-        found = [np.empty(0, np.uint64)]
-        for number, blocks, spare in self.ranges(len(shingles)):
-            block = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)  # rises with the hash
-            starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
-            place = np.uint64((number + 1) << 40)
-            found.append(mixed(np.add.reduceat(mixed(shingles), starts) + mixed(block[starts] + place)))
-            if blocks - len(starts) > spare:
-                found.append(mixed(mixed(np.setdiff1d(np.arange(blocks, dtype=np.uint64), block[starts]) + place)))
-        return np.concatenate(found)
+        if not len(shingles):
+            return np.empty(0, np.uint64)
+        short = (shingles >> np.uint64(32)).astype(np.uint32)
+        least = np.full(len(self.flips), 2**32 - 1, np.uint32)
+        for part in np.split(short, range(1000, len(short), 1000)):  # bounded memory for long texts
+            np.minimum(least, ((part[:, None] ^ self.flips) * self.factors).min(axis=0), out=least)
+        rows = least.reshape(self.bands, ROWS).astype(np.uint64)
+        return mixed((rows * powers(ROWS + 1)[1:]).sum(axis=1, dtype=np.uint64) + np.arange(self.bands, dtype=np.uint64))
 
 
 def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -145,7 +125,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     words, null or empty, are linked with nothing and name themselves. Null ids count only where a
     component has no other. Equal rows share a component; other columns are ignored.
     """
-    index = BlockIndex(percent)
+    index = BandIndex(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signed = set()

@@ -58,7 +58,7 @@ def test_components_match_all_pairs(spark, monkeypatch, words, percent, group):
 def test_similar_sets_always_share_a_signature():
     rng = np.random.default_rng(2)
     for percent in (80, 85):
-        index = set_join.BlockIndex(percent)
+        index = set_join.BandIndex(percent)
         for size in [*range(1, 60), 95, 96, 190, 400, 1500] * 6:
             a = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
             lost = int(rng.integers(0, size * (100 - percent) // 100 + 1))
