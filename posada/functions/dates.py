@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A booking date is valid only when written exactly as ``yyyy-MM-dd``.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c) -> Column:

@@ -32,10 +32,16 @@ def value_text(value) -> Column:
 
 
 def is_json_object(text) -> Column:
-    """True when ``text`` holds exactly one JSON object (NULL input gives False)."""
+    """True when ``text`` holds exactly one JSON object (NULL input gives False).
+
+    The parser stops after the first value, so the text is parsed as the first element of a list
+    that ends in 0: anything behind the object would stand where that 0 has to be. Single
+    quotes, raw control characters and repeated keys aren't accepted.
+    """
     t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    return F.coalesce(t.startswith("{") & t.endswith("}") & F.json_object_keys(t).isNotNull(),
-                      F.lit(False))
+    listed = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
+    second, third = F.try_variant_get(listed, "$[1]", "int"), F.try_variant_get(listed, "$[2]", "string")
+    return F.coalesce(t.startswith("{") & t.endswith("}") & (second == 0) & third.isNull(), F.lit(False))
 
 
 def json_fields(value, names: list[str]) -> Column:

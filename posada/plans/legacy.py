@@ -25,7 +25,7 @@ BOOKING_EXPORT = T.StructType([
 def text_lines(texts: DataFrame, column: str = "text") -> DataFrame:
     """Split texts into lines at LF; a final LF adds no line. Keeps the other columns."""
     kept = [c for c in texts.columns if c != column]
-    body = F.regexp_replace(F.col(column), r"\n$", "")
+    body = F.regexp_replace(F.col(column), r"\n\z", "")
     return texts.where(F.col(column).isNotNull()).select(*kept, F.explode(F.split(body, "\n", -1)).alias("value"))
 
 

@@ -39,7 +39,7 @@ LABELS = [
 
 OUTPUT_COLUMNS = ["archivo", "bloque", "id_reserva", *[c for _, c, _ in LABELS], "rechazada"]
 
-_INTEGER = r"^[+-]?\d+$"
+_INTEGER = r"\A[+-]?\d+\z"
 _BLOCK_START = r"\n[ \t]*(?=\* Reserva)"
 _STARTS_WITH_HEADER = r"^[ \t]*\* Reserva"
 

@@ -9,28 +9,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-#: Tables whose rows are whole texts: parsing one row is much more work than
-#: moving it, so a scan with fewer splits than cores is spread before parsing.
-WHOLE_TEXT_TABLES = {"reserva_textos", "documents"}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table; Catalyst prunes columns and pushes filters into the scan.
 
-    A large table scans as many splits as it has row groups, which keeps every
-    core busy. A small table stored as one row group scans as a single split.
-    For whole-text tables such a scan is spread round-robin over the default
-    parallelism (a shuffle of a few rows that each carry a long text); for
-    narrow tables the extra shuffle would cost more than it saves.
-    ``posada.scan.minPartitions`` sets the floor for every table instead.
+    Files are split by ``spark.sql.files.maxPartitionBytes`` and their row groups.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
-    floor = int(spark.conf.get("posada.scan.minPartitions", "0") or 0)
-    if not floor and name in WHOLE_TEXT_TABLES:
-        floor = int(spark.conf.get("spark.default.parallelism", "0") or 0) or spark.sparkContext.defaultParallelism
-    if floor and df.rdd.getNumPartitions() < floor:
-        df = df.repartition(floor)
-    return df
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 class Tables:
