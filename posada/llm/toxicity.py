@@ -27,6 +27,8 @@ PRIOR_TEXTS = 20.0
 DRIFT = 1.0
 #: Least evidence of a passage: ordinary texts of the same length have one so high in 1 of 20 cases.
 SIGNIFICANT = 3.0
+#: Evidence is kept between this and its opposite.
+LEAST_EVIDENCE = -20.0
 #: Texts that a token must occur in to be known.
 LEAST_TEXTS = 4
 #: About so many labelled documents of each class train the model.
@@ -89,9 +91,12 @@ def best_score(scores: np.ndarray) -> float:
 
 def evidence(scores: np.ndarray, model: Model) -> tuple[float, list[tuple[int, int, float]]]:
     """Evidence of the whole text, and every passage beyond what chance gives a text of this length."""
-    chance = model.log_k + np.log(max(len(scores), 1))
-    best = model.scale * best_score(scores) - chance
-    if best <= SIGNIFICANT or not len(scores):
+    highest = best_score(scores)
+    if highest <= 0:  # no token speaks for toxicity
+        return LEAST_EVIDENCE, []
+    chance = model.log_k + np.log(len(scores))
+    best = model.scale * highest - chance
+    if best <= SIGNIFICANT:
         return best, []
     beyond = [(first, last, model.scale * score - chance) for first, last, score in segments(scores)]
     beyond = [passage for passage in beyond if passage[2] > SIGNIFICANT]
@@ -158,7 +163,7 @@ def calibrated(model: Model, best: np.ndarray, words: np.ndarray, toxic: np.ndar
         rest = best[ordinary] - log_words[ordinary] / model.scale
         model.scale = float(np.clip(np.pi / np.sqrt(6) / max(rest.std(), 1e-6), 0.05, 20))
     model.log_k = float(model.scale * rest.mean() - np.euler_gamma)
-    x = np.stack([np.clip(model.scale * best - log_words - model.log_k, -20, 20), np.ones(len(best))])
+    x = np.stack([np.clip(model.scale * best - log_words - model.log_k, LEAST_EVIDENCE, -LEAST_EVIDENCE), np.ones(len(best))])
     weights = np.zeros(2)
     for _ in range(50):  # Newton steps with a slight pull to zero
         p = 1 / (1 + np.exp(-weights @ x))
@@ -180,7 +185,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
         model = shared.value
         for batch in batches:
             found = [evidence(scores, model) for scores in scored_texts(batch.column(1), model)]
-            total = np.clip(np.array([x for x, _ in found]), -20, 20)
+            total = np.clip(np.array([x for x, _ in found]), LEAST_EVIDENCE, -LEAST_EVIDENCE)
             passages = [[{"first_word": a, "last_word": b, "evidence": x} for a, b, x in beyond] for _, beyond in found]
             kind = pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("evidence", pa.float64())]))
             yield pa.record_batch({"doc_id": batch.column(0), "score": 1 / (1 + np.exp(-model.slope * total - model.offset)),
