@@ -16,7 +16,6 @@ from posada.plans import (bookings, business, hotels, legacy, menus, messages, p
 from posada.session import run_folder, use_utc
 from posada.sources import booking_text, topics
 from posada.sources.files import scan_csv_typed, sink_text_counts
-from posada.sources.lake import current_snapshot
 from posada.sources.tables import Tables
 from posada.streaming import ingest, state
 from posada.streaming import word_count as word_counts
@@ -498,7 +497,7 @@ def guest_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "guest_profiles")
     ingest.run_to_completion([state.keep_latest(spark, _topic_folder(data_dir), schemas.TOPIC_GUESTS,
                                                 f"{root}/clientes", f"{root}/_checkpoint")])
-    return (current_snapshot(spark, f"{root}/clientes", state.GUEST_STATE)
+    return (state.latest_records(spark, f"{root}/clientes", schemas.TOPIC_GUESTS)
             .select("id_cliente", "nombre", "direccion", "preferencias_alimenticias", "actualizado"))
 
 
@@ -508,7 +507,7 @@ def upsert_booking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "booking_upserts")
     ingest.run_to_completion([state.keep_latest(spark, _topic_folder(data_dir), schemas.TOPIC_BOOKINGS,
                                                 f"{root}/reservas", f"{root}/_checkpoint")])
-    return current_snapshot(spark, f"{root}/reservas", state.BOOKING_STATE).drop("actualizado")
+    return state.latest_records(spark, f"{root}/reservas", schemas.TOPIC_BOOKINGS).drop("actualizado")
 
 
 def sales_per_store_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from posada.operators.quality import DUPLICATE_KEY, NULL_KEY, TOO_LONG
 from posada.plans import business
 from posada.plans.positions import clean_position_reports
 from posada.sources.files import scan_csv_header, scan_csv_typed, scan_json_lines, sink_csv, sink_json
-from posada.sources.lake import upsert_by_key
+from posada.sources.lake import append_versions, latest_by_key, read_log
 
 #: Text limits of the warehouse tables, in characters.
 WAREHOUSE_LIMITS = {
@@ -36,6 +36,8 @@ STAFF_LIMITS = {
     "empleados": {"nombre": 255},
     "hoteles": {"nombre_hotel": 255, "direccion_hotel": 255},
 }
+#: When a row of a warehouse table was loaded.
+LOADED_AT = T.StructField("cargado_en", T.TimestampType())
 HOTEL_COLUMNS = ["id_hotel", "nombre_hotel", "direccion_hotel"]
 
 
@@ -65,13 +67,13 @@ def land_bookings_partitioned(reservas: DataFrame, target: str,
                               max_records_per_file: int = 1_000_000) -> DataFrame:
     """Replace ``target`` with the distinct bookings, one folder per arrival year and month.
 
-    Bookings without a valid arrival land in the NULL partition. Each task
-    writes its rows sorted by partition, so it keeps one file open at a time.
+    Bookings without a valid arrival land in the NULL partition. Months are gathered before the
+    write, a large one over several tasks, so the number of files follows from the data.
     """
     arrival = valid_date("fecha_llegada")
     landed = (reservas.distinct()
               .withColumns({"anio": F.year(arrival), "mes": F.month(arrival)})
-              .sortWithinPartitions("anio", "mes"))
+              .hint("rebalance", "anio", "mes").sortWithinPartitions("anio", "mes"))
     (landed.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("anio", "mes").parquet(target))
     schema = T.StructType([*schemas.RESERVAS.fields, T.StructField("anio", T.IntegerType()),
@@ -99,14 +101,20 @@ def _load_tables(spark: SparkSession, inputs: dict[str, DataFrame], limits: dict
         checked = _stage_checks(df, key, limits[name], f"{warehouse}/_staging/{name}/carga={load}")
         (checked.where(F.col("motivo").isNotNull())
          .write.parquet(f"{warehouse}/_rechazadas/{name}/carga={load}"))
-        upsert_by_key(spark, f"{warehouse}/{name}", checked.where(F.col("motivo").isNull()),
-                      key, table_schemas[name])
+        append_versions(checked.where(F.col("motivo").isNull()).withColumn(LOADED_AT.name, F.current_timestamp()),
+                        f"{warehouse}/{name}", T.StructType([*table_schemas[name].fields, LOADED_AT]))
         counts.append(checked.agg(F.lit(name).alias("tabla"),
                                   F.count(F.when(F.col("motivo").isNull(), True)).alias("filas_cargadas"),
                                   F.count("motivo").alias("filas_rechazadas")))
     return reduce(DataFrame.unionByName, counts)
 
 
+def warehouse_table(spark: SparkSession, warehouse: str, name: str, schema: T.StructType) -> DataFrame:
+    """The loaded table ``name``: for each key the row of the last load that brought it."""
+    versions = read_log(spark, f"{warehouse}/{name}", T.StructType([*schema.fields, LOADED_AT]))
+    return latest_by_key(versions, [schemas.KEYS[name]], [LOADED_AT.name]).drop(LOADED_AT.name)
+
+
 def load_warehouse(clientes: DataFrame, platos: DataFrame, menus: DataFrame, reservas: DataFrame,
                    warehouse: str) -> DataFrame:
     """Validate and upsert guests, dishes, menus and bookings; return loaded and rejected counts."""

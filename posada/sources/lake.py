@@ -1,10 +1,8 @@
-"""Lake tables kept as versioned Parquet snapshots, for loads that upsert by key.
+"""Lake tables kept as a log of row versions, for loads that upsert by key.
 
-A table folder holds one sub-folder per version (``version=<n>``). A load
-reads the newest version, replaces the rows whose key it brings, and appends
-the result as the next version, so a reader never sees a half-written table
-and a rerun with the same rows leaves one row per key. Older versions stay
-as history until a retention job removes them.
+A load only appends its rows; a reader keeps the greatest version of each key. So the cost of a
+load follows from what it brings, not from the size of the table, an empty load changes nothing,
+and a load that broke off leaves rows that running it again repeats or completes.
 """
 
 from __future__ import annotations
@@ -14,74 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VERSION = "version"
 
-
-def _read_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    full = T.StructType([*schema.fields, T.StructField(VERSION, T.LongType())])
+def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All row versions of the table at ``root``; no rows if nothing was ever loaded."""
     try:
-        return spark.read.schema(full).parquet(root)
-    except AnalysisException:
-        return None
-
-
-def _newest(versions: DataFrame) -> int:
-    """Number of the newest version (one value, read from the partition column)."""
-    return versions.agg(F.max(VERSION)).first()[0]
-
-
-def current_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    """Rows of the newest version, or ``None`` if the table does not exist yet."""
-    versions = _read_versions(spark, root, schema)
-    if versions is None:
-        return None
-    return versions.where(F.col(VERSION) == _newest(versions)).drop(VERSION)
-
-
-def upsert_by_key(spark: SparkSession, root: str, updates: DataFrame, key: str | list[str],
-                  schema: T.StructType) -> None:
-    """Write ``updates`` into the table at ``root``, replacing rows with the same key.
+        return spark.read.schema(schema).parquet(root)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    ``key`` is a column name or a list of them. The table is created with
-    ``schema`` if absent. ``updates`` must hold one row per key.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    typed = updates.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    versions = _read_versions(spark, root, schema)
-    if versions is None:
-        merged, next_version = typed, F.lit(1).cast("long")
-    else:
-        latest = _newest(versions)
-        current = versions.where(F.col(VERSION) == latest).drop(VERSION)
-        merged = current.join(typed.select(*keys), keys, "left_anti").unionByName(typed)
-        next_version = F.lit(latest + 1).cast("long")
-    merged.withColumn(VERSION, next_version).write.mode("append").partitionBy(VERSION).parquet(root)
 
+def append_versions(rows: DataFrame, root: str, schema: T.StructType) -> None:
+    """Append ``rows``, cast to ``schema``, to the table at ``root``."""
+    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    typed.write.mode("append").parquet(root)
 
-def merge_latest(spark: SparkSession, root: str, updates: DataFrame, key: str, order: list[str],
-                 schema: T.StructType) -> DataFrame:
-    """Keep, per key, the row with the greatest ``order`` among the table and ``updates``.
 
-    Only keys present in ``updates`` can change: the table's other rows pass
-    through an anti-join on the update keys, and only the touched keys are
-    aggregated, so the table itself is never shuffled. Merging the same
-    updates twice gives the same table, so a micro-batch replayed after a
-    failure changes nothing. Returns the new snapshot.
-    """
-    columns = schema.fieldNames()
-    typed = updates.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    best = F.max_by(F.struct(*columns), F.struct(*order))
-    versions = _read_versions(spark, root, schema)
-    if versions is None:
-        merged, next_version = typed.groupBy(key).agg(best.alias("_row")).select("_row.*"), 1
-    else:
-        latest = _newest(versions)
-        current = versions.where(F.col(VERSION) == latest).drop(VERSION)
-        keys = typed.select(key).distinct()
-        touched = (current.join(keys, key, "left_semi").unionByName(typed)
-                   .groupBy(key).agg(best.alias("_row")).select("_row.*"))
-        merged = current.join(keys, key, "left_anti").unionByName(touched)
-        next_version = latest + 1
-    merged.withColumn(VERSION, F.lit(next_version).cast("long")).write.mode("append").partitionBy(
-        VERSION).parquet(root)
-    return spark.read.schema(schema).parquet(f"{root}/{VERSION}={next_version}")
+def latest_by_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The row with the greatest ``order`` of each combination of ``keys``."""
+    best = F.max_by(F.struct(*rows.columns), F.struct(*order)).alias("_row")
+    return rows.groupBy(*keys).agg(best).select("_row.*")

@@ -102,9 +102,8 @@ def test_load_warehouse_counts_and_upsert(spark, data_root, folder):
         want = _expected_load(rows, 0, pipelines.WAREHOUSE_LIMITS[name], df.columns)
         assert got[name] == want, name
     pipelines.load_warehouse(t["clientes"], t["platos"], t["menus"], t["reservas"], warehouse).collect()
-    from posada.sources.lake import current_snapshot
     for name in t:
-        table = current_snapshot(spark, f"{warehouse}/{name}", schemas.TABLES[name])
+        table = pipelines.warehouse_table(spark, warehouse, name, schemas.TABLES[name])
         key = schemas.KEYS[name]
         assert table.count() == table.select(key).distinct().count() == got[name][0]
 
@@ -275,3 +274,25 @@ def test_object_store_reader_passes_endpoint_settings(spark):
     parquet_path = f"{run_folder(spark, 'test-store')}/p"
     df.write.parquet(parquet_path)
     assert scan_object_store(spark, parquet_path, "parquet", endpoint="http://store.invalid:4566").count() == 2
+
+
+def test_warehouse_load_after_one_that_loaded_nothing_and_one_that_broke_off(spark):
+    # Made-up rows; only the dishes change between the loads.
+    def load(dishes):
+        empty = {n: spark.createDataFrame([], schemas.TABLES[n]) for n in ("clientes", "menus", "reservas")}
+        platos = spark.createDataFrame(dishes, schemas.PLATOS)
+        counts = pipelines.load_warehouse(empty["clientes"], platos, empty["menus"], empty["reservas"], warehouse)
+        return {r.tabla: (r.filas_cargadas, r.filas_rechazadas) for r in counts.collect()}["platos"]
+
+    def loaded():
+        table = pipelines.warehouse_table(spark, warehouse, "platos", schemas.PLATOS)
+        return sorted((r.id_plato, r.nombre) for r in table.collect())
+
+    warehouse = run_folder(spark, "test-warehouse")
+    assert load([(None, "Sopa", "agua", None)]) == (0, 1) and loaded() == []
+    assert load([(1, "Sopa", "agua", None), (2, "Pan", "trigo", "gluten")]) == (2, 0)
+    # What a load leaves that broke off after its first row.
+    (spark.createDataFrame([(1, "Sopa fría", "agua", None)], schemas.PLATOS)
+     .withColumn(pipelines.LOADED_AT.name, F.current_timestamp()).write.mode("append").parquet(f"{warehouse}/platos"))
+    assert load([(1, "Sopa fría", "agua", None), (3, "Flan", "huevo", None)]) == (2, 0)
+    assert loaded() == [(1, "Sopa fría"), (2, "Pan"), (3, "Flan")]

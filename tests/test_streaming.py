@@ -164,14 +164,13 @@ def test_booking_text_to_topic_to_lake(spark, data_root):
 
 
 def test_upsert_table_unchanged_by_restart(spark, data_root):
-    from posada.sources.lake import current_snapshot
     source = ingest.TopicSource(folder=f"{data_root}/sf0.001", file_glob="mensajes.parquet")
     root = run_folder(spark, "test-upsert")
 
     def run():
         ingest.run_to_completion([state.keep_latest(spark, source, schemas.TOPIC_BOOKINGS, f"{root}/reservas",
                                                     f"{root}/_checkpoint")])
-        return current_snapshot(spark, f"{root}/reservas", state.BOOKING_STATE).collect()
+        return state.latest_records(spark, f"{root}/reservas", schemas.TOPIC_BOOKINGS).collect()
 
     first = run()
     assert_same_rows(run(), first, "restart")
@@ -204,12 +203,12 @@ def test_stream_word_count_matches_reference_sql(spark, data_root):
     check_against_sql(jobs.stream_word_count(spark, data_dir), legacy.STREAM_WORD_COUNT_SQL, data_dir, "stream")
 
 
-def test_merge_latest_ignores_arrival_order(spark):
+def test_latest_version_does_not_depend_on_arrival_order(spark):
     import datetime as dt
 
     from pyspark.sql import types as T
 
-    from posada.sources.lake import merge_latest
+    from posada.sources.lake import append_versions, latest_by_key, read_log
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType()),
                            T.StructField("actualizado", T.TimestampType()), T.StructField("partition", T.IntegerType()),
                            T.StructField("offset", T.LongType())])
@@ -219,14 +218,13 @@ def test_merge_latest_ignores_arrival_order(spark):
     older = [(1, "a", t, 0, 1), (2, "y", t, 1, 3), (3, "z", t, 0, 2)]
     root = f"{run_folder(spark, 'test-merge')}/tabla"
     order = ["actualizado", "partition", "offset"]
-    merge_latest(spark, root, spark.createDataFrame(newer, schema), "k", order, schema)
-    merge_latest(spark, root, spark.createDataFrame(older, schema), "k", order, schema)
-    final = merge_latest(spark, root, spark.createDataFrame(newer, schema), "k", order, schema)
+    for rows in (newer, older, newer):
+        append_versions(spark.createDataFrame(rows, schema), root, schema)
+    final = latest_by_key(read_log(spark, root, schema), ["k"], order)
     assert sorted((r.k, r.v) for r in final.collect()) == [(1, "b"), (2, "x"), (3, "z")]
 
 
 def test_guest_table_with_late_second_batch_equals_batch_result(spark, data_root):
-    from posada.sources.lake import current_snapshot
     data_dir = f"{data_root}/odd"
     records = _mensajes(spark, data_dir)
     cut = records.approxQuantile("offset", [0.5], 0.0)[0]
@@ -243,7 +241,7 @@ def test_guest_table_with_late_second_batch_equals_batch_result(spark, data_root
     run()
     records.where(F.col("offset") <= cut).coalesce(1).write.mode("append").parquet(source_dir)
     run()
-    got = current_snapshot(spark, f"{root}/clientes", state.GUEST_STATE).select(
+    got = state.latest_records(spark, f"{root}/clientes", schemas.TOPIC_GUESTS).select(
         "id_cliente", "nombre", "direccion", "preferencias_alimenticias", "actualizado")
     assert_same_rows(got.collect(), jobs.guest_latest_profile(spark, data_dir).collect(), "two batches")
 
@@ -284,3 +282,55 @@ def test_streams_match_reference_sql(spark, data_root, job, sql):
     from tests.oracle import check_against_sql
     data_dir = f"{data_root}/odd"
     check_against_sql(job(spark, data_dir), sql, data_dir, job.__name__)
+
+
+def _publish(spark, folder, topic, records):
+    """Append made-up (partition, offset, JSON value) records to a topic folder."""
+    rows = [(topic, p, o, v) for p, o, v in records]
+    (spark.createDataFrame(rows, "topic string, partition int, offset long, text string")
+     .select("topic", "partition", "offset", F.lit("2024-03-01 00:00:00").cast("timestamp").alias("timestamp"),
+             F.lit(None).cast("binary").alias("key"), F.col("text").cast("binary").alias("value"))
+     .coalesce(1).write.mode("append").parquet(folder))
+
+
+def test_sales_count_in_their_hour_however_late(spark):
+    folder, root = run_folder(spark, "test-topic"), run_folder(spark, "test-late")
+    hour = 1_709_251_200_000  # 2024-03-01 00:00 UTC
+
+    def sale(millis):
+        return f'{{"timestamp": {millis}, "store_id": 1, "product_id": "p", "quantity_sold": 2, "revenue": 1.5}}'
+
+    def run():
+        ingest.run_to_completion([state.hourly_sales(spark, ingest.TopicSource(folder=folder), f"{root}/t", f"{root}/ck")])
+        return sorted((int(r.hora.timestamp() * 1000), r.ventas, r.unidades, float(r.ingresos))
+                      for r in state.hourly_sales_table(spark, f"{root}/t").collect())
+
+    weeks, years = 21 * 86_400_000, 5 * 365 * 86_400_000
+    _publish(spark, folder, schemas.TOPIC_GUESTS, [(0, 0, "{}")])
+    assert run() == []  # a first batch without sales
+    _publish(spark, folder, schemas.TOPIC_SALES, [(0, 1, sale(hour)), (0, 2, sale(hour + years))])
+    assert run() == [(hour, 1, 2, 1.5), (hour + years, 1, 2, 1.5)]
+    late = [(0, 3, sale(hour - weeks)), (0, 4, sale(hour + 5)), (0, 1, sale(hour))]  # the last one is a replay
+    _publish(spark, folder, schemas.TOPIC_SALES, late)
+    want = [(hour - weeks, 1, 2, 1.5), (hour, 2, 4, 3.0), (hour + years, 1, 2, 1.5)]
+    assert run() == want
+    assert run() == want
+
+
+def test_keyed_tables_accept_a_first_batch_without_their_topic(spark):
+    folder, root = run_folder(spark, "test-topic"), run_folder(spark, "test-empty")
+
+    def run():
+        source = ingest.TopicSource(folder=folder)
+        ingest.run_to_completion([
+            state.keep_latest(spark, source, schemas.TOPIC_GUESTS, f"{root}/clientes", f"{root}/ck1"),
+            state.booking_monthly_counts(spark, source, f"{root}/reservas", f"{root}/meses", f"{root}/ck2")])
+        months = spark.read.schema(state.MONTH_COUNTS).parquet(f"{root}/meses")
+        return (state.latest_records(spark, f"{root}/clientes", schemas.TOPIC_GUESTS).select("id_cliente", "nombre").collect(),
+                [(str(r.mes), r.numero_reservas) for r in months.collect()])
+
+    _publish(spark, folder, schemas.TOPIC_SALES, [(0, 0, "{}")])
+    assert run() == ([], [])
+    _publish(spark, folder, schemas.TOPIC_GUESTS, [(0, 1, '{"id_cliente": 7, "nombre": "Ana"}')])
+    _publish(spark, folder, schemas.TOPIC_BOOKINGS, [(0, 1, '{"id_reserva": 3, "fecha_llegada": "2024-05-09"}')])
+    assert run() == ([(7, "Ana")], [("2024-05-01", 1)])
