@@ -62,8 +62,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document with its toxic passages, learnt from four fifths of the labels."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    scored = toxicity.score_toxicity(docs, toxicity.train(docs.select("doc_id", "text").join(known, "doc_id")))
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels.where(~held_out(F.col("doc_id")))))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
 

@@ -103,11 +103,12 @@ def evidence(scores: np.ndarray, model: Model) -> tuple[float, list[tuple[int, i
     return sum(passage[2] for passage in beyond), beyond
 
 
-def train(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Model:
-    """Learn from ``doc_id, text, toxic`` rows, toxic being 0 or 1; other rows are left out.
+def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Model:
+    """Learn from the texts of ``docs`` whose ``doc_id`` is labelled 0 or 1 in ``labels.toxic``.
 
-    At most about ``per_class`` documents of each class are read. Four fifths of them give the
-    log-odds, the rest fit the extreme-value distribution and the probability.
+    Labels are sampled before any text is looked up: about ``per_class`` of each class at most,
+    so they are sent to the texts and no text is shuffled but theirs. Four fifths of them give
+    the log-odds, the rest fit the extreme-value distribution and the probability.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,9 +124,10 @@ def train(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Model:
                                            "toxic": np.bincount(which, of).astype(np.int64)})
                 row += len(offsets) - 1
 
-    rows = labelled.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("text").cast("string").alias("text"),
-                                                            F.col("toxic").cast("long").alias("toxic"))
-    sample = staged(bounded_sample(rows, "toxic", per_class).dropDuplicates(["text"]))
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("long").alias("toxic")).distinct()
+    chosen = F.broadcast(bounded_sample(known, "toxic", per_class))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    sample = staged(texts.join(chosen, "doc_id").dropDuplicates(["text"]))
     fitting = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(5)) == 0
     sizes = {r["toxic"]: r["count"] for r in sample.where(~fitting).groupBy("toxic").count().collect()}
     counts = (sample.where(~fitting).select("text", "toxic").mapInArrow(count, "token long, n long, toxic long")
