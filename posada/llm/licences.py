@@ -1,8 +1,8 @@
 """Find licence notices in whole texts with a positional index of rare licence words.
 
 Everything is built-in Spark SQL. The index holds the words of a few notices with their
-positions. Each text looks up the licence words it has, rarest in the corpus first; words that
-stand as far apart as in a notice vote for it, and the notice's key phrase must be there too.
+positions. For every notice whose key phrase it has, a text looks up the words it shares with the
+notice, rarest in the corpus first; those that stand as far apart as in the notice vote for it.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ NOTICES = [
     ("MPL-2.0", "mozilla public license",
      "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
-#: Words looked up per text.
+#: Words looked up per text and notice.
 LOOKED_UP = 8
 #: Share of the looked-up words of a notice that must stand as in it, and the least number.
 LEAST_SHARE, LEAST_WORDS = 0.5, 2
@@ -89,21 +89,18 @@ def scan_licences(docs: DataFrame) -> DataFrame:
                 F.when(has_key_word, keys).alias("keys"), F.when(has_key_word, F.col("words")).alias("words")))
 
     frequency = staged(rows.select(F.explode("known").alias("word")).groupBy("word").agg(F.count("*").alias("documents")))
-    rarest = (rows.where(F.size("keys") > 0).select("_row", F.explode("known").alias("word"))
-              .join(F.broadcast(frequency), "word").groupBy("_row")
-              .agg(F.slice(F.array_sort(F.collect_list(F.struct("documents", "word"))), 1, LOOKED_UP)["word"].alias("rare")))
-    looked_up = rows.where(F.size("keys") > 0).join(rarest, "_row").select("_row", "keys", "rare", F.posexplode("words").alias("at", "word"))
-    postings = F.broadcast(index.groupBy("word").agg(F.collect_list(F.struct("notice", "position")).alias("postings")))
-    votes = (looked_up.where(F.array_contains("rare", F.col("word"))).join(postings, "word")
-             .select("_row", "keys", "rare", "word", "at", F.inline("postings"))
-             .groupBy("_row", "notice", (F.col("at") - F.col("position")).alias("shift"))
-             .agg(F.count_distinct("word").alias("aligned"), F.first("keys").alias("keys"), F.first("rare").alias("rare")))
-    notices = F.broadcast(spark.createDataFrame(
-        [(n, label, key, wording.split()) for n, (label, key, wording) in enumerate(NOTICES)],
-        "notice int, label string, key string, wording array<string>"))
-    share = F.col("aligned") / F.size(F.array_intersect("wording", "rare"))
-    matched = (votes.join(notices, "notice").withColumn("share", share)
-               .where(F.array_contains("keys", F.col("key")) & (F.col("share") >= LEAST_SHARE) & (F.col("aligned") >= LEAST_WORDS))
+    rarest_first = F.array_sort(F.collect_list(F.struct("documents", "word")))["word"].alias("wording")
+    keyed = spark.createDataFrame([(n, label, key) for n, (label, key, _) in enumerate(NOTICES)], "notice int, label string, key string")
+    notices = index.select("notice", "word").distinct().join(frequency, "word").groupBy("notice").agg(rarest_first).join(keyed, "notice")
+    looked_up = (rows.where(F.size("keys") > 0).join(F.broadcast(notices), F.array_contains("keys", F.col("key")))
+                 .withColumn("rare", F.slice(F.array_intersect("wording", "known"), 1, LOOKED_UP))
+                 .select("_row", "notice", "label", "rare", F.posexplode("words").alias("at", "word"))
+                 .where(F.array_contains("rare", F.col("word"))))
+    votes = (looked_up.join(F.broadcast(index), ["notice", "word"])
+             .groupBy("_row", "notice", "label", F.size("rare").alias("wanted"), (F.col("at") - F.col("position")).alias("shift"))
+             .agg(F.count_distinct("word").alias("aligned")))
+    matched = (votes.withColumn("share", F.col("aligned") / F.col("wanted"))
+               .where((F.col("share") >= LEAST_SHARE) & (F.col("aligned") >= LEAST_WORDS))
                .groupBy("_row").agg(F.collect_set("label").alias("notices"), F.max("share").alias("share")))
 
     every = F.concat(*map(F.col, hits))
