@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posada.llm import digest_index, language, leaks, licences, packing, repeated_lines, secret_scan, set_join, token_lengths, toxicity
+from posada.llm import digest_index, language, leaks, licences, packing, pieces, repeated_lines, secret_scan, set_join, token_lengths, toxicity
 from posada.llm.encoding import rank_file
 from posada.llm.sampling import held_out
 from posada.session import run_folder
@@ -75,3 +75,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in the documents, word for word or reworded."""
     return leaks.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and the digest of the text they decode to."""
+    model = pieces.model_file()
+    decoded = pieces.decode_pieces(pieces.encode_pieces(table(spark, data_dir, "documents").select("doc_id", "text"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
