@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posada.llm import digest_index, language, leaks, licences, packing, pieces, repeated_lines, secret_scan, set_join, token_lengths, toxicity
+from posada.llm import collocations, digest_index, language, leaks, licences, packing, pieces, repeated_lines, secret_scan, set_join, token_lengths, toxicity
 from posada.llm.encoding import rank_file
 from posada.llm.sampling import held_out
 from posada.session import run_folder
@@ -84,3 +84,8 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def telling_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language that hold together best."""
+    return collocations.mine_collocations(table(spark, data_dir, "documents"))
