@@ -30,10 +30,10 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 _LOW_HALF = np.uint64(2**32 - 1)
 
 #: Phrases that one hash partition receives, about; its summary holds SLACK times as many counters as it must.
-PHRASES_PER_PARTITION = 8_000_000
+PHRASES_PER_PARTITION = 4_000_000
 SLACK = 4
 #: Phrases that a task gathers before it adds up equal ones.
-HELD_PHRASES = 6_000_000
+HELD_PHRASES = 2_500_000
 #: Most bits of the filter that carries the survivors to the second pass (32 MB).
 FILTER_BITS = 1 << 28
 
@@ -119,8 +119,11 @@ def may_be_frequent(rows: DataFrame, occurrences: int, longest: int, threshold:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def summed(held: list[np.ndarray]) -> pa.RecordBatch:
-            partition, fingerprint = dealt(np.concatenate(held), partitions)
-            keys, counts = np.unique(partition.astype(np.uint64) << np.uint64(32) | fingerprint, return_counts=True)
+            keys = np.concatenate(held)
+            held.clear()
+            keys.sort()
+            starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            keys, counts = keys[starts], np.diff(starts, append=len(keys))
             cuts = np.searchsorted(keys, np.arange(partitions + 1, dtype=np.uint64) << np.uint64(32)).tolist()
             low, counts = (keys & _LOW_HALF).astype(np.uint32), counts.astype(np.uint32)
             once = counts == 1  # nearly all: their counts need no room
@@ -135,11 +138,12 @@ def may_be_frequent(rows: DataFrame, occurrences: int, longest: int, threshold:
             languages = batch.column(1).to_numpy()
             for row, data, offsets in text_slices(batch.column(2)):
                 for hashes, *_ in phrases(data, offsets, languages[row:], longest):
-                    held.append(hashes)
+                    partition, fingerprint = dealt(hashes, partitions)
+                    held.append(partition.astype(np.uint64) << np.uint64(32) | fingerprint)
                     size += len(hashes)
                 if size >= HELD_PHRASES:
                     yield summed(held)
-                    held, size = [], 0
+                    size = 0
         if size:
             yield summed(held)
 
