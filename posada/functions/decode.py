@@ -1,21 +1,21 @@
 """Lenient decoding of topic records whose value is a UTF-8 JSON object.
 
-Every field is first read as text (a JSON number keeps its digits, a JSON
-string its characters) and then converted with rules that turn bad input
-into NULL instead of failing the job: an integer field takes a JSON integer
-or a string holding one, money takes a number rounded to two decimals, and
-availability is the exact text ``True`` or ``False``.
+Each value is parsed once, strictly. A field is then read as text and converted with
+rules that turn bad input into NULL instead of failing the job: an integer field takes a
+JSON integer or a string holding one, money takes a number rounded to two decimals, and
+availability is the exact text ``True`` or ``False``. Of a repeated key the last value counts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-#: Strict JSON: no single quotes, leading zeros or NaN literals.
-JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNumericLeadingZeros": "false",
-                "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+#: JSON kinds that a text field and an integer field take.
+TEXT_KINDS = ("STRING",)
+INTEGER_KINDS = ("BIGINT", "STRING")
+#: Epoch milliseconds of the first and last instant between the years 1 and 9999.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 TWO_DECIMALS_TEXT = r"^\s*[+-]?\d+(\.\d{1,2})?\s*$"
@@ -31,24 +31,40 @@ def value_text(value) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def is_json_object(text) -> Column:
-    """True when ``text`` holds exactly one JSON object (NULL input gives False).
+def parsed_object(text) -> Column:
+    """The one JSON object that ``text`` holds, as the first element of a parsed list; else NULL.
 
     The parser stops after the first value, so the text is parsed as the first element of a list
     that ends in 0: anything behind the object would stand where that 0 has to be. Single
-    quotes, raw control characters and repeated keys aren't accepted.
+    quotes and raw control characters aren't accepted; repeated keys are where the session
+    says so (see ``posada.session.DEFAULT_CONF``).
     """
     t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    listed = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
-    second, third = F.try_variant_get(listed, "$[1]", "int"), F.try_variant_get(listed, "$[2]", "string")
-    return F.coalesce(t.startswith("{") & t.endswith("}") & (second == 0) & third.isNull(), F.lit(False))
+    return F.when(t.startswith("{") & t.endswith("}"), F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]"))))
+
+
+def holds_object(parsed) -> Column:
+    """True when ``parsed`` (see ``parsed_object``) is an object and nothing else (NULL gives False)."""
+    second, third = F.try_variant_get(parsed, "$[1]", "int"), F.try_variant_get(parsed, "$[2]", "string")
+    return F.coalesce((second == 0) & third.isNull(), F.lit(False))
+
+
+def is_json_object(text) -> Column:
+    """True when ``text`` holds exactly one JSON object (NULL input gives False)."""
+    return holds_object(parsed_object(text))
+
+
+def field_text(parsed, name: str, kinds: tuple[str, ...] = ()) -> Column:
+    """Field ``name`` of a parsed object as text, NULL if absent or of a kind not among ``kinds`` (none: any)."""
+    text = F.try_variant_get(parsed, f"$[0].{name}", "string")
+    if kinds:
+        text = F.when(F.schema_of_variant(F.try_variant_get(parsed, f"$[0].{name}", "variant")).isin(*kinds), text)
+    return F.when(holds_object(parsed), text)
 
 
-def json_fields(value, names: list[str]) -> Column:
-    """Struct of the named top-level fields as text; all NULL unless the value is a JSON object."""
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    text = value_text(value)
-    return F.when(is_json_object(text), F.from_json(text, schema, JSON_OPTIONS))
+def instant_of_millis(millis) -> Column:
+    """UTC instant of epoch milliseconds; NULL outside the years 1 to 9999."""
+    return F.when(_col(millis).between(FIRST_MILLIS, LAST_MILLIS), F.timestamp_millis(_col(millis)))
 
 
 def as_long(text) -> Column:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from posada.functions.decode import (as_flag, as_int, as_long, as_money, as_money_two_decimals,
-                                     is_json_object, json_fields, value_text)
+from posada.functions.decode import (INTEGER_KINDS, TEXT_KINDS, as_flag, as_int, as_long, as_money, as_money_two_decimals,
+                                     field_text, instant_of_millis, is_json_object, parsed_object, value_text)
 from posada.schemas import TOPIC_BOOKINGS, TOPIC_GUESTS, TOPIC_MENUS, TOPIC_SALES
 
 BOOKING_FIELDS = ["id_reserva", "id_cliente", "fecha_llegada", "fecha_salida", "tipo_habitacion",
@@ -27,47 +27,57 @@ MOTIVO_NULL = "nulo"
 MOTIVO_INVALID = "json_invalido"
 
 
-def _decoded(records: DataFrame, names: list[str], typed, record_time: str = "timestamp") -> DataFrame:
+def _decoded(records: DataFrame, names: list[str], typed, record_time: str = "timestamp",
+             kinds: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Parse each value once, then expose the typed fields as columns.
 
-    The fields come out of a generator (``inline`` of a one-element array), so
-    a later filter on a decoded field stays above it: Catalyst cannot push
-    such a filter under the parse, which would otherwise inline ``from_json``
-    into the filter and parse every record twice.
+    ``typed`` turns the texts of the fields ``names`` into columns; ``kinds`` names the JSON kinds
+    that a field takes. The fields come out of a generator (``inline`` of a one-element array), so
+    a later filter on a decoded field stays above it: Catalyst cannot push such a filter under
+    the parse, which would otherwise be copied into the filter and run twice for every record.
     """
     parsed = records.select(F.col("partition"), F.col("offset"), F.col("timestamp").alias(record_time),
-                            json_fields("value", names).alias("_v"))
-    return parsed.select("partition", "offset", record_time,
-                         F.inline(F.array(F.struct(*typed(F.col("_v"))))))
+                            parsed_object(value_text("value")).alias("_v"))
+    texts = F.struct(*[field_text("_v", name, (kinds or {}).get(name, ())).alias(name) for name in names])
+    return (parsed.select("partition", "offset", record_time, texts.alias("_t"))
+            .select("partition", "offset", record_time, F.inline(F.array(F.struct(*typed(F.col("_t")))))))
 
 
 def decode_bookings(records: DataFrame) -> DataFrame:
     """Booking records as typed rows with their partition, offset and record time."""
+    kinds = {n: INTEGER_KINDS if n in _BOOKING_LONGS else TEXT_KINDS for n in BOOKING_FIELDS}
     return _decoded(records, BOOKING_FIELDS, lambda v: [
-        (as_long(v[n]) if n in _BOOKING_LONGS else v[n]).alias(n) for n in BOOKING_FIELDS])
+        (as_long(v[n]) if n in _BOOKING_LONGS else v[n]).alias(n) for n in BOOKING_FIELDS], kinds=kinds)
 
 
 def decode_guests(records: DataFrame) -> DataFrame:
+    kinds = {"id_cliente": INTEGER_KINDS, **dict.fromkeys(GUEST_FIELDS[1:], TEXT_KINDS)}
     return _decoded(records, GUEST_FIELDS, lambda v: [
-        as_long(v["id_cliente"]).alias("id_cliente"), *[v[n].alias(n) for n in GUEST_FIELDS[1:]]])
+        as_long(v["id_cliente"]).alias("id_cliente"), *[v[n].alias(n) for n in GUEST_FIELDS[1:]]], kinds=kinds)
 
 
 def decode_menu_dishes(records: DataFrame) -> DataFrame:
+    """Menu-dish records; the catalogue export may write its texts as numbers, which keep their digits."""
     return _decoded(records, MENU_DISH_FIELDS, lambda v: [
         as_long(v["id_menu"]).alias("id_menu"), as_money_two_decimals(v["precio"]).alias("precio"),
         as_flag(v["disponibilidad"]).alias("disponibilidad"),
         as_long(v["id_restaurante"]).alias("id_restaurante"), as_long(v["id_plato"]).alias("id_plato"),
-        v["nombre"].alias("nombre"), v["ingredientes"].alias("ingredientes"), v["alergenos"].alias("alergenos")])
+        v["nombre"].alias("nombre"), v["ingredientes"].alias("ingredientes"), v["alergenos"].alias("alergenos")],
+        kinds=dict.fromkeys(["id_menu", "id_restaurante", "id_plato"], INTEGER_KINDS))
 
 
 def decode_sales(records: DataFrame) -> DataFrame:
-    """Sale records; the record time is kept as ``recibido``, ``timestamp`` is the sale's epoch ms."""
+    """Sale records; the record time is kept as ``recibido``, ``timestamp`` is the sale's epoch ms.
+
+    ``event_time`` is NULL where that number is no instant between the years 1 and 9999.
+    """
     def typed(v):
         millis = as_long(v["timestamp"])
-        return [millis.alias("timestamp"), F.timestamp_millis(millis).alias("event_time"),
+        return [millis.alias("timestamp"), instant_of_millis(millis).alias("event_time"),
                 as_long(v["store_id"]).alias("store_id"), v["product_id"].alias("product_id"),
                 as_int(v["quantity_sold"]).alias("quantity_sold"), as_money(v["revenue"]).alias("revenue")]
-    return _decoded(records, SALE_FIELDS, typed, record_time="recibido")
+    return _decoded(records, SALE_FIELDS, typed, record_time="recibido",
+                    kinds=dict.fromkeys(["timestamp", "store_id", "quantity_sold"], INTEGER_KINDS))
 
 
 def topic_records(mensajes: DataFrame, topic: str) -> DataFrame:

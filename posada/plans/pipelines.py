@@ -19,9 +19,11 @@ from posada import schemas
 from posada.functions import valid_date
 from posada.operators import key_and_length_checks
 from posada.operators.quality import DUPLICATE_KEY, NULL_KEY, TOO_LONG
+from posada.operators.profile import profile_elements, profile_texts
 from posada.plans import business
 from posada.plans.positions import clean_position_reports
 from posada.sources.files import scan_csv_header, scan_csv_typed, scan_json_lines, sink_csv, sink_json
+from posada.sources.json_arrays import scan_json_array
 from posada.sources.lake import append_versions, latest_by_key, read_log
 
 #: Text limits of the warehouse tables, in characters.
@@ -57,6 +59,16 @@ def land_rooms_and_restaurants(habitaciones: DataFrame, restaurantes: DataFrame,
                                          F.count(F.lit(1)).alias("filas"))))
 
 
+def source_file_schemas(spark: SparkSession, csv_files: dict[str, str], json_files: dict[str, str]) -> DataFrame:
+    """Type and fill of every column of headered CSV files and JSON array files, by dataset name and path.
+
+    Returns ``dataset, columna, tipo, filas, vacios, distintos`` (see ``profile_texts``).
+    """
+    profiles = [profile_texts(scan_csv_header(spark, path)).select(F.lit(name).alias("dataset"), "*") for name, path in csv_files.items()]
+    profiles += [profile_elements(scan_json_array(spark, path)).select(F.lit(name).alias("dataset"), "*") for name, path in json_files.items()]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def restage_csv(df: DataFrame, target: str) -> DataFrame:
     """Replace ``target`` with ``df`` as headered CSV and return it read back, every column as text."""
     sink_csv(df, target)

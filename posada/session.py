@@ -7,12 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC rendering of timestamps and adaptive
-#: execution (runtime coalescing, broadcast conversion and skew-join splits).
+#: execution (runtime coalescing, broadcast conversion and skew-join splits). JSON
+#: objects may repeat a key, of which the last value counts.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -28,8 +30,9 @@ def build_session(app_name: str = "posada", master: str | None = None,
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Render and bucket timestamps in UTC, as every report is defined in UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Render and bucket timestamps in UTC, as every report is defined in UTC, and accept repeated JSON keys."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        spark.conf.set(key, DEFAULT_CONF[key])
 
 
 def lake_root(spark: SparkSession) -> str:

@@ -126,10 +126,10 @@ def hourly_sales(spark: SparkSession, source: TopicSource, table: str, checkpoin
                                "dia": F.floor(millis / _DAY).cast("int")})
                  .select(*LANDED_SALES.fieldNames()).persist())
         sales.write.mode("append").partitionBy("dia").parquet(sales_path)
-        first, last = sales.agg(F.min("dia"), F.max("dia")).first()
-        if first is not None:
+        days = [row["dia"] for row in sales.select("dia").distinct().collect()]
+        if days:
             touched = sales.select("store_id", "hora").distinct()
-            landed = (read_log(spark, sales_path, LANDED_SALES).where(F.col("dia").between(first, last))
+            landed = (read_log(spark, sales_path, LANDED_SALES).where(F.col("dia").isin(days))
                       .join(touched, ["store_id", "hora"], "left_semi").dropDuplicates(["partition", "offset"]))
             hours = landed.groupBy("store_id", "hora").agg(
                 F.count(F.lit(1)).alias("ventas"), F.sum("quantity_sold").alias("unidades"),

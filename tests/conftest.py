@@ -29,6 +29,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.variant.allowDuplicateKeys", "true")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .config("spark.driver.memory", "4g")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -334,3 +335,15 @@ def test_keyed_tables_accept_a_first_batch_without_their_topic(spark):
     _publish(spark, folder, schemas.TOPIC_GUESTS, [(0, 1, '{"id_cliente": 7, "nombre": "Ana"}')])
     _publish(spark, folder, schemas.TOPIC_BOOKINGS, [(0, 1, '{"id_reserva": 3, "fecha_llegada": "2024-05-09"}')])
     assert run() == ([(7, "Ana")], [("2024-05-01", 1)])
+
+
+def test_a_sale_with_an_impossible_time_stops_no_stream(spark):
+    # Made-up sales: one in nanoseconds, one in order, then another after a restart.
+    at, folder = dt.datetime(2024, 5, 1), run_folder(spark, "test-sale-times")
+    source, table = ingest.TopicSource(folder=folder), run_folder(spark, "test-sale-hours")
+    for batch in ([1_700_000_000_000_000_000, 1_700_000_000_000], [2**63 - 1, 1_700_000_000_001]):
+        rows = [(None, f'{{"timestamp":{t},"store_id":1,"revenue":2.5}}'.encode(), schemas.TOPIC_SALES, 0, t % 1000 + i, at, 0)
+                for i, t in enumerate(batch)]
+        spark.createDataFrame(rows, schemas.TOPIC_RECORD).write.mode("append").parquet(folder)
+        ingest.run_to_completion([state.hourly_sales(spark, source, table, f"{table}/_checkpoint")])
+    assert [r["ventas"] for r in state.hourly_sales_table(spark, table).collect()] == [2]
