@@ -17,7 +17,7 @@ from posada.session import run_folder, use_utc
 from posada.sources import booking_text, topics
 from posada.sources.files import scan_csv_typed, sink_text_counts
 from posada.sources.tables import Tables
-from posada.streaming import ingest, state
+from posada.streaming import ingest, received, state
 from posada.streaming import word_count as word_counts
 from posada.streaming.ingest import TopicSource
 
@@ -482,6 +482,15 @@ def ingest_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_csv_typed(spark, csv_path, ingest.schema_of(topic), header=True)
 
 
+def received_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the records of all topics exactly once and list the runs of offsets received, with the gaps."""
+    use_utc(spark)
+    root = run_folder(spark, "archive")
+    topics_kept = [schemas.TOPIC_BOOKINGS, schemas.TOPIC_GUESTS, schemas.TOPIC_MENUS, schemas.TOPIC_SALES]
+    ingest.run_to_completion([ingest.archive_records(spark, _topic_folder(data_dir), topics_kept, f"{root}/mensajes", f"{root}/_checkpoint")])
+    return received.received_ranges(spark, f"{root}/_checkpoint")
+
+
 def booking_stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running monthly counts of distinct streamed bookings, rewritten after each batch."""
     use_utc(spark)
