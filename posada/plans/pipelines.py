@@ -24,7 +24,7 @@ from posada.plans import business
 from posada.plans.positions import clean_position_reports
 from posada.sources.files import scan_csv_header, scan_csv_typed, scan_json_lines, sink_csv, sink_json
 from posada.sources.json_arrays import scan_json_array
-from posada.sources.lake import append_versions, latest_by_key, read_log
+from posada.sources.lake import append_versions, drop_old_versions, latest_by_key, read_log
 
 #: Text limits of the warehouse tables, in characters.
 WAREHOUSE_LIMITS = {
@@ -127,6 +127,12 @@ def warehouse_table(spark: SparkSession, warehouse: str, name: str, schema: T.St
     return latest_by_key(versions, [schemas.KEYS[name]], [LOADED_AT.name]).drop(LOADED_AT.name)
 
 
+def shorten_warehouse_table(spark: SparkSession, warehouse: str, name: str, schema: T.StructType) -> int:
+    """Drop the superseded row versions of the loaded table ``name``; return its number of files."""
+    versions = T.StructType([*schema.fields, LOADED_AT])
+    return drop_old_versions(spark, f"{warehouse}/{name}", versions, [schemas.KEYS[name]], [LOADED_AT.name])
+
+
 def load_warehouse(clientes: DataFrame, platos: DataFrame, menus: DataFrame, reservas: DataFrame,
                    warehouse: str) -> DataFrame:
     """Validate and upsert guests, dishes, menus and bookings; return loaded and rejected counts."""
