@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from posada import schemas
 from posada.plans import (bookings, business, hotels, legacy, menus, messages, pipelines, positions,
-                          publishing)
+                          publishing, received_tables, stays)
 from posada.session import run_folder, use_utc
 from posada.sources import booking_text, topics
 from posada.sources.files import scan_csv_typed, sink_text_counts
@@ -367,6 +367,44 @@ def business_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.business_report({n: getattr(t, n) for n in names}, run_folder(spark, "report"))
 
 
+def warehouse_from_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load guests, bookings, menus and dishes from the topic records; return loaded, rejected and keyless counts."""
+    t = _tables(spark, data_dir)
+    return received_tables.warehouse_from_topics(t.mensajes, run_folder(spark, "received"))
+
+
+def stale_warehouse_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns whose warehouse value is missing or differs from the latest record received."""
+    t = _tables(spark, data_dir)
+    return received_tables.stale_warehouse_values(t.mensajes, {name: getattr(t, name) for name in received_tables.TARGETS})
+
+
+def guest_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each guest's profile received, with the time it was in force."""
+    t = _tables(spark, data_dir)
+    return received_tables.guest_profile_history(t.mensajes)
+
+
+def booking_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the wide bookings table (guest, room, restaurant, hotel, nights, amount) in the lake and read it back."""
+    t = _tables(spark, data_dir)
+    table = f"{run_folder(spark, 'facts')}/reservas"
+    stays.booking_facts(t.reservas, t.clientes, t.habitaciones, t.restaurantes, t.hoteles).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
+def room_free_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free periods between the stays of each room."""
+    t = _tables(spark, data_dir)
+    return stays.room_free_periods(t.reservas, t.habitaciones)
+
+
+def daily_kitchen_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings to cater for per restaurant, day and food preference."""
+    t = _tables(spark, data_dir)
+    return stays.daily_kitchen_demand(t.reservas, t.clientes)
+
+
 # --- publishing --------------------------------------------------------------------------
 
 def publish_booking_messages(spark: SparkSession, data_dir: str) -> DataFrame:
