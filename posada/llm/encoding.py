@@ -16,6 +16,8 @@ from posada.llm.words import BYTE_VALUES, find_words, hash_words, spread, text_s
 
 #: How the vocabulary splits a text into pieces before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Ends a document in a text; the vocabulary gives it the first id after those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
 #: Words remembered per worker, and the most ids of one (about 70 MB).
 REMEMBERED_WORDS = 1 << 21
 LONGEST_REMEMBERED = 11
@@ -23,6 +25,7 @@ LONGEST_REMEMBERED = 11
 #: Bytes that white space can begin with, and white space after a space or at the end.
 _MAYBE_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
 _BETWEEN_SPACES = np.arange(256) != 32
+_END_OF_TEXT = re.compile(re.escape(END_OF_TEXT).encode())
 _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 
 
@@ -42,21 +45,21 @@ class Encoder:
     A space that a non-space follows always starts a new piece, so the words between single
     spaces can be encoded one by one. Prose repeats its words: a table with one slot per hash
     value holds their ids, and only words missing there go through the byte merges. Texts with
-    runs of white space are encoded whole. Names of special tokens inside a text are ordinary
-    text.
+    runs of white space or with END_OF_TEXT, which has an id of its own, are encoded whole.
     """
 
     def __init__(self, path: str):
         ranks = read_ranks(path)
-        self._bpe = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.tokens = [token for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
+        self._bpe = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                      special_tokens={END_OF_TEXT: len(ranks)})
+        self.tokens = [*(token for token, _ in sorted(ranks.items(), key=lambda item: item[1])), END_OF_TEXT.encode()]
         self._after_space = np.array([token.startswith(b" ") for token in self.tokens])
         self._hashes = np.zeros(REMEMBERED_WORDS, np.uint64)
         self._lengths = np.zeros(REMEMBERED_WORDS, np.uint8)
         self._ids = np.zeros((REMEMBERED_WORDS, LONGEST_REMEMBERED), np.uint16)
 
     def _whole(self, text: str) -> np.ndarray:
-        return np.array(self._bpe.encode_ordinary(text), np.uint16)
+        return np.array(self._bpe.encode(text, allowed_special="all"), np.uint16)
 
     def _encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, each with a space before it, and the number of ids of each."""
@@ -93,6 +96,9 @@ class Encoder:
             odd[np.searchsorted(offsets, np.flatnonzero((data == 32) & _MAYBE_SPACE[following]), "right") - 1] = True
             text = {row: data[offsets[row]:offsets[row + 1]].tobytes().decode() for row in np.flatnonzero(odd).tolist()}
             whole = {row: self._whole(t) for row, t in text.items() if _SPACE_BEFORE_SPACE.search(t)}
+            ends = [found.start() for found in _END_OF_TEXT.finditer(data)]
+            for row in set((np.searchsorted(offsets, ends, "right") - 1).tolist()) - set(whole):
+                whole[row] = self._whole(data[offsets[row]:offsets[row + 1]].tobytes().decode())
             starts, ends, first = find_words(data, offsets, _BETWEEN_SPACES)
             lead = np.isin(starts, offsets[:-1])  # no space before them
             lead[spread(first[list(whole)], first[[r + 1 for r in whole]] - first[list(whole)])] = True

@@ -29,6 +29,8 @@ from posada.sources.staging import staged
 GROUP_SETS = 512
 #: Minimum hashes in a band, and the greatest chance that two sets of the least similarity share no band.
 ROWS, MISSED = 5, 1e-7
+#: Bits of the filter that tells which texts are read again (16 MB).
+FILTER_BITS = 1 << 27
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -162,6 +164,21 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
+def having_text_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``texts`` whose ``text_hash`` occurs in ``members``, and a few others, found without moving any text.
+
+    The hashes are bits of a map of fixed size, which is the only thing sent to every task.
+    """
+    def place(rows: DataFrame) -> DataFrame:
+        bit = F.pmod("text_hash", F.lit(FILTER_BITS)) + 1
+        return rows.withColumns({"bucket": F.bitmap_bucket_number(bit), "bit": F.bitmap_bit_position(bit)})
+
+    bits = place(members).groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    octet = F.conv(F.hex(F.substring("bits", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (place(texts).join(F.broadcast(bits), "bucket")
+            .where(F.getbit(octet, (F.col("bit") % 8).cast("int")) == 1).select(*texts.columns))
+
+
 def compare(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` between the sets of ``members``, each read again from one text that has it."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +194,7 @@ def compare(texts: DataFrame, members: DataFrame, words: int, percent: int) -> D
         return pd.DataFrame([(numbers[x], numbers[y]) for x, y in found], columns=["a", "b"], dtype="int64")
 
     same = texts["doc_id"].eqNullSafe(members["doc_id"]) & (texts["text_hash"] == members["text_hash"])
-    sets = (texts.join(members, same).select("set", "component", "parts", "text")
+    sets = (having_text_of(texts, members).join(members.hint("merge"), same).select("set", "component", "parts", "text")
             .mapInArrow(read, "set long, component long, parts int, shingles binary"))
     part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
     # A set of part p meets part q in the cell of both; a group of one part is one cell.

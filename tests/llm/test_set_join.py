@@ -69,5 +69,11 @@ def test_similar_sets_always_share_a_signature():
                 assert len(np.intersect1d(index.signatures(a), index.signatures(b))), (size, lost, len(grown))
 
 
+def test_texts_are_read_again_only_where_needed(spark):
+    texts = spark.range(20_000).selectExpr("id as doc_id", "xxhash64(id) as text_hash", "string(id) as text")
+    kept = {r["doc_id"] for r in set_join.having_text_of(texts, texts.where("doc_id % 100 = 3").select("text_hash")).collect()}
+    assert set(range(3, 20_000, 100)) <= kept and len(kept) < 210
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert set_join.link_similar(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -11,14 +11,13 @@ from tokenizers import Tokenizer
 from posada.llm import encoding, packing, token_lengths
 
 ROWS = [(3, "One sentence. And another one!\nA new line."), (1, None), (2, ""), (2, ""), (None, "no id"),
-        (9, "a  b   c \n d\t e "), (8, "word " * 3000), (7, "x" * 9000), (6, "ü «é» 名前 <|endoftext|> 's"), (5, "Tie."), (5, "Tie.")]
+        (9, "a  b   c \n d\t e "), (8, "word " * 3000), (7, "x" * 9000), (6, "ü «é» 名前 <|endoftext|> 's"), (11, "<|endoftext|>"), (12, "a <|endoftext|><|endoftext|>b. <|endoftext|> c"), (13, "<|endoftext |> <|"), (5, "Tie."), (5, "Tie.")]
 SCHEMA = "doc_id long, text string, length int, ids string"
 
 
 @pytest.fixture(scope="module")
 def ids():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return {text: tokenizer.encode(text or "", add_special_tokens=False).ids for _, text in ROWS}
 
 
