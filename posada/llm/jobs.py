@@ -13,6 +13,7 @@ from posada.llm import collocations, digest_index, language, leaks, licences, pa
 from posada.llm.encoding import rank_file
 from posada.llm.sampling import held_out
 from posada.session import run_folder
+from posada.sources.staging import staged
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,7 +22,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def token_length_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every encoded length as a context limit: documents over it, tokens kept and cut."""
-    return token_lengths.context_limits(token_lengths.length_histogram(table(spark, data_dir, "documents"), rank_file()))
+    histogram = token_lengths.length_histogram(table(spark, data_dir, "documents"), rank_file())
+    return token_lengths.context_limits(staged(histogram))  # read twice, tokenised once
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

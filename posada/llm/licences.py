@@ -48,6 +48,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(folded, F.lit(WORD), F.lit(0))
 
 
+def spaced(words: Column) -> Column:
+    """Words with a space on both sides, so that only whole words are found among others."""
+    return F.concat(F.lit(" "), words, F.lit(" "))
+
+
 def places(words: Column, phrase: str) -> Column:
     """Where the words of ``phrase`` stand one after another, counted in words from 0."""
     parts = phrase.split()
@@ -79,7 +84,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     vocabulary_array = F.array(*map(F.lit, vocabulary))
     hits = {label: places(F.col("words"), phrase) for phrase, label in PHRASES.items()}
     keys = F.filter(F.array(*map(F.lit, sorted({key for _, key, _ in NOTICES}))),
-                    lambda key: F.contains(F.array_join("words", " "), key))
+                    lambda key: F.contains(spaced(F.array_join("words", " ")), spaced(key)))
     licence_words = F.array_intersect("words", vocabulary_array)
     has_key_word = F.arrays_overlap("words", F.array(F.lit("license"), F.lit("permission"), F.lit("redistribution")))
     rows = staged(
