@@ -405,6 +405,12 @@ def daily_kitchen_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.daily_kitchen_demand(t.reservas, t.clientes)
 
 
+def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of each vehicle with start, end, reports and distance driven."""
+    t = _tables(spark, data_dir)
+    return positions.vehicle_trips(t.posiciones)
+
+
 # --- publishing --------------------------------------------------------------------------
 
 def publish_booking_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -529,6 +535,17 @@ def received_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return received.received_ranges(spark, f"{root}/_checkpoint")
 
 
+def booking_stream_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bookings and guests into an archive, then store each booking with the profile in force when it arrived."""
+    use_utc(spark)
+    root = run_folder(spark, "booking_profiles")
+    ingest.run_to_completion([ingest.archive_records(spark, _topic_folder(data_dir), [schemas.TOPIC_BOOKINGS, schemas.TOPIC_GUESTS],
+                                                     f"{root}/mensajes", f"{root}/_checkpoint")])
+    archive = spark.read.schema(schemas.TOPIC_RECORD).parquet(f"{root}/mensajes")
+    received_tables.bookings_with_profiles(archive).write.parquet(f"{root}/reservas")
+    return spark.read.parquet(f"{root}/reservas")
+
+
 def booking_stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running monthly counts of distinct streamed bookings, rewritten after each batch."""
     use_utc(spark)

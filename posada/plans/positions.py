@@ -6,7 +6,7 @@ into the Parquet scan as far as they go. Buckets are UTC strings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR_FORMAT = "yyyy-MM-dd HH:00:00"
@@ -115,3 +115,49 @@ SELECT vehicle_id, report_id, time_received, latitude, longitude FROM (
     AND time_received IS NOT NULL AND vehicle_id IS NOT NULL)
 WHERE rn = 1
 """
+
+
+#: Mean radius of the earth.
+EARTH_KM = 6371.0
+
+
+def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """Distance on a sphere between two points in degrees (haversine form, exact for near points too)."""
+    a, b = F.radians(lat_a), F.radians(lat_b)
+    half = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
+    return 2 * EARTH_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half)))
+
+
+def vehicle_trips(posiciones: DataFrame, longest_pause_hours: int = 8) -> DataFrame:
+    """Trips of each vehicle: ``vehicle_id, inicio, fin, informes, km``.
+
+    A trip ends where the next valid report comes more than ``longest_pause_hours`` later. Late reports
+    take their place by time, and repeated ones count once. ``km`` adds up the great-circle distances
+    between neighbouring reports.
+    """
+    reports = (posiciones.where(valid_position() & F.col("vehicle_id").isNotNull() & F.col("time_received").isNotNull())
+               .select("vehicle_id", "time_received", "report_id", "latitude", "longitude").distinct())
+    in_order = Window.partitionBy("vehicle_id").orderBy("time_received", "report_id")
+    before = {name: F.lag(name).over(in_order) for name in ("time_received", "latitude", "longitude")}
+    pause = F.unix_micros("time_received") - F.unix_micros(before["time_received"])
+    steps = reports.select("vehicle_id", "time_received", "report_id",
+                           F.coalesce(pause > longest_pause_hours * 3_600_000_000, F.lit(True)).alias("starts"),
+                           great_circle_km(before["latitude"], before["longitude"], F.col("latitude"), F.col("longitude")).alias("km"))
+    trips = steps.withColumn("trip", F.sum(F.col("starts").cast("long")).over(in_order))
+    return (trips.groupBy("vehicle_id", "trip")
+            .agg(F.min("time_received").alias("inicio"), F.max("time_received").alias("fin"), F.count(F.lit(1)).alias("informes"),
+                 F.sum(F.when(F.col("starts"), 0.0).otherwise(F.col("km"))).alias("km")).drop("trip"))
+
+
+#: Takes distances from the angle between two vectors, unlike the job.
+VEHICLE_TRIPS_SQL = """
+WITH r AS (SELECT DISTINCT vehicle_id, time_received AS t, report_id, radians(latitude) AS la, radians(longitude) AS lo FROM posiciones
+           WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0)
+             AND vehicle_id IS NOT NULL AND time_received IS NOT NULL),
+v AS (SELECT *, cos(la) * cos(lo) AS x, cos(la) * sin(lo) AS y, sin(la) AS z FROM r),
+s AS (SELECT *, lag(t) OVER w AS t0, sqrt((x - lag(x) OVER w)^2 + (y - lag(y) OVER w)^2 + (z - lag(z) OVER w)^2) AS chord
+      FROM v WINDOW w AS (PARTITION BY vehicle_id ORDER BY t, report_id)),
+g AS (SELECT *, t0 IS NULL OR t - t0 > INTERVAL 8 HOUR AS nuevo FROM s),
+n AS (SELECT *, sum(nuevo::INT) OVER (PARTITION BY vehicle_id ORDER BY t, report_id) AS viaje FROM g)
+SELECT vehicle_id, min(t), max(t), count(*), sum(CASE WHEN nuevo THEN 0 ELSE 2 * 6371 * asin(least(1, chord / 2)) END) FROM n GROUP BY vehicle_id, viaje
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from posada import schemas
 from posada.functions.decode import is_json_object, value_text
 from posada.operators.quality import TOO_LONG
-from posada.plans.messages import _DUCK_GUESTS, GUEST_FIELDS, decode_bookings, decode_guests, decode_menu_dishes
+from posada.plans.messages import _DUCK_BOOKINGS, _DUCK_GUESTS, BOOKING_COLUMNS, GUEST_FIELDS, decode_bookings, decode_guests, decode_menu_dishes
 from posada.plans.pipelines import WAREHOUSE_LIMITS
 from posada.sources.lake import append_versions, latest_by_key, read_log
 from posada.sources.staging import staged
@@ -127,3 +127,25 @@ GUEST_PROFILE_HISTORY_SQL = f"""SELECT id_cliente, CAST(row_number() OVER w AS I
   preferencias_alimenticias, recibido AS desde, lead(recibido) OVER w AS hasta
 FROM ({_LATEST_GUEST_VERSIONS}) WHERE anterior IS NULL OR f IS DISTINCT FROM anterior
 WINDOW w AS (PARTITION BY id_cliente ORDER BY recibido, "partition", "offset")"""
+
+
+def bookings_with_profiles(mensajes: DataFrame) -> DataFrame:
+    """Every booking record with the guest's profile that was in force when it arrived, since ``perfil_desde``.
+
+    Profiles and bookings of a guest are put in one order by record time, a profile before a booking of the
+    same instant, and each booking takes the last profile before it. So no booking is lost or
+    multiplied, and a late profile counts from its own time. Bookings without a guest stay out of that order.
+    """
+    profile = F.struct(*GUEST_FIELDS[1:], F.col("timestamp").alias("perfil_desde")).alias("_perfil")
+    bookings = received_rows(mensajes, "reservas").distinct()
+    profiles = received_rows(mensajes, "clientes").where("id_cliente is not null").select("id_cliente", *RECORD_ORDER, profile, F.lit(0).alias("_kind"))
+    in_order = Window.partitionBy("id_cliente").orderBy("timestamp", "_kind", "partition", "offset")
+    known = bookings.where("id_cliente is not null").withColumn("_kind", F.lit(1)).unionByName(profiles, allowMissingColumns=True)
+    found = known.withColumn("_perfil", F.last("_perfil", ignorenulls=True).over(in_order)).where("_kind = 1").drop("_kind")
+    everyone = found.unionByName(bookings.where("id_cliente is null"), allowMissingColumns=True)
+    return everyone.select(*BOOKING_COLUMNS, "_perfil.*")
+
+
+BOOKINGS_WITH_PROFILES_SQL = f"""SELECT {", ".join(f'b."{c}"' for c in BOOKING_COLUMNS)}, nombre, direccion, preferencias_alimenticias, g.recibido
+FROM {_DUCK_BOOKINGS} b LEFT JOIN {_DUCK_GUESTS} g ON g.id_cliente = b.id_cliente AND g.recibido <= b.recibido
+QUALIFY row_number() OVER (PARTITION BY b."partition", b."offset" ORDER BY g.recibido DESC NULLS LAST, g."partition" DESC, g."offset" DESC) = 1"""

@@ -5,12 +5,13 @@ import datetime as dt
 import pytest
 
 from posada import jobs, schemas
-from posada.plans import received_tables, stays
+from posada.plans import positions, received_tables, stays
 from posada.session import run_folder
 from tests.oracle import check_against_sql
 
 SQL_CASES = [(jobs.booking_facts, stays.BOOKING_FACTS_SQL), (jobs.room_free_periods, stays.ROOM_FREE_PERIODS_SQL),
-             (jobs.daily_kitchen_demand, stays.DAILY_KITCHEN_DEMAND_SQL), (jobs.guest_profile_history, received_tables.GUEST_PROFILE_HISTORY_SQL)]
+             (jobs.daily_kitchen_demand, stays.DAILY_KITCHEN_DEMAND_SQL), (jobs.guest_profile_history, received_tables.GUEST_PROFILE_HISTORY_SQL),
+             (jobs.vehicle_trips, positions.VEHICLE_TRIPS_SQL), (jobs.booking_stream_with_profiles, received_tables.BOOKINGS_WITH_PROFILES_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
@@ -68,3 +69,20 @@ def test_received_tables_load_once_and_show_what_is_stale(spark):
     stale = received_tables.stale_warehouse_values(mensajes, {"clientes": held.union(held)}).collect()
     assert sorted(map(tuple, stale), key=str) == [("clientes", 1, "nombre", "New", "new"), ("clientes", 2, None, None, None), ("clientes", 3, "direccion", "street", None)]
     assert received_tables.stale_warehouse_values(mensajes.where("offset < 2"), {"clientes": table}).count() == 0
+
+
+def test_a_booking_gets_the_profile_in_force_when_it_came(spark):
+    guests = records(spark, schemas.TOPIC_GUESTS, [f'{{"id_cliente":1,"nombre":{n}}}' for n in ('"a"', '"b"', "null")])
+    bookings = records(spark, schemas.TOPIC_BOOKINGS, ['{"id_cliente":2}', '{"id_cliente":1}', "{}", '{"id_cliente":1}'])
+    found = received_tables.bookings_with_profiles(bookings.union(guests).union(guests).union(bookings)).collect()
+    assert sorted((r["offset"], r["nombre"], r["perfil_desde"] and r["perfil_desde"].hour) for r in found) == [
+        (0, None, None), (1, "b", 1), (2, None, None), (3, None, 2)]
+
+
+def test_trips_part_after_a_long_pause(spark):
+    at = dt.datetime(2024, 1, 1)
+    rows = [(i, v, at + dt.timedelta(hours=h), lat, 0.5, None) for i, (v, h, lat) in enumerate(
+        [("a", 0, 10.0), ("a", 16, 12.0), ("a", 8, 11.0), ("a", 24.001, 50.0), ("a", 25, 200.0), ("b", 1, 1.0)])]
+    found = positions.vehicle_trips(spark.createDataFrame(rows + rows[:1], schemas.POSICIONES)).collect()
+    degree = 3.141592653589793 * 6371 / 180
+    assert sorted((r["vehicle_id"], r["informes"], round(r["km"] / degree, 6)) for r in found) == [("a", 1, 0), ("a", 3, 2), ("b", 1, 0)]
