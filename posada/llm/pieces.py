@@ -29,6 +29,9 @@ LONGEST_REMEMBERED = 48
 #: Low bits of an agenda entry, which hold a place in the word.
 PLACE_BITS = 40
 LAST_PLACE = (1 << PLACE_BITS) - 1
+#: The agenda of a word up to this length is a plain list by place, which is quicker to search than a heap is to keep.
+SHORT_WORD = 40
+_NO_PIECE = 1 << 40
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
@@ -56,7 +59,31 @@ class PieceEncoder:
         self._words: dict[str, list[int]] = {}
 
     def merge(self, word: str) -> list[int]:
-        """Ids of one word: the best-scored pair is merged first, of equal ones the leftmost.
+        """Ids of one word: the best-scored pair is merged first, of equal ones the leftmost."""
+        symbols = self._merge_short(word) if len(word) <= SHORT_WORD else self._merge_long(word)
+        ids: list[int] = []
+        for symbol in symbols:
+            if symbol in self.ids:
+                ids.append(self.ids[symbol])
+            else:  # a character that is no piece
+                ids += [self.bytes[value] for value in symbol.encode()]
+        return ids
+
+    def _merge_short(self, word: str) -> list[str]:
+        symbols, rank = list(word), self._ranks.get
+        agenda = [rank(pair, _NO_PIECE) for pair in map(add, symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) != _NO_PIECE:
+            left = agenda.index(best)
+            symbols[left] += symbols.pop(left + 1)
+            del agenda[left]
+            if left:
+                agenda[left - 1] = rank(symbols[left - 1] + symbols[left], _NO_PIECE)
+            if left < len(agenda):
+                agenda[left] = rank(symbols[left] + symbols[left + 1], _NO_PIECE)
+        return symbols
+
+    def _merge_long(self, word: str) -> list[str]:
+        """The same with a heap.
 
         An entry of the agenda is the pair's rank and its left place in one number. It is out of
         date when what stands there now has another rank.
@@ -79,13 +106,7 @@ class PieceEncoder:
                 heappush(agenda, best << PLACE_BITS | left)
             if (earlier := before[left]) >= 0 and (best := rank(symbols[earlier] + pair)) is not None:
                 heappush(agenda, best << PLACE_BITS | earlier)
-        ids: list[int] = []
-        for symbol in filter(None, symbols):
-            if symbol in self.ids:
-                ids.append(self.ids[symbol])
-            else:  # a character that is no piece
-                ids += [self.bytes[value] for value in symbol.encode()]
-        return ids
+        return [symbol for symbol in symbols if symbol]
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of a whole text; a null or empty one has none."""

@@ -25,6 +25,13 @@ def test_invented_texts_get_the_ids_of_the_library(library):
     assert encoder.differing == 0
 
 
+def test_both_agendas_merge_alike():
+    encoder, rng = pieces.PieceEncoder(pieces.model_file()), random.Random(6)
+    for _ in range(3000):
+        word = "".join(rng.choices("▁thenriagé,.", k=rng.randint(1, 60)))
+        assert encoder._merge_short(word) == encoder._merge_long(word)
+
+
 def test_a_full_memory_changes_nothing(library, monkeypatch):
     monkeypatch.setattr(pieces, "REMEMBERED_WORDS", 3)
     encoder = pieces.PieceEncoder(pieces.model_file())
