@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: Words remembered per worker (about 250 MB), and the most characters of one.
-REMEMBERED_WORDS = 1_000_000
+#: Words remembered per worker (about 120 MB), and the most characters of one.
+REMEMBERED_WORDS = 450_000
 LONGEST_REMEMBERED = 48
 #: Low bits of an agenda entry, which hold a place in the word.
 PLACE_BITS = 40
