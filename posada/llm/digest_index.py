@@ -45,15 +45,18 @@ class DigestIndex:
         digests.repartition(self.buckets, KEY).write.insertInto(self.table)
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def deduplicate(docs: DataFrame, index: DigestIndex, load: str | None = None) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     ``keep_id`` names the document that stays for this text: the one in the index, or else the
     smallest ``doc_id`` among these rows, which then enters the index. ``group_size`` counts the
     rows of ``docs`` with this text. Exactly one row of a new text is ``kept``, also where rows
     repeat an id; null ids come last. Null texts equal empty ones; other columns are ignored.
+
+    ``load`` names these rows. A load that broke off is repeated under its name, with the same rows:
+    texts that it had entered count as its own, so the same rows are kept as without the break.
     """
-    load = uuid.uuid4().hex
+    load = load or uuid.uuid4().hex
     rows = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_digest(F.col("text")).alias(KEY),
                               F.monotonically_increasing_id().alias("_row")))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posada.sources.staging import staged
@@ -26,6 +26,20 @@ def line_windows(rows: DataFrame) -> DataFrame:
             .select("_row", "doc_id", "at", F.md5(F.concat_ws("", "three")).alias("window")))
 
 
+def uncovered(lines: Column, starts: Column) -> Column:
+    """The text between the windows that begin at the line numbers ``starts``, which rise.
+
+    Overlapping windows leave nothing between them, so each run of them is cut out as one range.
+    """
+    def between(line: Column, start: Column, following: Column) -> Column:
+        return F.slice(line, start + WINDOW_LINES + 1, F.greatest(following - start - WINDOW_LINES, F.lit(0)))
+
+    # An array of one holds the lines, so that the text is split once and not for every range.
+    return F.transform(F.array(lines), lambda line: F.array_join(F.flatten(F.zip_with(
+        F.concat(F.array(F.lit(-WINDOW_LINES)), starts), F.concat(starts, F.array(F.size(line))),
+        lambda start, following: between(line, start, following))), "\n"))[0]
+
+
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with the same columns, less every line inside a repeated three-line window.
 
@@ -43,10 +57,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     repeated = staged(windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                       .where("n > 1").select("window", "first"))
     later = windows.join(repeated, "window").where(place > F.col("first"))
-    covered = later.groupBy("_row").agg(F.array_distinct(F.flatten(F.collect_list(
-        F.sequence("at", F.col("at") + WINDOW_LINES - 1)))).alias("_covered"))
-    lines = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_covered", i))
-    rest = F.when(F.col("_covered").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
+    covered = later.groupBy("_row").agg(F.array_sort(F.collect_set("at")).alias("_covered"))
+    rest = F.when(F.col("_covered").isNull(), F.col("text")).otherwise(uncovered(F.split("text", "\n"), F.col("_covered")))
     result = (numbered.join(covered.hint("shuffle_hash"), "_row", "left").withColumn("text", rest)
               .where(F.col("_covered").isNull() | F.col("text").rlike(r"\S")))
     if "n_chars" in names:
