@@ -2,14 +2,15 @@
 
 Texts are cut into words before white space, since no piece goes on past it. A word starts as
 single characters; an agenda of all neighbouring pairs that form a piece, best score first,
-decides which to merge next. Words are remembered, so each goes through its merges about once
-in a worker. Every new word is also given to the sentencepiece library.
+decides which to merge next. Frequent words are remembered, so each goes through its merges about
+once in a worker. Every new word is also given to the sentencepiece library.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: Words remembered per worker (about 120 MB), and the most characters of one.
-REMEMBERED_WORDS = 450_000
+#: Words that are remembered until the next so many are met (about 100 MB per worker), and the most characters of one.
+REMEMBERED_WORDS = 200_000
 LONGEST_REMEMBERED = 48
 #: Low bits of an agenda entry, which hold a place in the word.
 PLACE_BITS = 40
@@ -56,12 +57,17 @@ class PieceEncoder:
             raise ValueError(f"{path}: pieces go on past white space")
         self.bytes = [self.library.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
         self.differing = 0
-        self._words: dict[str, list[int]] = {}
+        #: Ids of words as 32-bit numbers: those met lately, and the same from before.
+        self._words: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word: the best-scored pair is merged first, of equal ones the leftmost."""
         symbols = self._merge_short(word) if len(word) <= SHORT_WORD else self._merge_long(word)
-        ids: list[int] = []
+        try:
+            return [self.ids[symbol] for symbol in symbols]
+        except KeyError:
+            ids: list[int] = []
         for symbol in symbols:
             if symbol in self.ids:
                 ids.append(self.ids[symbol])
@@ -108,26 +114,49 @@ class PieceEncoder:
                 heappush(agenda, best << PLACE_BITS | earlier)
         return [symbol for symbol in symbols if symbol]
 
+    def checked(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word; where the library disagrees, its own.
+
+        It is given all words in a row, and each by itself only if the ids differ. No word but the last
+        may be white space alone, which would run into the next one.
+        """
+        found = list(map(self.merge, words))
+        # The library puts one space before a text by itself.
+        if self.library.encode("".join(words)[1:].replace(SPACE, " ")) != list(chain.from_iterable(found)):
+            for place, word in enumerate(words):
+                expected = self.library.encode(word[1:].replace(SPACE, " "))
+                if found[place] != expected and word != SPACE:
+                    self.differing += 1
+                    found[place] = expected
+        return found
+
     def encode(self, text: str | None) -> list[int]:
         """Ids of a whole text; a null or empty one has none."""
+        return self.id_array(text).tolist()
+
+    def id_array(self, text: str | None) -> np.ndarray:
+        """The same as an array of 32-bit numbers."""
         if not text:
-            return []
+            return np.empty(0, np.int32)
         words = _WORD.findall(SPACE + text.replace(" ", SPACE))
-        new = [word for word in set(words) if word not in self._words]
-        if len(self._words) + len(new) > REMEMBERED_WORDS:
-            self._words.clear()
-            new = list(set(words))
-        # The library puts one space before a text by itself.
-        checked = self.library.encode([word[1:].replace(SPACE, " ") for word in new], num_threads=1) if new else []
-        found = {}
-        for word, expected in zip(new, checked):
-            found[word] = self.merge(word)
-            if found[word] != expected and word != SPACE:
-                self.differing += 1
-                found[word] = expected
-        self._words.update((word, ids) for word, ids in found.items() if len(word) <= LONGEST_REMEMBERED)
-        known = self._words
-        return list(chain.from_iterable([known[word] if word in known else found[word] for word in words]))
+        known, earlier, new = self._words, self._earlier, []
+        for word in set(words).difference(known):
+            if word in earlier:
+                known[word] = earlier[word]
+            else:
+                new.append(word)
+        if new:
+            if not words[-1].strip(SPACE) and words[-1] in new:
+                new.remove(words[-1])
+                new.append(words[-1])
+            known.update((word, struct.pack(f"{len(ids)}i", *ids)) for word, ids in zip(new, self.checked(new)))
+        found = np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del known[word]
+        if len(known) > REMEMBERED_WORDS:
+            self._words, self._earlier = {}, known
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -162,7 +191,7 @@ def _with_column(rows: DataFrame, source: str, kind: str, target: str, made: str
         for batch in batches:
             values = batch.column(batch.num_columns - 1)
             if way == "encode":
-                ids = [np.array(encoder.encode(value.as_py()), np.int32) for value in values]
+                ids = [encoder.id_array(value.as_py()) for value in values]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 column = pa.ListArray.from_arrays(ends, np.concatenate(ids or [np.empty(0, np.int32)]))
             else:
