@@ -24,9 +24,9 @@ from posada.sources.staging import staged
 
 BUCKETS = 1 << 15
 DIRECTIONS = 192
-#: The projection is fitted on about so many documents, read by a bounded number of tasks.
-SAMPLE_DOCUMENTS = 8_000
-SAMPLE_TASKS = 8
+#: Pairs of words that a task holds before it counts them, partitions of documents that one task
+#: counts, and parts that the counts are multiplied in.
+PAIRS_HELD, PARTITIONS_PER_TASK, PARTS = 1 << 23, 4, 64
 #: Windows start at every so many words; the shortest are this many steps long.
 STEP = 8
 SHORTEST_WINDOW = 5
@@ -147,28 +147,55 @@ class Searcher:
         text = np.repeat(np.arange(len(blocks)), blocks)
         step = np.arange(last[-1]) - (last - blocks)[text]
         at = first[text] + step * STEP
-        words = np.flatnonzero(self.telling[buckets_of(hashes)])
-        sums = block_sums(self.projection[buckets_of(hashes[words])], np.searchsorted(at, words, "right") - 1, len(at))
-        running = np.concatenate([np.zeros((1, sums.shape[1]), np.float32), np.cumsum(sums, axis=0)])
-        for steps, (items, latent) in self.by_window.items():
-            window = running[np.minimum(np.arange(len(at)) + steps, last[text])] - running[:-1]
-            own, lengths = np.linalg.norm(latent, axis=0), np.linalg.norm(window, axis=1)
+        buckets = buckets_of(hashes)
+        words = np.flatnonzero(self.telling[buckets])
+        sums = block_sums(self.projection, buckets[words], np.searchsorted(at, words, "right") - 1, len(at))
+        for steps, window in window_sums(sums, last[text] - np.arange(len(at)), sorted(self.by_window)):
+            items, latent = self.by_window[steps]
+            own, lengths = np.linalg.norm(latent, axis=0), np.sqrt(np.einsum("ij,ij->i", window, window))
             rows = np.flatnonzero((lengths >= LEAST_PROJECTION * own.min()) & (step % apart(steps) == 0))
             products = window[rows] @ latent
-            near = (products >= LEAST_COSINE * own * lengths[rows, None]) & (products >= LEAST_PROJECTION * own**2)
-            for row, column in zip(*map(np.ndarray.tolist, np.nonzero(near))):
-                yield int(text[rows[row]]), int(items[column]), int(at[rows[row]]), steps
+            row, column = np.divmod(np.flatnonzero(products >= LEAST_PROJECTION * own**2), len(own))
+            near = products[row, column] >= LEAST_COSINE * own[column] * lengths[rows[row]]
+            for row, column in zip(rows[row[near]].tolist(), column[near].tolist()):
+                yield int(text[row]), int(items[column]), int(at[row]), steps
 
 
-def block_sums(vectors: np.ndarray, block: np.ndarray, blocks: int) -> np.ndarray:
-    """Sum of the vectors of each block; ``block`` rises."""
+def block_sums(vectors: np.ndarray, words: np.ndarray, block: np.ndarray, blocks: int) -> np.ndarray:
+    """Sum of the vectors of each block's words; ``block`` rises."""
     sums = np.zeros((blocks, vectors.shape[1]), np.float32)
-    starts = np.flatnonzero(np.diff(block, prepend=-1))
-    if len(starts):
-        sums[block[starts]] = np.add.reduceat(vectors, starts, axis=0)
+    at = np.flatnonzero(np.diff(block, prepend=-1))
+    left = np.diff(at, append=len(block))
+    while len(at):  # the first word of every block, then the second
+        sums[block[at]] += vectors[words[at]]
+        at, left = at[left > 1] + 1, left[left > 1] - 1
     return sums
 
 
+def window_sums(sums: np.ndarray, left: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the rising ``lengths``, the sums of so many blocks from every block on.
+
+    A window ends with its text, which has ``left`` blocks from each block on.
+    """
+    def longer(window: np.ndarray, more: np.ndarray, by: int) -> np.ndarray:
+        """``window`` and what ``more`` has ``by`` blocks further on."""
+        out = window.copy()
+        out[:-by] += more[by:]
+        ends = np.flatnonzero(left <= by)
+        out[ends] = window[ends]
+        return out
+
+    power, doubled = 1, sums
+    for length in lengths:
+        while 2 * power <= length:
+            power, doubled = 2 * power, longer(doubled, doubled, power)
+        rest, window = length - power, doubled
+        if rest:
+            _, end = next(window_sums(sums, left, [rest]))
+            window = longer(window, end, power)
+        yield length, window
+
+
 def run_keys(hashes: np.ndarray, length: int) -> np.ndarray:
     """One number for every ``length`` words in a row."""
     keys = np.zeros(max(0, len(hashes) - length + 1), np.uint64)
@@ -189,8 +216,8 @@ def word_weights(docs: DataFrame) -> np.ndarray:
             for _, data, offsets in text_slices(batch.column(0)):
                 starts, ends, first = find_words(data, offsets, ALPHANUMERIC)
                 text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-                pairs = np.unique(text * BUCKETS + buckets_of(hash_words(data, starts, ends)))
-                totals[:BUCKETS] += np.bincount(pairs % BUCKETS, minlength=BUCKETS)
+                pairs = np.sort(text * BUCKETS + buckets_of(hash_words(data, starts, ends)))
+                totals[:BUCKETS] += np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % BUCKETS, minlength=BUCKETS)
                 documents += len(offsets) - 1
         totals[BUCKETS] = documents
         seen = np.flatnonzero(totals)
@@ -212,47 +239,98 @@ def telling_words(items: list[Item], weights: np.ndarray) -> np.ndarray:
     return kept
 
 
+def pairs_in_passages(codes: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
+    """``code * BUCKETS + other code``, the smaller one first, for words in the same passage.
+
+    Every two words give one number, two if they are equal, and every word one with itself: so often does
+    the pair count in the product of the passages' word counts. Words with code -1 are left out; texts
+    begin at the words ``first``, and their passages follow each other without overlap.
+    """
+    words = np.flatnonzero(codes >= 0)
+    text = np.searchsorted(first, words, "right") - 1
+    passage = text * len(codes) + (words - first[text]) // (SHORTEST_WINDOW * STEP)
+    codes = codes[words].astype(np.int64)
+    yield codes * (BUCKETS + 1)
+    at, by = np.arange(len(words)), 1
+    while len(at := at[:np.searchsorted(at, len(words) - by)]):
+        at = at[passage[at] == passage[at + by]]
+        one, other = codes[at], codes[at + by]
+        yield np.minimum(one, other) * BUCKETS + np.maximum(one, other)
+        yield one[one == other] * (BUCKETS + 1)
+        by += 1
+
+
+def words_together(docs: DataFrame, used: np.ndarray) -> DataFrame:
+    """``one, other, n``: how often two of the ``used`` buckets stand in a passage, over all documents.
+
+    Buckets are told by their place in ``used``; each pair comes once, the smaller place first.
+    """
+    code = np.full(BUCKETS, -1, np.int32)
+    code[used] = np.arange(len(used))
+
+    def counted(pairs: list[np.ndarray]) -> pa.RecordBatch:
+        pair, n = np.unique(np.concatenate([np.empty(0, np.int64), *pairs]), return_counts=True)
+        return pa.record_batch({"one": (pair // BUCKETS).astype(np.int32), "other": (pair % BUCKETS).astype(np.int32), "n": n.astype(np.int64)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column(0)):
+                starts, ends, first = find_words(data, offsets, ALPHANUMERIC)
+                for pairs in pairs_in_passages(code[buckets_of(hash_words(data, starts, ends))], first):
+                    held.append(pairs)
+                    size += len(pairs)
+                    if size >= PAIRS_HELD:
+                        yield counted(held)
+                        held, size = [], 0
+        yield counted(held)
+
+    texts = docs.select(F.col("text").cast("string"))
+    tasks = -(-texts.rdd.getNumPartitions() // PARTITIONS_PER_TASK)
+    return texts.coalesce(max(1, tasks)).mapInArrow(count, "one int, other int, n long").groupBy("one", "other").agg(F.sum("n").alias("n"))
+
+
 def latent_directions(docs: DataFrame, weights: np.ndarray, items: list[Item], rounds: int = 2) -> np.ndarray:
     """Leading right singular vectors (BUCKETS x DIRECTIONS) of the passages' TF-IDF matrix.
 
-    Each round multiplies the matrix and its transpose into a thin random basis: tasks handle
-    the rows they have and send one thin matrix each, whose sum is made orthogonal. The rows are
-    passages of a bounded sample of documents and the benchmark items themselves.
+    The rows are the passages of all documents and of the benchmark items. One pass over the documents counts which
+    words stand together, which gives the transposed matrix times the matrix. Each round multiplies that into a thin
+    random basis, part by part, and makes the result orthogonal.
     """
-    sc = docs.sparkSession.sparkContext
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit("passages")), F.lit(1_000_000)) < int(share * 1_000_000)
-    texts = docs.where(chosen).select(F.col("text").cast("string").alias("text"))
-    sample = staged(texts.repartition(SAMPLE_TASKS)).coalesce(SAMPLE_TASKS)
     used = np.flatnonzero(weights)
     basis = np.zeros((BUCKETS, DIRECTIONS), np.float32)
     basis[used] = np.random.default_rng(11).standard_normal((len(used), DIRECTIONS))
-
-    def product(hashes: np.ndarray, basis: np.ndarray, out: np.ndarray) -> None:
-        """Add the part of these words' passages to (transposed matrix x matrix x basis)."""
-        buckets = buckets_of(hashes)
+    if len(used) <= DIRECTIONS:
+        basis[used] = np.eye(len(used), DIRECTIONS)
+        return basis
+    pairs = staged(words_together(docs, used))
+    mirrored = pairs.where("one <> other").select(F.col("other").alias("one"), F.col("one").alias("other"), "n")
+    parts = pairs.union(mirrored).withColumn("part", F.col("one") % PARTS)
+
+    def add_passages(item: Item, out: np.ndarray) -> None:
+        """Add the part of an item's passages to (transposed matrix x matrix x basis)."""
+        buckets = buckets_of(item.words)
         words = np.flatnonzero(weights[buckets])
         buckets, passage = buckets[words], words // (SHORTEST_WINDOW * STEP)
-        weighted = weights[buckets][:, None]
-        rows = block_sums(basis[buckets] * weighted, passage, len(hashes) // (SHORTEST_WINDOW * STEP) + 1)
-        np.add.at(out, buckets, rows[passage] * weighted)
+        rows = block_sums(basis * weights[:, None], buckets, passage, len(item.words) // (SHORTEST_WINDOW * STEP) + 1)
+        np.add.at(out, buckets, rows[passage] * weights[buckets][:, None])
 
     for _ in range(rounds):
-        shared = sc.broadcast(basis)
+        shared = docs.sparkSession.sparkContext.broadcast(basis[used] * weights[used][:, None])
 
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            out = np.zeros((BUCKETS, DIRECTIONS), np.float32)
-            for batch in batches:
-                for _, data, offsets in text_slices(batch.column(0)):
-                    product(hash_words(data, *find_words(data, offsets, ALPHANUMERIC)[:2]), shared.value, out)
-            yield pa.record_batch({"part": pa.array([out[used].tobytes()], pa.binary())})
+        def multiply(part: pa.Table) -> pa.Table:
+            one, other, n = (part[name].to_numpy() for name in ("one", "other", "n"))
+            counts = np.zeros((-(-len(used) // PARTS), len(used)), np.float32)
+            counts[one // PARTS, other] = n
+            return pa.table({"part": part["part"][:1], "rows": pa.array([(counts @ shared.value).tobytes()], pa.binary())})
 
         total = np.zeros((BUCKETS, DIRECTIONS), np.float32)
-        for row in sample.mapInArrow(multiply, "part binary").toLocalIterator():
-            total[used] += np.frombuffer(row["part"], np.float32).reshape(len(used), DIRECTIONS)
+        for row in parts.groupBy("part").applyInArrow(multiply, "part int, rows binary").collect():
+            own = used[row["part"]::PARTS]
+            total[own] = np.frombuffer(row["rows"], np.float32).reshape(-1, DIRECTIONS)[:len(own)] * weights[own][:, None]
         for item in items:
-            product(item.words, basis, total)
-        basis[used] = np.linalg.qr(total[used])[0] if len(used) > DIRECTIONS else np.eye(len(used), DIRECTIONS)
+            add_passages(item, total)
+        basis[used] = np.linalg.qr(total[used])[0]
     return basis
 
 

@@ -97,6 +97,26 @@ def test_leaks_word_for_word_and_reworded(spark):
     assert leaks.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_directions_come_from_the_passages_of_all_documents(spark, monkeypatch):
+    """Against the same rounds on the whole matrix of passages."""
+    monkeypatch.setattr(leaks, "DIRECTIONS", 4)
+    monkeypatch.setattr(leaks, "PAIRS_HELD", 50_000)
+    rng = random.Random(4)
+    texts = [" ".join(f"w{int(rng.triangular(0, 90, 0))}" for _ in range(rng.choice([0, 3, 12, 95]) if i < 300 else 9)) for i in range(9_000)]
+    hashes = [words_of(text) for text in texts]
+    used = np.unique(leaks.buckets_of(np.concatenate(hashes)))[::2]
+    weights = np.zeros(leaks.BUCKETS, np.float32)
+    weights[used] = np.random.default_rng(1).uniform(1, 3, len(used))
+    passages = [words[k:k + 40] for words in hashes for k in range(0, len(words), 40)]
+    matrix = np.array([np.bincount(leaks.buckets_of(words), minlength=leaks.BUCKETS)[used] * weights[used] for words in passages])
+    expected = np.random.default_rng(11).standard_normal((len(used), 4))
+    for _ in range(2):
+        expected = np.linalg.qr(matrix.T @ (matrix @ expected))[0]
+    docs = spark.createDataFrame([*enumerate(texts), (None, None)], "doc_id long, text string")
+    found = leaks.latent_directions(docs, weights, [])[used]
+    assert np.allclose(found @ found.T, expected @ expected.T, atol=1e-4)
+
+
 def test_every_item_is_searched_for_in_some_pass(spark, monkeypatch):
     monkeypatch.setattr(leaks, "ITEMS_PER_PASS", 3)
     rng = random.Random(5)
