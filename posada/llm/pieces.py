@@ -1,20 +1,21 @@
 """SentencePiece encoding and decoding of whole texts, for vocabularies built by merges.
 
-Texts are cut into words before white space, since no piece goes on past it. A word starts as
-single characters; an agenda of all neighbouring pairs that form a piece, best score first,
-decides which to merge next. Frequent words are remembered, so each goes through its merges about
-once in a worker. Every new word is also given to the sentencepiece library.
+Texts are cut into words between any two characters that stand together in no piece, such as a
+letter and a full stop, since no merge can cross there. A word starts as single characters; an
+agenda of all neighbouring pairs that form a piece, best score first, decides which to merge next.
+Frequent words are remembered, so each goes through its merges about once in a worker. Every new
+word is also given to the sentencepiece library.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import struct
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, repeat
 from operator import add
 
 import numpy as np
@@ -33,7 +34,6 @@ LAST_PLACE = (1 << PLACE_BITS) - 1
 #: The agenda of a word up to this length is a plain list by place, which is quicker to search than a heap is to keep.
 SHORT_WORD = 40
 _NO_PIECE = 1 << 40
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
 def model_file(tokenizer_dir: str | None = None) -> str:
@@ -53,8 +53,16 @@ class PieceEncoder:
         scores = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
         places = {score: place for place, score in enumerate(sorted(set(scores.values()), reverse=True))}
         self._ranks = {piece: places[score] for piece, score in scores.items()}
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
-            raise ValueError(f"{path}: pieces go on past white space")
+        pairs = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
+        inner = sorted(set(chain.from_iterable(pairs)))
+        #: For every code point its place among the characters of longer pieces, from 1, or 0; and which of them never stand together.
+        self._places = np.zeros(sys.maxunicode + 1, np.int32)
+        self._places[list(map(ord, inner))] = np.arange(1, len(inner) + 1)
+        self._cuts = np.ones((len(inner) + 1, len(inner) + 1), bool)
+        for pair in pairs:
+            self._cuts[tuple(self._places[list(map(ord, pair))])] = False
+        #: A character that is in no piece, to keep words apart for the library.
+        self._apart = next(character for character in map(chr, range(1, sys.maxunicode)) if not any(character in piece for piece in self.ids))
         self.bytes = [self.library.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
         self.differing = 0
         #: Ids of words as 32-bit numbers: those met lately, and the same from before.
@@ -77,7 +85,7 @@ class PieceEncoder:
 
     def _merge_short(self, word: str) -> list[str]:
         symbols, rank = list(word), self._ranks.get
-        agenda = [rank(pair, _NO_PIECE) for pair in map(add, symbols, symbols[1:])]
+        agenda = list(map(rank, map(add, symbols, symbols[1:]), repeat(_NO_PIECE)))
         while agenda and (best := min(agenda)) != _NO_PIECE:
             left = agenda.index(best)
             symbols[left] += symbols.pop(left + 1)
@@ -114,22 +122,32 @@ class PieceEncoder:
                 heappush(agenda, best << PLACE_BITS | earlier)
         return [symbol for symbol in symbols if symbol]
 
+    def words(self, text: str) -> list[str]:
+        """``text`` cut wherever no merge can cross."""
+        places = self._places.take(np.frombuffer(text.encode("utf-32-le"), np.int32))
+        cuts = [0, *(np.flatnonzero(self._cuts.take(places[:-1] * len(self._cuts) + places[1:])) + 1).tolist(), len(text)]
+        return list(map(text.__getitem__, map(slice, cuts, cuts[1:])))
+
     def checked(self, words: list[str]) -> list[list[int]]:
         """Ids of each word; where the library disagrees, its own.
 
-        It is given all words in a row, and each by itself only if the ids differ. No word but the last
-        may be white space alone, which would run into the next one.
+        It is given all words in a row, and each by itself only if the ids differ.
         """
-        found = list(map(self.merge, words))
+        found, apart = list(map(self.merge, words)), self.merge(self._apart)
         # The library puts one space before a text by itself.
-        if self.library.encode("".join(words)[1:].replace(SPACE, " ")) != list(chain.from_iterable(found)):
+        if self._library_ids(words) != self.merge(SPACE) + list(chain.from_iterable(apart + ids for ids in found)):
+            before = len(self._library_ids([""]))
             for place, word in enumerate(words):
-                expected = self.library.encode(word[1:].replace(SPACE, " "))
-                if found[place] != expected and word != SPACE:
+                expected = self._library_ids([word])[before:]
+                if found[place] != expected:
                     self.differing += 1
                     found[place] = expected
         return found
 
+    def _library_ids(self, words: list[str]) -> list[int]:
+        """What the library gives for a space and all words, each after the character that keeps them apart."""
+        return self.library.encode(self._apart.join(["", *words]).replace(SPACE, " "))
+
     def encode(self, text: str | None) -> list[int]:
         """Ids of a whole text; a null or empty one has none."""
         return self.id_array(text).tolist()
@@ -138,7 +156,7 @@ class PieceEncoder:
         """The same as an array of 32-bit numbers."""
         if not text:
             return np.empty(0, np.int32)
-        words = _WORD.findall(SPACE + text.replace(" ", SPACE))
+        words = self.words(SPACE + text.replace(" ", SPACE))
         known, earlier, new = self._words, self._earlier, []
         for word in set(words).difference(known):
             if word in earlier:
@@ -146,9 +164,6 @@ class PieceEncoder:
             else:
                 new.append(word)
         if new:
-            if not words[-1].strip(SPACE) and words[-1] in new:
-                new.remove(words[-1])
-                new.append(words[-1])
             known.update((word, struct.pack(f"{len(ids)}i", *ids)) for word, ids in zip(new, self.checked(new)))
         found = np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
         for word in new:

@@ -39,6 +39,23 @@ def test_a_full_memory_changes_nothing(library, monkeypatch):
         assert encoder.encode(text) == library.encode(text)
 
 
+def test_a_word_is_merged_once_whatever_stands_beside_it(library, monkeypatch):
+    encoder, merged = pieces.PieceEncoder(pieces.model_file()), []
+    merge = encoder.merge
+    monkeypatch.setattr(encoder, "merge", lambda word: merged.append(word) or merge(word))
+    for text in ["the garden", "the garden.", "(garden) garden!!\nthe garden,"]:
+        assert encoder.encode(text) == library.encode(text)
+    assert merged.count("▁garden") == 1 and sum("garden" in word for word in merged) <= 2
+
+
+def test_where_the_library_disagrees_its_ids_are_taken(library):
+    encoder = pieces.PieceEncoder(pieces.model_file())
+    encoder.merge = lambda word, merge=encoder.merge: merge(word)[::-1]
+    text = "Unbelievable gardens, (again) and  again.\n"
+    assert encoder.encode(text) == library.encode(text)
+    assert encoder.differing > 0
+
+
 def test_columns_are_added_and_round_trip(spark, library):
     docs = spark.createDataFrame([(*row, "replaced", 1) for row in ROWS], SCHEMA).repartition(3)
     encoded = pieces.encode_pieces(docs, pieces.model_file())
