@@ -19,9 +19,10 @@ from posada.sources.staging import staged
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the labelled languages.
 
-    Texts that are null, have no letter or are far less likely than the labelled ones go.
+    Texts that are null, have no letter or are far less likely than the labelled ones go. What is
+    likely is learnt from all labelled documents.
     """
-    predicted = language.predict(docs.drop("lang_pred", "score", "familiar"), language.train(docs))
+    predicted = language.predict(docs.drop("lang_pred", "score", "familiar"), language.train(docs, per_language=None))
     return predicted.where("familiar").select(*docs.columns)
 
 

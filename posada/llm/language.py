@@ -22,7 +22,7 @@ ORDERS = (1, 2, 3)
 #: Hashed features; one more row stands for n-grams that would cross from one text to the next.
 BUCKETS = 1 << 16
 SMOOTHING = 0.5
-#: About so many documents per language train the model.
+#: About so many documents per language train the model, unless it is to learn from all.
 SAMPLE_PER_LANGUAGE = 4_000
 SAMPLE_TASKS = 16
 #: A text is unfamiliar when its letters are less likely than those of the training texts by more than
@@ -83,11 +83,11 @@ def among_letters(texts: list[str]) -> np.ndarray:
     return np.logical_and.reduce([letter[k:k + length] for k in range(max(ORDERS))])
 
 
-def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
+def train(labelled: DataFrame, per_language: int | None = SAMPLE_PER_LANGUAGE) -> Model:
     """Learn from ``doc_id, text, lang`` rows; rows with a null text or language are left out.
 
-    At most about ``per_language`` documents of each language are read; the counts that reach
-    the driver are bounded by languages times BUCKETS.
+    At most about ``per_language`` documents of each language are read, all of them if it is None; the
+    counts that reach the driver are bounded by languages times BUCKETS.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}  # counts of all n-grams and of those among letters
@@ -103,8 +103,11 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model
             yield pa.record_batch({"lang": [lang] * len(seen), "bucket": seen, "n": counts[0, seen], "among_letters": counts[1, seen]})
 
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sample = bounded_sample(rows.select("doc_id", "text", "lang"), "lang", per_language).select("lang", "text")
-    counts = (staged(sample.repartition(SAMPLE_TASKS)).mapInArrow(count, "lang string, bucket long, n long, among_letters long")
+    learnt = rows.select("lang", "text")
+    if per_language is not None:
+        sample = bounded_sample(rows.select("doc_id", "text", "lang"), "lang", per_language)
+        learnt = staged(sample.select("lang", "text").repartition(SAMPLE_TASKS))
+    counts = (learnt.mapInArrow(count, "lang string, bucket long, n long, among_letters long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n"), F.sum("among_letters").alias("among_letters")).toPandas())
     documents = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(counts["lang"].unique())

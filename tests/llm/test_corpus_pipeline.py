@@ -5,6 +5,8 @@ import random
 import corpus_pipeline
 import pytest
 
+from posada.llm import language, sampling
+
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = {"aa": "ka lo mi ne ru ta so vi".split(), "bb": "sch ung ver ich zt ost erb".split()}
 
@@ -44,6 +46,18 @@ def test_a_stage_removes_what_it_is_for(spark, corpus, name, removed):
     assert {i for i, text in after.items() if text != before[i]} == ({106} if name == "repeated passages" else set())
 
 
+def test_languages_are_learnt_from_all_documents(spark):
+    """Texts in a script that only documents outside a training sample have are kept."""
+    size, rng = language.SAMPLE_PER_LANGUAGE * 5 // 4, random.Random(13)
+    ids = spark.range(size).selectExpr("id AS doc_id", "'aa' AS lang")
+    drawn = {r["doc_id"] for r in sampling.bounded_sample(ids, "lang", language.SAMPLE_PER_LANGUAGE).collect()}
+    assert 0 < len(drawn) < size
+    other = str.maketrans("aeioklmnrstuv", "аеиоклмнрстув")
+    texts = [prose(rng, n=20) if i in drawn else prose(rng, n=20).translate(other) for i in range(size)]
+    docs = spark.createDataFrame([(i, text, "aa", "made up", len(text)) for i, text in enumerate(texts)], SCHEMA)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == size
+
+
 def test_all_stages_in_a_row(spark, corpus):
     docs, folder = corpus
     packed = corpus_pipeline.run(spark, folder)
