@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from posada.functions import valid_date
@@ -25,20 +25,16 @@ def _kind_fits() -> dict[str, Column]:
     return {WHOLE: kind == "BIGINT", DECIMAL: (kind == "BIGINT") | kind.startswith("DECIMAL") | (kind == "DOUBLE"), BOOLEAN: kind == "BOOLEAN"}
 
 
-def _profile(values: DataFrame, columns: DataFrame, rows: DataFrame, fits: dict[str, Column]) -> DataFrame:
-    """One row per column of ``columns`` from the non-empty ``values`` (columna, valor and what ``fits`` needs).
+def _by_column(different: DataFrame, fits: dict[str, Column], *more: Column) -> DataFrame:
+    """``columna, n, tipo, llenos, distintos`` and ``more`` from the different values (columna, valor, n and what ``fits`` names).
 
-    Equal values are counted before they meet, so each is judged once. Whether a type fits is
-    true of all values or of none, in whatever order and parts they are looked at.
+    Only non-empty values are judged. Whether a type fits is true of all of them or of none, in
+    whatever order and parts they are looked at.
     """
-    judged = values.select("columna", "valor", *[fit.alias(name) for name, fit in fits.items()])
-    different = judged.groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("n"), *[F.bool_and(name).alias(name) for name in fits])
-    found = different.groupBy("columna").agg(F.sum("n").alias("llenos"), F.count(F.lit(1)).alias("distintos"),
-                                             *[F.bool_and(name).alias(name) for name in fits])
-    kind = F.coalesce(*[F.when(F.col(name), F.lit(name)) for name in fits], F.lit(TEXT))
-    return (columns.join(found, "columna", "left").join(rows)
-            .select("columna", kind.alias("tipo"), "filas", (F.col("filas") - F.coalesce("llenos", F.lit(0))).alias("vacios"),
-                    F.coalesce("distintos", F.lit(0)).alias("distintos")))
+    filled = F.col("valor") != ""
+    kind = F.coalesce(*[F.when(F.bool_and(F.when(filled, F.col(name))), F.lit(name)) for name in fits], F.lit(TEXT))
+    return different.groupBy("columna").agg(F.sum("n").alias("n"), kind.alias("tipo"), F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).alias("llenos"),
+                                            F.count_if(filled).alias("distintos"), *more)
 
 
 def profile_texts(df: DataFrame) -> DataFrame:
@@ -46,20 +42,31 @@ def profile_texts(df: DataFrame) -> DataFrame:
 
     ``tipo`` is the first of whole number, decimal, boolean and calendar date that fits every
     non-empty value, else text. Empty means NULL or no character; white space is a value.
+    Equal values are counted before they are judged, so each is judged once.
     """
     names = df.sparkSession.createDataFrame([(name,) for name in df.columns], "columna string")
     pairs = F.array(*[F.struct(F.lit(name).alias("columna"), F.col(f"`{name}`").cast("string").alias("valor")) for name in df.columns])
-    values = df.select(F.inline(pairs)).where("valor != ''")
-    return _profile(values, names, df.agg(F.count(F.lit(1)).alias("filas")), _text_fits())
+    different = df.select(F.inline(pairs)).groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("n"))
+    fits = _text_fits()
+    found = _by_column(different.select("*", *[fit.alias(name) for name, fit in fits.items()]), fits)
+    return (names.join(found, "columna", "left").select("columna", F.coalesce("tipo", F.lit(TEXT)).alias("tipo"), F.coalesce("n", F.lit(0)).alias("filas"),
+                                                        F.coalesce(F.col("n") - F.col("llenos"), F.lit(0)).alias("vacios"),
+                                                        F.coalesce("distintos", F.lit(0)).alias("distintos")))
 
 
 def profile_elements(elements: DataFrame) -> DataFrame:
     """The same for the fields of JSON objects in the variant column ``element``, judged by their JSON kind.
 
-    The columns are all fields that occur; an object without one has an empty value there.
+    The columns are all fields that occur; an object without one has an empty value there. The
+    elements are read once: each counts with its first field, or with a row of its own if it has none.
     """
-    fields = elements.select("element").lateralJoin(elements.sparkSession.tvf.variant_explode(F.col("element").outer()))
-    values = fields.select(F.col("key").alias("columna"), F.try_variant_get("value", "$", "string").alias("valor"),
-                           F.schema_of_variant("value").alias("clase"))
-    return _profile(values.where("valor != ''"), values.select("columna").distinct(),
-                    elements.agg(F.count(F.lit(1)).alias("filas")), _kind_fits())
+    fields = elements.select("element").lateralJoin(elements.sparkSession.tvf.variant_explode_outer(F.col("element").outer()))
+    values = fields.select(F.col("key").alias("columna"), F.when(F.col("key").isNotNull(), F.try_variant_get("value", "$", "string")).alias("valor"),
+                           F.schema_of_variant("value").alias("clase"), "pos")
+    fits = _kind_fits()
+    different = (values.select("columna", "valor", "pos", *[fit.alias(name) for name, fit in fits.items()]).groupBy("columna", "valor")
+                 .agg(F.count("pos").alias("n"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("elementos"),
+                      *[F.bool_and(name).alias(name) for name in fits]))
+    found = _by_column(different, fits, F.sum("elementos").alias("elementos"))
+    return (found.withColumn("filas", F.sum("elementos").over(Window.partitionBy())).where("n > 0")
+            .select("columna", "tipo", "filas", (F.col("filas") - F.col("llenos")).alias("vacios"), "distintos"))

@@ -34,6 +34,20 @@ def test_json_arrays_in_any_layout_and_split(spark, small_splits, tmp_path, layo
         assert sorted(values, key=lambda v: v["id"]) == ([] if layout in ("empty", "blank") else ELEMENTS)
 
 
+def test_json_elements_longer_than_a_split(spark, small_splits, tmp_path):
+    elements = [{"id": i, "n": [{"k": k} for k in range(size)]} for i, size in enumerate([1, 200, 0, 90, 2])]
+    (tmp_path / "long.json").write_text(json.dumps(elements, indent=1))
+    found = scan_json_array(spark, str(tmp_path)).select(F.to_json("element").alias("e")).collect()
+    assert sorted((json.loads(r["e"]) for r in found), key=lambda v: v["id"]) == elements
+
+
+def test_lines_of_json_arrays_are_neither_sorted_nor_read_again_for_every_figure(spark, tmp_path):
+    (tmp_path / "one.json").write_text(LAYOUTS["pretty"])
+    plan = profile_elements(scan_json_array(spark, str(tmp_path)))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan text") <= 4
+    assert not [line for line in plan.splitlines() if "Window" in line and "value" in line]
+
+
 def test_csv_without_breaks_in_values_is_read_by_several_tasks(spark, small_splits, tmp_path):
     lines = ["a,b", *(f'{i},"x ""{i}"", y"' for i in range(300))]
     (tmp_path / "plain.csv").write_text("\n".join(lines) + "\n")
@@ -63,3 +77,11 @@ def test_empty_columns_and_fields(spark):
     elements = spark.createDataFrame([(t,) for t in texts], "t string").select(F.parse_json("t").alias("element"))
     assert {tuple(r) for r in profile_elements(elements).collect()} == {
         ("a", "decimal", 4, 2, 2), ("b", "texto", 4, 2, 1), ("c", "booleano", 4, 3, 1)}
+
+
+def test_elements_without_fields_count_as_rows(spark):
+    texts = ['{"a":1}', "{}", "[3,4]", "7", "null", None, '{"a":"1"}']
+    elements = spark.createDataFrame([(t,) for t in texts], "t string").select(F.parse_json("t").alias("element"))
+    assert {tuple(r) for r in profile_elements(elements).collect()} == {("a", "texto", 7, 5, 1), (None, "texto", 7, 7, 0)}
+    assert profile_elements(elements.where("element IS NULL")).collect() == []
+    assert [tuple(r) for r in profile_texts(spark.createDataFrame([], "a string")).collect()] == [("a", "texto", 0, 0, 0)]
