publish_booking_messages: cut booking files without going over a whole file for each block

Symptom: Turning booking files into messages took far more CPU than reading and writing them needs, and more per block the longer a file is.
Evidence: The plan searched the whole text of a file again for every block cut from it. Filters on parsed fields were pushed under the parser, which then cut and stripped each line once per label and filter, and all files were parsed twice, for rejected blocks and for messages.
Fix: A file's start is looked at before the file is cut. Every line is split into label and value once, and filters stay above the parser. Blocks are parsed once into a staging folder, from which both results are read.
Effect: at 1 GB of input CPU 1588 -> 407 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.36 GB, longest task 117 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8214 -> 1306 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.18 GB, longest task 624 -> 116 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1591 -> 367 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.36 GB, longest task 124 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -417,7 +417,7 @@ def publish_booking_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the booking files, keep rejected blocks apart and publish the rest to a topic folder."""
     t = _tables(spark, data_dir)
     run = run_folder(spark, "publish_bookings")
-    messages, rejected = publishing.booking_messages(t.reserva_textos)
+    messages, rejected = publishing.booking_messages(t.reserva_textos, f"{run}/bloques")
     rejected.write.parquet(f"{run}/rechazadas")
     messages.write.parquet(f"{run}/mensajes")
     sent = spark.read.parquet(f"{run}/mensajes")

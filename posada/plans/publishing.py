@@ -23,9 +23,15 @@ def json_value(*columns) -> F.Column:
     return F.to_json(F.struct(*columns), _KEEP_NULLS)
 
 
-def booking_messages(textos: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(messages, rejected)``: one booking message per accepted block, and the rejected blocks."""
+def booking_messages(textos: DataFrame, staging: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(messages, rejected)``: one booking message per accepted block, and the rejected blocks.
+
+    With ``staging``, a new folder, the blocks are parsed into it once and both results read them there.
+    """
     blocks = parse_booking_blocks(textos)
+    if staging is not None:
+        blocks.write.parquet(staging)
+        blocks = textos.sparkSession.read.schema(blocks.schema).parquet(staging)
     messages = (blocks.where(~F.col("rechazada"))
                 .select("archivo", "bloque", F.lit(TOPIC_BOOKINGS).alias("topic"),
                         json_value(*BOOKING_FIELDS).alias("value")))

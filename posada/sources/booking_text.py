@@ -52,13 +52,9 @@ def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def _label(line: Column) -> Column:
-    return _strip(F.substring_index(line, ":", 1))
-
-
-def _labelled(label: str):
-    """Predicate for lines carrying ``label`` before their first colon."""
-    return lambda ln: (F.instr(ln, ":") > 0) & (_label(ln) == F.lit(label))
+def _has_label(*labels: str):
+    """Predicate for lines, cut into label and value, that carry one of ``labels``."""
+    return lambda line: line["label"].isin(*labels)
 
 
 def _as_long(text: Column) -> Column:
@@ -66,42 +62,38 @@ def _as_long(text: Column) -> Column:
 
 
 def _parse_blocks(blocks: DataFrame) -> DataFrame:
-    """Typed rows from ``(archivo, bloque, _text)``, one block of text per row."""
-    lines = F.transform(F.split("_text", "\n", -1), _strip_line)
-    blocks = blocks.select("archivo", "bloque", lines.alias("_lines"))
-    header = F.col("_lines")[0]
-    after = F.substring_index(F.substr(header, F.instr(header, "Reserva") + F.lit(7)), "Reserva", 1)
-    token = F.regexp_replace(F.regexp_extract(after, r"^\s*(\S+)", 1), r"^\*+|\*+$", "")
+    """Typed rows from ``(archivo, bloque, _text)``, one block of text per row.
+
+    Every line is cut into label and value once. The fields come out of a generator, so that
+    filters on them don't have a block parsed again.
+    """
+    blocks = blocks.select("archivo", "bloque", F.transform(F.split("_text", "\n", -1), _strip_line).alias("_lines"))
     body = F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
+    blocks = blocks.select("archivo", "bloque", F.col("_lines")[0].alias("_header"), F.filter(body, lambda ln: ln != F.lit("")).alias("_body"))
+    labelled = F.transform(F.filter("_body", lambda ln: F.instr(ln, ":") > 0), lambda ln: F.struct(
+        _strip(F.substring_index(ln, ":", 1)).alias("label"), _strip(F.substr(ln, F.instr(ln, ":") + 1)).alias("value")))
+    known = F.filter(labelled, _has_label(*[label for label, _, _ in LABELS]))
+    blocks = blocks.select("archivo", "bloque", "_header", F.exists("_body", lambda ln: F.instr(ln, ":") == 0).alias("_no_colon"), known.alias("_known"))
 
-    fields, bad_integer = {}, F.lit(False)
+    header = F.col("_header")
+    after = F.substring_index(F.substr(header, F.instr(header, "Reserva") + F.lit(7)), "Reserva", 1)
+    token = F.regexp_replace(F.regexp_extract(after, r"^\s*(\S+)", 1), r"^\*+|\*+$", "")
+    is_integer = _has_label(*[label for label, _, integer in LABELS if integer])
+    bad_integer = F.exists("_known", lambda line: is_integer(line) & ~line["value"].rlike(_INTEGER))
+    fields = []
     for label, column, integer in LABELS:
-        values = F.transform(
-            F.filter(body, _labelled(label)),
-            lambda ln: _strip(F.substr(ln, F.instr(ln, ":") + 1)))
-        last = F.try_element_at(values, F.lit(-1))
-        if integer:
-            fields[column] = _as_long(last)
-            bad_integer = bad_integer | F.exists(values, lambda v: ~v.rlike(_INTEGER))
-        else:
-            fields[column] = last
-    no_colon = F.exists(body, lambda ln: (ln != F.lit("")) & (F.instr(ln, ":") == 0))
-    any_field = F.lit(False)
-    for label, _, _ in LABELS:
-        any_field = any_field | F.exists(body, _labelled(label))
-    parsed = blocks.select(
-        "archivo", "bloque", _as_long(token).alias("id_reserva"),
-        *[expr.alias(name) for name, expr in fields.items()],
-        (no_colon | bad_integer).alias("rechazada"), any_field.alias("_any"))
-    return (parsed.where(F.col("id_reserva").isNotNull() | F.col("_any"))
-            .select(*OUTPUT_COLUMNS))
+        last = F.try_element_at(F.filter("_known", _has_label(label)), F.lit(-1))["value"]
+        fields.append((_as_long(last) if integer else last).alias(column))
+    row = F.struct(_as_long(token).alias("id_reserva"), *fields, (F.col("_no_colon") | bad_integer).alias("rechazada"), (F.size("_known") > 0).alias("_any"))
+    return (blocks.select("archivo", "bloque", F.inline(F.array(row)))
+            .where(F.col("id_reserva").isNotNull() | F.col("_any")).select(*OUTPUT_COLUMNS))
 
 
 def parse_booking_blocks(textos: DataFrame) -> DataFrame:
     """One typed row per booking block of each ``(archivo, contenido)`` file."""
-    starts_with_header = F.col("contenido").rlike(_STARTS_WITH_HEADER)
-    blocks = (textos.select("archivo", starts_with_header.alias("_first"),
-                            F.posexplode(F.split("contenido", _BLOCK_START, -1)).alias("_pos", "_text"))
+    # A file's start is looked at before its text is cut; beside the generator, that would be done for every block.
+    blocks = (textos.select("archivo", "contenido", F.col("contenido").rlike(_STARTS_WITH_HEADER).alias("_first"))
+              .select("archivo", "_first", F.posexplode(F.split("contenido", _BLOCK_START, -1)).alias("_pos", "_text"))
               .where(F.col("_first") | (F.col("_pos") > 0))
               .select("archivo", (F.col("_pos") + F.col("_first").cast("int")).cast("int").alias("bloque"),
                       "_text"))

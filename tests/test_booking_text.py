@@ -78,6 +78,24 @@ def test_hand_made_files(spark):
     assert ("b.txt", 2) not in by_key
 
 
+def test_odd_lines_and_repeated_labels(spark):
+    # Made-up text: repeated labels, carriage returns, other line breaks and missing values.
+    text = ("* Reserva 1\nID Cliente: x\nID Cliente: 5\r\r\nFecha Llegada:\n* Reserva 2 Reserva 3\nTipo Habitacion : a \u0085\r\n \t\r\n"
+            "ID Restaurante: 99999999999999999999\n\tNotas\t:b\n* Reserva 3\n \r \nId Habitacion: +7\n: 1")
+    files = [("a", text), ("b", None), (None, "* Reserva 4")]
+    found = parse_booking_blocks(spark.createDataFrame(files, "archivo string, contenido string")).collect()
+    assert_same_rows(found, [("a", 1, 1, 5, "", None, None, None, None, None, True), ("a", 2, 2, None, None, None, "a\u0085", None, None, None, False),
+                             ("a", 3, 3, None, None, None, None, None, 7, None, True), (None, 1, 4, *[None] * 7, False)], "odd lines")
+
+
+def test_blocks_do_not_carry_their_file(spark):
+    """Work on the whole text of a file for each of its blocks would grow with the square of its length."""
+    files = spark.createDataFrame(HAND_MADE, "archivo string, contenido string")
+    plan = parse_booking_blocks(files).where("rechazada")._jdf.queryExecution().optimizedPlan().toString()
+    above, cut, _ = plan.partition("Generate posexplode")
+    assert cut and "contenido" not in above
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_sample_files(spark, data_root, folder):
     path = f"{data_root}/{folder}/reserva_textos.parquet"
