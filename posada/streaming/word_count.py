stream_word_count: count each text's words while it is read

Symptom: Counting the words of arriving texts spilled on both sides of a shuffle that carried nearly every word of the input.
Evidence: Tasks kept (text id, word) counts of all their texts in one hash table, though words hardly repeat across ids. Over 486 MB of documents on 6 cores with a 3 GB heap, 18.3 GB were spilled from memory (2.5 GB on disk), 1336 MB shuffled, and a task's execution memory peaked at 822 MB.
Fix: A text's lines stand together, so its words are counted as they are read, one text at a time. Only if a batch holds an id more than once are the counts added up by id and word; one repeated id still has the whole batch shuffled, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1308 -> 626 s, shuffle 2.78 -> 0.00 GB, spill 2.29 -> 0.00 GB, read 2.54 -> 3.05 GB, longest task 93 -> 39 s, peak JVM execution memory of a task 839 -> 42 MB; at 6 GB of input CPU 6134 -> 2796 s, shuffle 16.88 -> 0.02 GB, spill 13.92 -> 0.00 GB, read 15.45 -> 18.53 GB, longest task 109 -> 53 s, peak JVM execution memory of a task 839 -> 50 MB; with hot keys, at 1 GB of input CPU 378 -> 293 s, shuffle 0.62 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.57 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 403 -> 42 MB.

@@ -8,6 +8,10 @@ over from one text to the next, and a replayed batch replaces its folder.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,11 +20,45 @@ from pyspark.sql.streaming import StreamingQuery
 from posada.plans.legacy import text_lines
 
 
+def _neighbours_counted(lines: DataFrame, id_column: str) -> DataFrame:
+    """(id, word, count) of ``(id, value)`` lines, counting neighbouring lines with the same id together.
+
+    A text's lines stand together, so a task holds the words of one text at a time.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, words = None, Counter()
+
+        def rows(texts: list[tuple[object, Counter]]) -> pa.RecordBatch:
+            ids = pa.array([text_id for text_id, found in texts for _ in found], id_type)
+            return pa.record_batch({id_column: ids, "word": pa.array([word for _, found in texts for word in found], pa.string()),
+                                    "count": pa.array([n for _, found in texts for n in found.values()], pa.int64())})
+
+        for batch in batches:
+            id_type, ended = batch.schema.field(0).type, []
+            for text_id, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                if text_id != last and words:
+                    ended.append((last, words))
+                    words = Counter()
+                last = text_id
+                words.update(line.split(" "))
+            if ended:
+                yield rows(ended)
+        if words:
+            yield rows([(last, words)])
+
+    schema = T.StructType([lines.schema[id_column], T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+    return lines.select(id_column, "value").mapInArrow(count, schema)
+
+
 def batch_word_counts(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, word, count) for the texts of one batch; lines split at LF and words at single spaces."""
-    lines = text_lines(texts.select(id_column, text_column), text_column)
-    return (lines.select(id_column, F.explode(F.split("value", " ", -1)).alias("word"))
-            .groupBy(id_column, "word").agg(F.count(F.lit(1)).alias("count")))
+    """(id, word, count) for the texts of one batch; lines split at LF and words at single spaces.
+
+    Counts of several texts are only added up, which takes a shuffle of all words, if texts share an id.
+    """
+    counts = _neighbours_counted(text_lines(texts.select(id_column, text_column), text_column), id_column)
+    if texts.groupBy(id_column).agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").isEmpty():
+        return counts
+    return counts.groupBy(id_column, "word").agg(F.sum("count").alias("count"))
 
 
 def stream_word_counts(spark: SparkSession, folder: str, schema: T.StructType, output: str,

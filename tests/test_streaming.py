@@ -365,3 +365,16 @@ def test_a_sale_with_an_impossible_time_stops_no_stream(spark):
         spark.createDataFrame(rows, schemas.TOPIC_RECORD).write.mode("append").parquet(folder)
         ingest.run_to_completion([state.hourly_sales(spark, source, table, f"{table}/_checkpoint")])
     assert [r["ventas"] for r in state.hourly_sales_table(spark, table).collect()] == [2]
+
+
+def test_words_are_shuffled_only_if_texts_share_an_id(spark):
+    from posada.streaming.word_count import batch_word_counts
+
+    def counted(*texts):
+        counts = batch_word_counts(spark.createDataFrame(texts, "doc_id long, text string").repartition(3))
+        rows = sorted(counts.collect(), key=str)
+        return [tuple(r) for r in rows], "Aggregate" in counts._jdf.queryExecution().optimizedPlan().toString()
+
+    assert counted((1, "a  b\n\na\n"), (2, None)) == (sorted([(1, "", 2), (1, "a", 2), (1, "b", 1)], key=str), False)
+    rows, summed = counted((1, "a b"), (None, "x"), (1, "a  \n"), (None, "x y"), (3, ""), (1, None))
+    assert summed and set(rows) == {(1, "a", 2), (1, "b", 1), (1, "", 2), (None, "x", 2), (None, "y", 1), (3, "", 1)}
